@@ -28,3 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     return value or None
+
+
+def storage_root(spark: SparkSession) -> str:
+    """Shared folder for job outputs such as model versions: the checkpoint folder when
+    the cluster names one, else the SQL warehouse folder."""
+    root = checkpoint_dir(spark)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
