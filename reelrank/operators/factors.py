@@ -105,7 +105,7 @@ def _top_k_block(movie_ids: np.ndarray, movie_mat: np.ndarray, user_mat: np.ndar
     return np.take_along_axis(pos, order, axis=1), np.take_along_axis(picked, order, axis=1)
 
 
-def _recommend_partitions(movie_ids_b, movie_mat_b, k: int):
+def score_partitions(movie_ids_b, movie_mat_b, k: int):
     """mapInPandas body: score each batch of users against the broadcast movie block."""
 
     def run(batches):
@@ -131,7 +131,7 @@ def _recommend_partitions(movie_ids_b, movie_mat_b, k: int):
     return run
 
 
-def _movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def load_movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     local = movies.select("movie_id", "features").orderBy("movie_id").toPandas()
     ids = local["movie_id"].to_numpy(dtype=np.int64)
     if len(ids) == 0:
@@ -157,9 +157,9 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5) -> DataFram
         block = movies
         if n_blocks > 1:
             block = movies.where(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)) == b)
-        ids, mat = _movie_block(block)
+        ids, mat = load_movie_block(block)
         ids_b, mat_b = spark.sparkContext.broadcast(ids), spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(_recommend_partitions(ids_b, mat_b, k),
+        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k),
                                            RECOMMENDATION_SCHEMA))
     if n_blocks == 1:
         return parts[0]

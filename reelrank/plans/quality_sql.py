@@ -44,8 +44,7 @@ SELECT row_number() OVER (ORDER BY ts, user_id, movie_id, rating) - 1 AS positio
        CAST(rating AS VARCHAR) AS msg_value
 FROM test"""
 
-_PARSED = """
-WITH f AS (
+PARSED_CTES = """f AS (
     SELECT topic, shard, seq, logged_at, msg_value, string_split(msg_value, '|') AS parts
     FROM rating_messages),
 t AS (
@@ -59,7 +58,7 @@ p AS (
            AND isfinite(TRY_CAST(r AS DOUBLE)) AS ok
     FROM t)"""
 
-PARSE_MESSAGES_SQL = _PARSED + """
+PARSE_MESSAGES_SQL = "WITH " + PARSED_CTES + """
 SELECT topic, shard, seq, CASE WHEN ok THEN 'ok' ELSE 'malformed' END AS status,
        CASE WHEN ok THEN CAST(u AS BIGINT) END AS user_id,
        CASE WHEN ok THEN CAST(m AS BIGINT) END AS movie_id,
