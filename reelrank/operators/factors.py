@@ -105,12 +105,23 @@ def _top_k_block(movie_ids: np.ndarray, movie_mat: np.ndarray, user_mat: np.ndar
     return np.take_along_axis(pos, order, axis=1), np.take_along_axis(picked, order, axis=1)
 
 
-def score_partitions(movie_ids_b, movie_mat_b, k: int):
+def _top_k_fast(movie_ids: np.ndarray, movie_mat32: np.ndarray, movie_mat: np.ndarray,
+                user_mat: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Approximate top-k: candidates chosen with single-precision scores, then reported
+    with exact double scores in exact order. Only near-ties can be missed."""
+    pos, _ = _top_k_block(movie_ids, movie_mat32, user_mat.astype(np.float32), k)
+    exact = np.einsum("uf,ukf->uk", user_mat, movie_mat[pos])
+    order = np.lexsort((movie_ids[pos], -exact), axis=-1)
+    return np.take_along_axis(pos, order, axis=1), np.take_along_axis(exact, order, axis=1)
+
+
+def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False):
     """mapInPandas body: score each batch of users against the broadcast movie block."""
 
     def run(batches):
         movie_ids = movie_ids_b.value
         movie_mat = movie_mat_b.value
+        movie_mat32 = movie_mat.astype(np.float32) if approximate else None
         rows_per_block = max(1, _BLOCK_CELLS // max(1, len(movie_ids)))
         for pdf in batches:
             if pdf.empty or len(movie_ids) == 0:
@@ -118,7 +129,11 @@ def score_partitions(movie_ids_b, movie_mat_b, k: int):
             users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
             for start in range(0, len(pdf), rows_per_block):
                 stop = min(start + rows_per_block, len(pdf))
-                pos, score = _top_k_block(movie_ids, movie_mat, users[start:stop], k)
+                if approximate:
+                    pos, score = _top_k_fast(movie_ids, movie_mat32, movie_mat,
+                                             users[start:stop], k)
+                else:
+                    pos, score = _top_k_block(movie_ids, movie_mat, users[start:stop], k)
                 kk = pos.shape[1]
                 yield pd.DataFrame({
                     "model_version": np.repeat(pdf["model_version"].to_numpy()[start:stop], kk),
@@ -139,7 +154,8 @@ def load_movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.stack(local["features"].to_numpy()).astype(np.float64)
 
 
-def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
+def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
+                    approximate: bool = False) -> DataFrame:
     """(model_version, user_id, rank, movie_id, score): each user's k best movies of one version.
 
     ``users`` is (model_version, user_id, features) and ``movies`` is (movie_id, features),
@@ -147,7 +163,9 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5) -> DataFram
     broadcast (after a size check) and each task scores its users with a blocked
     matrix product, so the work is spread over the users' partitions and no
     user-movie pair table is ever materialised. Catalogs above the broadcast limit
-    are scored block by block and the per-block lists merged per user."""
+    are scored block by block and the per-block lists merged per user. With
+    ``approximate``, candidates are picked in single precision (half the memory
+    traffic) and rescored exactly."""
     spark: SparkSession = users.sparkSession
     n_movies = movies.count()
     n_blocks = max(1, -(-n_movies // MAX_BROADCAST_MOVIES))
@@ -159,7 +177,7 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5) -> DataFram
             block = movies.where(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)) == b)
         ids, mat = load_movie_block(block)
         ids_b, mat_b = spark.sparkContext.broadcast(ids), spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k),
+        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k, approximate),
                                            RECOMMENDATION_SCHEMA))
     if n_blocks == 1:
         return parts[0]

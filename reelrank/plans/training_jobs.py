@@ -73,7 +73,7 @@ def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_p
 def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None = None,
                   max_iters: list[int] | None = None, rank: int = 1, seed: int = 42,
                   parallelism: int = 4, model_root: str | None = None,
-                  trials_path: str | None = None) -> DataFrame:
+                  trials_path: str | None = None, run_folder: str | None = None) -> DataFrame:
     """Fit one ALS model per (reg_param, max_iter) trial, score each on the test slice,
     and keep every model that improves on the best so far in its own folder
     (``v<trial>`` under a fresh run folder, so reruns never overwrite).
@@ -100,7 +100,7 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
             results = list(pool.map(lambda a: run(*a),
                                     [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]))
         best = None
-        root = f"{_models_root(spark, model_root, 'grid')}/run-{uuid.uuid4().hex[:12]}"
+        root = run_folder or f"{_models_root(spark, model_root, 'grid')}/run-{uuid.uuid4().hex[:12]}"
         for trial, _, _, _, _, rmse, fitted in results:
             if rmse is not None and rmse == rmse and (best is None or rmse < best):
                 best = rmse

@@ -45,3 +45,24 @@ def test_top_k_block_with_fewer_movies_than_k():
     ids = np.array([7, 9], dtype=np.int64)
     pos, score = _top_k_block(ids, np.array([[1.0], [3.0]]), np.array([[1.0]]), 5)
     assert ids[pos].tolist() == [[9, 7]]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_approx_recommendations_meet_the_recall_bound(spark, data):
+    base = dataset(data)
+    exact = {}
+    for r in duck_for(base).execute(sql.RECOMMEND_ALL_USERS_SQL).fetchall():
+        exact.setdefault(r[0], {})[r[1]] = r[3]
+    got = {}
+    for r in jobs.approx_recommend_all_users(spark, base).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.movie_id, r.score))
+    assert set(got) == set(exact)
+    hits, total, top_ok = 0, 0, 0
+    for user, rows in got.items():
+        fifth = exact[user][max(exact[user])]
+        assert sorted(r[0] for r in rows) == list(range(1, len(exact[user]) + 1))
+        assert len({r[1] for r in rows}) == len(rows)
+        hits += sum(1 for r in rows if r[2] >= fifth)
+        total += len(rows)
+        top_ok += min(rows)[2] >= fifth
+    assert hits / total >= 0.9 and top_ok / len(got) >= 0.99
