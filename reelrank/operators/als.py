@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,27 @@ def fit_als(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1, se
     return FittedModel(model, user_map, movie_map)
 
 
+def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1,
+                 seed: int = 42) -> tuple[PipelineModel, FittedModel]:
+    """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``."""
+    data, user_map, movie_map = to_model_ids(train)
+    pipeline = Pipeline(stages=[als_estimator(max_iter, reg_param, rank, seed)]).fit(data)
+    return pipeline, FittedModel(pipeline.stages[0], user_map, movie_map)
+
+
+def save_pipeline(pipeline: PipelineModel, fitted: FittedModel, root: str) -> str:
+    """Save a fitted pipeline (and any id maps) as the next ``v<number>`` folder under
+    ``root``; ``PipelineModel.load(path + '/pipeline')`` reads it back."""
+    spark = fitted.model.userFactors.sparkSession
+    existing = list_versions(spark, root)
+    path = f"{root.rstrip('/')}/v{(existing[-1] + 1) if existing else 1:04d}"
+    pipeline.write().save(f"{path}/pipeline")
+    for name, table in (("user_map", fitted.user_map), ("movie_map", fitted.movie_map)):
+        if table is not None:
+            table.write.parquet(f"{path}/{name}")
+    return path
+
+
 def predict(factors: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` plus prediction (double): NULL when the user or movie has no vector."""
     users = factors.where(F.col("side") == "user").select(

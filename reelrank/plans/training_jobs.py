@@ -54,19 +54,21 @@ def _holdout_report(fitted: als.FittedModel, rows: DataFrame) -> DataFrame:
 
 def als_holdout_error(spark: SparkSession, base: str, max_iter: int = 100, reg_param: float = 1.0,
                       rank: int = 1, model_root: str | None = None) -> DataFrame:
-    """(n_scored, n_unscored, mse, rmse) of a rank-1 ALS fit on training, scored on test."""
+    """(n_scored, n_unscored, mse, rmse) of a one-stage ALS pipeline fitted on training and
+    scored on test; the fitted pipeline is saved as a new version folder."""
     split = time_split(spark, base)
-    fitted = als.fit_als(split.train, max_iter, reg_param, rank)
-    als.save_model(fitted, _models_root(spark, model_root, "holdout"))
+    pipeline, fitted = als.fit_pipeline(split.train, max_iter, reg_param, rank)
+    als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "holdout"))
     return _holdout_report(fitted, split.test)
 
 
 def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_param: float = 1.0,
                        rank: int = 1, model_root: str | None = None) -> DataFrame:
-    """(n_scored, n_unscored, mse, rmse) of a rank-1 ALS fit, scored on its own training rows."""
+    """(n_scored, n_unscored, mse, rmse) of a one-stage ALS pipeline scored on its own
+    training rows; the fitted pipeline is saved as a new version folder."""
     train = time_split(spark, base).train
-    fitted = als.fit_als(train, max_iter, reg_param, rank)
-    als.save_model(fitted, _models_root(spark, model_root, "training"))
+    pipeline, fitted = als.fit_pipeline(train, max_iter, reg_param, rank)
+    als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "training"))
     return _holdout_report(fitted, train)
 
 
