@@ -68,6 +68,18 @@ def to_model_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None, DataF
             user_map, movie_map)
 
 
+# Ratings per ALS block below which more blocks only add scheduling overhead.
+ROWS_PER_BLOCK = 250_000
+
+
+def blocks_for(n_rows: int | None, parallelism: int) -> int | None:
+    """User and item block count for ``n_rows`` ratings: about ROWS_PER_BLOCK ratings per
+    block, at least 2, at most the cluster's parallelism; None leaves Spark's default."""
+    if n_rows is None:
+        return None
+    return int(min(max(2, -(-n_rows // ROWS_PER_BLOCK)), max(2, parallelism)))
+
+
 def als_estimator(max_iter: int, reg_param: float, rank: int = 1, seed: int = 42,
                   blocks: int | None = None, checkpoint_interval: int = 10) -> ALS:
     """Explicit-feedback ALS over columns (user, item, rating)."""
@@ -81,18 +93,22 @@ def als_estimator(max_iter: int, reg_param: float, rank: int = 1, seed: int = 42
 
 
 def fit_als(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1, seed: int = 42,
-            blocks: int | None = None) -> FittedModel:
-    """Fit ALS on (user_id, movie_id, rating) rows, repeats counted each time."""
+            blocks: int | None = None, n_rows: int | None = None) -> FittedModel:
+    """Fit ALS on (user_id, movie_id, rating) rows, repeats counted each time.
+
+    ``n_rows`` (the row count, when known) sizes the ALS blocks."""
     data, user_map, movie_map = to_model_ids(train)
+    blocks = blocks or blocks_for(n_rows, train.sparkSession.sparkContext.defaultParallelism)
     model = als_estimator(max_iter, reg_param, rank, seed, blocks).fit(data)
     return FittedModel(model, user_map, movie_map)
 
 
 def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1,
-                 seed: int = 42) -> tuple[PipelineModel, FittedModel]:
+                 seed: int = 42, n_rows: int | None = None) -> tuple[PipelineModel, FittedModel]:
     """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``."""
     data, user_map, movie_map = to_model_ids(train)
-    pipeline = Pipeline(stages=[als_estimator(max_iter, reg_param, rank, seed)]).fit(data)
+    blocks = blocks_for(n_rows, train.sparkSession.sparkContext.defaultParallelism)
+    pipeline = Pipeline(stages=[als_estimator(max_iter, reg_param, rank, seed, blocks)]).fit(data)
     return pipeline, FittedModel(pipeline.stages[0], user_map, movie_map)
 
 

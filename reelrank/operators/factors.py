@@ -154,6 +154,15 @@ def load_movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.stack(local["features"].to_numpy()).astype(np.float64)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's parallelism before CPU-heavy per-row
+    work; input that already has that many partitions is left as it is."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
                     approximate: bool = False) -> DataFrame:
     """(model_version, user_id, rank, movie_id, score): each user's k best movies of one version.
@@ -169,7 +178,7 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
     spark: SparkSession = users.sparkSession
     n_movies = movies.count()
     n_blocks = max(1, -(-n_movies // MAX_BROADCAST_MOVIES))
-    user_rows = users.select(F.col("model_version").cast("int"), "user_id", "features")
+    user_rows = spread(users.select(F.col("model_version").cast("int"), "user_id", "features"))
     parts = []
     for b in range(n_blocks):
         block = movies

@@ -70,19 +70,21 @@ def _cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def warm_start(rows: DataFrame, movie_vectors: DataFrame, iterations: int, lam: float,
-               rank: int) -> DataFrame:
+               rank: int, checkpoint_interval: int = 5) -> DataFrame:
     """(side, id, features) after ``iterations`` rounds starting from ``movie_vectors``.
 
     ``rows`` is (user_id, movie_id, rating) restricted to movies with a start vector;
     ``movie_vectors`` is (id, features). Each round solves all users from the current
-    movie vectors, then all movies from the new user vectors. Vectors are checkpointed
-    to the shared checkpoint folder after every round when one is set."""
+    movie vectors, then all movies from the new user vectors. Every
+    ``checkpoint_interval`` rounds the vectors are checkpointed to the shared
+    checkpoint folder (when one is set), which cuts the growing lineage."""
     movies = movie_vectors.select("id", F.col("features").cast("array<double>"))
     users = None
-    for _ in range(iterations):
-        users = _cut_lineage(solve_side(rows, movies, "movie_id", "user_id", lam, rank,
-                                        broadcast_fixed=True))
-        movies = _cut_lineage(solve_side(rows, users, "user_id", "movie_id", lam, rank))
+    for i in range(iterations):
+        users = solve_side(rows, movies, "movie_id", "user_id", lam, rank, broadcast_fixed=True)
+        movies = solve_side(rows, users, "user_id", "movie_id", lam, rank)
+        if (i + 1) % checkpoint_interval == 0 and i + 1 < iterations:
+            users, movies = _cut_lineage(users), _cut_lineage(movies)
     if users is None:
         users = rows.select(F.col("user_id").alias("id")).where("false").withColumn(
             "features", F.array().cast("array<double>"))

@@ -62,7 +62,8 @@ def publish_model_version(spark: SparkSession, base: str, store: str, rank: int
     rank = int(rank if rank is not None else (latest["rank"] if latest else 1))
     reg_param = float(reg_param if reg_param is not None else (latest["reg_param"] if latest else 0.1))
     max_iter = int(max_iter if max_iter is not None else (latest["max_iter"] if latest else 10))
-    train = time_split(spark, base).train
+    split = time_split(spark, base)
+    train = split.train
     cutoff = train.agg(F.max("ts").alias("t")).first()["t"]
     trained_until = (dt.datetime.fromtimestamp(cutoff, dt.timezone.utc).replace(tzinfo=None)
                      if cutoff is not None and 0 <= cutoff < 253402300800 else None)
@@ -71,7 +72,7 @@ def publish_model_version(spark: SparkSession, base: str, store: str, rank: int
     version = same[0]["model_version"] if same else max(
         [r["model_version"] for r in reg_rows], default=0) + 1
 
-    fitted = als.fit_als(train, max_iter, reg_param, rank, seed)
+    fitted = als.fit_als(train, max_iter, reg_param, rank, seed, n_rows=split.point.n_first)
     publish_fitted(spark, fitted, store, version, trained_until, rank, reg_param, max_iter)
     published_users = factors.of_version(tables.user_factors(spark, store), version)
     published_movies = factors.of_version(tables.movie_factors(spark, store), version)

@@ -26,8 +26,8 @@ def fit_als(spark: SparkSession, base: str, max_iter: int = 10, reg_param: float
             rank: int = 1, seed: int = 42, model_root: str | None = None) -> DataFrame:
     """Fit ALS on the training slice, save it as the next version under ``model_root``,
     and return its factors (side, id, features) with the original ids."""
-    train = time_split(spark, base).train
-    fitted = als.fit_als(train, max_iter, reg_param, rank, seed)
+    split = time_split(spark, base)
+    fitted = als.fit_als(split.train, max_iter, reg_param, rank, seed, n_rows=split.point.n_first)
     als.save_model(fitted, _models_root(spark, model_root, "fit"))
     return fitted.factors()
 
@@ -37,7 +37,7 @@ def save_load_model_roundtrip(spark: SparkSession, base: str, model_root: str |
     """Predictions of a fitted model before saving and after loading it back, for every
     distinct test pair; the two columns must agree on every row."""
     split = time_split(spark, base)
-    fitted = als.fit_als(split.train, 10, 0.1)
+    fitted = als.fit_als(split.train, 10, 0.1, n_rows=split.point.n_first)
     path = als.save_model(fitted, _models_root(spark, model_root, "roundtrip"))
     loaded = als.load_model(spark, path)
     pairs = split.test.select("user_id", "movie_id").distinct()
@@ -57,7 +57,8 @@ def als_holdout_error(spark: SparkSession, base: str, max_iter: int = 100, reg_p
     """(n_scored, n_unscored, mse, rmse) of a one-stage ALS pipeline fitted on training and
     scored on test; the fitted pipeline is saved as a new version folder."""
     split = time_split(spark, base)
-    pipeline, fitted = als.fit_pipeline(split.train, max_iter, reg_param, rank)
+    pipeline, fitted = als.fit_pipeline(split.train, max_iter, reg_param, rank,
+                                        n_rows=split.point.n_first)
     als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "holdout"))
     return _holdout_report(fitted, split.test)
 
@@ -66,15 +67,16 @@ def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_p
                        rank: int = 1, model_root: str | None = None) -> DataFrame:
     """(n_scored, n_unscored, mse, rmse) of a one-stage ALS pipeline scored on its own
     training rows; the fitted pipeline is saved as a new version folder."""
-    train = time_split(spark, base).train
-    pipeline, fitted = als.fit_pipeline(train, max_iter, reg_param, rank)
+    split = time_split(spark, base)
+    train = split.train
+    pipeline, fitted = als.fit_pipeline(train, max_iter, reg_param, rank, n_rows=split.point.n_first)
     als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "training"))
     return _holdout_report(fitted, train)
 
 
 def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None = None,
                   max_iters: list[int] | None = None, rank: int = 1, seed: int = 42,
-                  parallelism: int = 4, model_root: str | None = None,
+                  parallelism: int | None = None, model_root: str | None = None,
                   trials_path: str | None = None, run_folder: str | None = None) -> DataFrame:
     """Fit one ALS model per (reg_param, max_iter) trial, score each on the test slice,
     and keep every model that improves on the best so far in its own folder
@@ -82,7 +84,8 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
 
     Returns (trial, reg_param, max_iter, n_scored, n_unscored, rmse, best_rmse, improved).
     The training and test rows are prepared once and cached for all fits; up to
-    ``parallelism`` fits run at once as concurrent Spark jobs."""
+    ``parallelism`` fits (default: the cluster's parallelism) run at once as
+    concurrent Spark jobs."""
     reg_params = reg_params or GRID_REG_PARAMS
     max_iters = max_iters or GRID_MAX_ITERS
     grid = [(lam, it) for lam in reg_params for it in max_iters]
@@ -91,14 +94,17 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = split.test.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
 
+    blocks = als.blocks_for(split.point.n_first, spark.sparkContext.defaultParallelism)
+
     def run(trial: int, lam: float, it: int):
-        model = als.als_estimator(it, lam, rank, seed).fit(train)
+        model = als.als_estimator(it, lam, rank, seed, blocks).fit(train)
         fitted = als.FittedModel(model, user_map, movie_map)
         row = _holdout_report(fitted, test).first()
         return trial, lam, it, row["n_scored"], row["n_unscored"], row["rmse"], fitted
 
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        workers = parallelism or spark.sparkContext.defaultParallelism
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
             results = list(pool.map(lambda a: run(*a),
                                     [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]))
         best = None

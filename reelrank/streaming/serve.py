@@ -95,23 +95,33 @@ def _recommend(inputs: ServingInputs, vectors: DataFrame, versions: list[int]) -
             movies = factors.of_version(tables.movie_factors(inputs.spark, inputs.base), v)
             recs = factors.recommend_top_k(users, movies, inputs.k)
         else:
-            recs = users.select(F.col("model_version").cast("int"), "user_id", "features").mapInPandas(
+            recs = factors.spread(
+                users.select(F.col("model_version").cast("int"), "user_id", "features")).mapInPandas(
                 factors.score_partitions(block[0], block[1], inputs.k),
                 factors.RECOMMENDATION_SCHEMA)
         out = recs if out is None else out.unionByName(recs)
     return out
 
 
-def answer(records: DataFrame, inputs: ServingInputs) -> tuple[DataFrame, DataFrame]:
-    """(answers, model_only) for a batch of log records; see the module notes."""
+def answer(records: DataFrame, inputs: ServingInputs,
+           held: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """(answers, model_only) for a batch of log records; see the module notes.
+
+    The routed requests and the scored lists are each used twice, so they are
+    persisted for the batch; they are appended to ``held`` for the caller to release."""
+    held = [] if held is None else held
     reqs = rq.valid_requests(records)
     reqs = factors.attach_version_in_force(reqs, inputs.registry(), "logged_at")
-    reqs = rq.route(reqs, inputs.users)
+    reqs = rq.route(reqs, inputs.users).persist(StorageLevel.MEMORY_AND_DISK)
+    held.append(reqs)
     cand = (reqs.where(F.col("is_known") & F.col("model_version").isNotNull())
             .select("model_version", "user_id").distinct())
     vectors = cand.join(inputs.user_vectors(), ["model_version", "user_id"])
     versions = sorted(r["model_version"] for r in cand.select("model_version").distinct().collect())
     recs = _recommend(inputs, vectors, versions)
+    if recs is not None:
+        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(recs)
     base_cols = ["topic", "shard", "seq", "user_id", "model_version"]
     if recs is None:
         model_rows = reqs.select(*base_cols).limit(0).select(
@@ -138,15 +148,17 @@ def _batch_writer(inputs: ServingInputs, out_path: str, quarantine_path: str | N
                   model_only: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        held = [batch]
         try:
-            answers, model_rows = answer(batch, inputs)
+            answers, model_rows = answer(batch, inputs, held)
             result = model_rows if model_only else answers
             result.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
             if quarantine_path:
                 rq.malformed_records(batch).write.mode("overwrite").parquet(
                     f"{quarantine_path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            for df in held:
+                df.unpersist()
 
     return write
 
