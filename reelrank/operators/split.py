@@ -250,7 +250,7 @@ def newest_share(usable: DataFrame, fraction: float = 0.4) -> DataFrame:
 
 
 def legacy_split(usable: DataFrame, fraction: float = 0.0001) -> DataFrame:
-    """The original job's split: the earliest ``floor(N * fraction)`` rows as training,
+    """The legacy split: the earliest ``floor(N * fraction)`` rows as training,
     and the very same rows again as the test slice."""
     point = find_split_point(usable, fraction=fraction)
     chosen = first_rows(usable, point).select("user_id", "movie_id", "rating")

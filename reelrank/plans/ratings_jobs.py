@@ -40,8 +40,8 @@ def split_ratings_by_time(spark: SparkSession, base: str, fraction: float = TRAI
     return split.labelled.select("user_id", "movie_id", "rating", "ts", "slice")
 
 
-def split_legacy_reference(spark: SparkSession, base: str, fraction: float = 0.0001) -> DataFrame:
-    """The original pipeline's split: its earliest 0.01% as training, and the same rows as test."""
+def split_legacy(spark: SparkSession, base: str, fraction: float = 0.0001) -> DataFrame:
+    """Legacy split: the earliest 0.01% as training, and the very same rows again as test."""
     return legacy_split(tables.usable_ratings(spark, base), fraction)
 
 

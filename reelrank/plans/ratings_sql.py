@@ -32,7 +32,7 @@ FROM ratings"""
 SPLIT_RATINGS_BY_TIME_SQL = "WITH " + _SLICES + """
 SELECT user_id, movie_id, rating, ts, slice FROM sliced"""
 
-SPLIT_LEGACY_REFERENCE_SQL = "WITH " + _NUMBERED + """,
+SPLIT_LEGACY_SQL = "WITH " + _NUMBERED + """,
 chosen AS (SELECT user_id, movie_id, rating FROM numbered
            WHERE rn <= floor(n * CAST(0.0001 AS DOUBLE)))
 SELECT *, 'train' AS slice FROM chosen

@@ -12,7 +12,7 @@ from .conftest import assert_same_rows, dataset, duck_for
 CASES = [
     (jobs.count_ratings, sql.COUNT_RATINGS_SQL),
     (jobs.split_ratings_by_time, sql.SPLIT_RATINGS_BY_TIME_SQL),
-    (jobs.split_legacy_reference, sql.SPLIT_LEGACY_REFERENCE_SQL),
+    (jobs.split_legacy, sql.SPLIT_LEGACY_SQL),
     (jobs.holdout_newest, sql.HOLDOUT_NEWEST_SQL),
     (jobs.oldest_ratings, sql.OLDEST_RATINGS_SQL),
     (jobs.newest_ratings, sql.NEWEST_RATINGS_SQL),
