@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,18 +74,33 @@ def warm_start(rows: DataFrame, movie_vectors: DataFrame, iterations: int, lam:
                rank: int, checkpoint_interval: int = 5) -> DataFrame:
     """(side, id, features) after ``iterations`` rounds starting from ``movie_vectors``.
 
-    ``rows`` is (user_id, movie_id, rating) restricted to movies with a start vector;
+    ``rows`` is (user_id, movie_id, rating) restricted to movies with a start vector,
+    persisted for the run like ALS's own input;
     ``movie_vectors`` is (id, features). Each round solves all users from the current
-    movie vectors, then all movies from the new user vectors. Every
-    ``checkpoint_interval`` rounds the vectors are checkpointed to the shared
-    checkpoint folder (when one is set), which cuts the growing lineage."""
+    movie vectors, then all movies from the new user vectors. Each side's vectors
+    are persisted as soon as they are defined, so every solve runs exactly once;
+    every ``checkpoint_interval`` rounds, and at the end, they are checkpointed to the
+    shared checkpoint folder (when one is set), which cuts the lineage and lets the
+    persisted intermediates go."""
     movies = movie_vectors.select("id", F.col("features").cast("array<double>"))
     users = None
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    held = [rows]
     for i in range(iterations):
-        users = solve_side(rows, movies, "movie_id", "user_id", lam, rank, broadcast_fixed=True)
-        movies = solve_side(rows, users, "user_id", "movie_id", lam, rank)
-        if (i + 1) % checkpoint_interval == 0 and i + 1 < iterations:
+        users = solve_side(rows, movies, "movie_id", "user_id", lam, rank,
+                           broadcast_fixed=True).persist(StorageLevel.MEMORY_AND_DISK)
+        movies = solve_side(rows, users, "user_id", "movie_id", lam, rank).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        held += [users, movies]
+        last = i + 1 == iterations
+        if (i + 1) % checkpoint_interval == 0 or last:
             users, movies = _cut_lineage(users), _cut_lineage(movies)
+            if users.sparkSession.sparkContext.getCheckpointDir():
+                for df in held[1:]:
+                    df.unpersist()
+                held = held[:1]
+    if users is not None and users.sparkSession.sparkContext.getCheckpointDir():
+        rows.unpersist()
     if users is None:
         users = rows.select(F.col("user_id").alias("id")).where("false").withColumn(
             "features", F.array().cast("array<double>"))

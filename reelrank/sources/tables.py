@@ -65,6 +65,11 @@ def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
     writer.saveAsTable(name)
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """Full scan of catalog table ``name`` (names are case-insensitive)."""
+    return spark.table(name)
+
+
 def query_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Register ``df`` as temporary view ``name`` and run ``sql`` beside catalog tables."""
     df.createOrReplaceTempView(name)
