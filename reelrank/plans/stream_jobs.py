@@ -9,8 +9,8 @@ the same ``out_dir`` resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..sources import message_log
@@ -57,38 +57,49 @@ def read_request_stream(spark: SparkSession, log_path: str, out_dir: str,
     return _finish(spark, start_request_reader(spark, log_path, out_dir, topics, None), rows)
 
 
-def _static_stream(spark: SparkSession, base: str, log_path: str, out_dir: str, shape,
-                   trigger: str | None) -> StreamingQuery:
+def _training_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct training users, persisted: the static side of every micro-batch's join."""
     from .slices import time_split
 
-    users = rq.training_users(time_split(spark, base).train)
+    return rq.training_users(time_split(spark, base).train).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _static_stream(spark: SparkSession, users: DataFrame, log_path: str, out_dir: str, shape,
+                   trigger: str | None) -> StreamingQuery:
     stream = rq.valid_requests(message_log.read_log_folder(spark, log_path, ALL_TOPICS))
     rows, _, checkpoint = _paths(out_dir)
     return serve.run_to_parquet(shape(stream, users), rows, checkpoint, trigger)
 
 
+def _run_static(spark: SparkSession, base: str, log_path: str, out_dir: str, shape,
+                users: DataFrame | None = None) -> DataFrame:
+    users = users if users is not None else _training_users(spark, base)
+    try:
+        q = _static_stream(spark, users, log_path, out_dir, shape, None)
+        return _finish(spark, q, _paths(out_dir)[0])
+    finally:
+        users.unpersist()
+
+
 def route_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
     """Every valid request of both topics with is_known (the user has training ratings)."""
     def shape(s, users):
         return rq.route(s, users).select(*rq.REQUEST_COLUMNS, "is_known")
-    q = _static_stream(spark, base, log_path, out_dir, shape, None)
-    return _finish(spark, q, _paths(out_dir)[0])
+    return _run_static(spark, base, log_path, out_dir, shape)
 
 
 def known_user_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
     """Requests whose user has training ratings, repeats kept."""
     def shape(s, users):
         return rq.known(s, users).select(*rq.REQUEST_COLUMNS)
-    q = _static_stream(spark, base, log_path, out_dir, shape, None)
-    return _finish(spark, q, _paths(out_dir)[0])
+    return _run_static(spark, base, log_path, out_dir, shape)
 
 
 def new_user_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
     """Requests whose user has no training ratings: the cold-start traffic."""
     def shape(s, users):
         return rq.new(s, users).select(*rq.REQUEST_COLUMNS)
-    q = _static_stream(spark, base, log_path, out_dir, shape, None)
-    return _finish(spark, q, _paths(out_dir)[0])
+    return _run_static(spark, base, log_path, out_dir, shape)
 
 
 def cold_start_lists(spark: SparkSession, base: str, log_path: str, out_dir: str,
@@ -100,8 +111,7 @@ def cold_start_lists(spark: SparkSession, base: str, log_path: str, out_dir: str
         fresh = rq.new(s, users).select("topic", "shard", "seq", "user_id")
         return rq.with_popular_list(fresh, inputs.popular)
     try:
-        q = _static_stream(spark, base, log_path, out_dir, shape, None)
-        return _finish(spark, q, _paths(out_dir)[0])
+        return _run_static(spark, base, log_path, out_dir, shape, inputs.users)
     finally:
         inputs.release()
 
@@ -137,14 +147,15 @@ def recommend_stream_known(spark: SparkSession, base: str, log_path: str, out_di
 def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_dir: str,
                            lateness: str = "1 hour", trigger: str | None = None) -> DataFrame:
     """Hourly counts of records, malformed, known-user, new-user and guest requests."""
-    from .slices import time_split
-
-    users = rq.training_users(time_split(spark, base).train)
+    users = _training_users(spark, base)
     stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS)
     rows, _, checkpoint = _paths(out_dir)
-    q = monitoring.start_changelog(monitoring.hourly_counts(stream, users, lateness), rows,
-                                   checkpoint, trigger)
-    q.awaitTermination()
+    try:
+        q = monitoring.start_changelog(monitoring.hourly_counts(stream, users, lateness), rows,
+                                       checkpoint, trigger)
+        q.awaitTermination()
+    finally:
+        users.unpersist()
     return serve.read_changelog(spark, rows, monitoring.HOUR_KEYS)
 
 
@@ -158,7 +169,3 @@ def dedupe_redelivered_records(spark: SparkSession, log_path: str, out_dir: str,
                                    rows, checkpoint, trigger)
     q.awaitTermination()
     return serve.read_changelog(spark, rows, monitoring.REQUEST_KEYS)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]
