@@ -44,6 +44,14 @@ def extend_index(ids: DataFrame, existing: DataFrame | None = None, id_col: str
     return existing.select(id_col, F.col(idx_col).cast("int")).unionByName(fresh)
 
 
+def new_index_rows(ids: DataFrame, existing: DataFrame, id_col: str = "user_id",
+                   idx_col: str = "idx") -> DataFrame:
+    """Only the rows ``extend_index`` adds to ``existing``: new ids with the next free indexes."""
+    full = extend_index(ids, existing, id_col, idx_col)
+    top = existing.agg(F.max(idx_col).alias("m")).first()["m"]
+    return full.where(F.col(idx_col) > F.lit(-1 if top is None else int(top)))
+
+
 def check_fits_int32(index: DataFrame, idx_col: str = "idx") -> None:
     top = index.agg(F.max(idx_col).alias("m")).first()["m"]
     if top is not None and top > INT32_MAX:

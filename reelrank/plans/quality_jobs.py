@@ -119,10 +119,17 @@ def user_id_index(spark: SparkSession, base: str, existing_path: str | None = No
     """Dense 32-bit indexes for every user of ratings and user_factors.
 
     With ``existing_path``, users already indexed there keep their index and new
-    users take the next free values; with ``out_path`` the mapping is stored."""
+    users take the next free values; with ``out_path`` the mapping is stored. When
+    both paths are the same table, it is extended in place: only the new users'
+    rows are appended."""
     ids = tables.ratings(spark, base).select("user_id").unionByName(
         tables.user_factors(spark, base).select("user_id"))
     existing = spark.read.parquet(existing_path) if existing_path else None
+    if out_path and existing is not None and out_path == existing_path:
+        indexing.new_index_rows(ids, existing).write.mode("append").parquet(out_path)
+        index = spark.read.parquet(out_path)
+        indexing.check_fits_int32(index)
+        return index
     index = indexing.extend_index(ids, existing)
     if out_path:
         tables.write_parquet(index, out_path)

@@ -126,3 +126,17 @@ def test_user_id_index_is_dense_stable_and_extendable(spark, scratch_root):
                 jobs.user_id_index(spark, base, existing_path=f"{scratch_root}/idx_half").collect()}
     assert sorted(extended.values()) == list(range(len(rows)))
     assert all(extended[r.user_id] == r.idx for r in kept.collect())
+
+
+def test_user_id_index_extends_its_table_in_place(spark, scratch_root):
+    base = dataset("odd")
+    full = {r.user_id: r.idx for r in jobs.user_id_index(spark, base).collect()}
+    path = f"{scratch_root}/idx_in_place"
+    old = spark.createDataFrame(sorted(full.items())[:10], "user_id bigint, idx int")
+    shuffled = [(u, 9 - i) for i, (u, _) in enumerate(sorted(full.items())[:10])]
+    spark.createDataFrame(shuffled, "user_id bigint, idx int").write.parquet(path)
+    grown = {r.user_id: r.idx for r in
+             jobs.user_id_index(spark, base, existing_path=path, out_path=path).collect()}
+    assert len(grown) == len(full) and sorted(grown.values()) == list(range(len(full)))
+    assert all(grown[u] == i for u, i in shuffled)
+    assert old.count() == 10
