@@ -84,8 +84,9 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
 
     Returns (trial, reg_param, max_iter, n_scored, n_unscored, rmse, best_rmse, improved).
     The training and test rows are prepared once and cached for all fits; up to
-    ``parallelism`` fits (default: the cluster's parallelism) run at once as
-    concurrent Spark jobs."""
+    ``parallelism`` fits run at once as concurrent Spark jobs. By default that is
+    twice the cluster's task slots divided by the ALS block count, so small inputs
+    (few blocks per fit) run many fits side by side and large ones run few."""
     reg_params = reg_params or GRID_REG_PARAMS
     max_iters = max_iters or GRID_MAX_ITERS
     grid = [(lam, it) for lam in reg_params for it in max_iters]
@@ -103,7 +104,7 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
         return trial, lam, it, row["n_scored"], row["n_unscored"], row["rmse"], fitted
 
     try:
-        workers = parallelism or spark.sparkContext.defaultParallelism
+        workers = parallelism or max(1, 2 * spark.sparkContext.defaultParallelism // (blocks or 10))
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
             results = list(pool.map(lambda a: run(*a),
                                     [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]))

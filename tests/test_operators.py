@@ -121,3 +121,38 @@ def test_dense_key_comparisons_push_down(spark, tmp_path):
     result = split.split_by_time(df.where(F.col("movie_id").isNotNull()), 0.5)
     plan = result.train._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "LessThan(ts" in plan
+
+
+def test_raw_lines_edge_cases(spark, tmp_path):
+    from reelrank.sources import ingest
+
+    # Raw lines made up for the test, one odd case each.
+    text = "\n".join([
+        "movie_id,imdb_id,tmdb_id",
+        "1,0004321,77",
+        "2,0004322,",
+        " 3 ,\t0000001 ,5",
+        "x,1,2",
+    ]) + "\n"
+    path = tmp_path / "links.csv"
+    path.write_text(text)
+    loaded = ingest.load_links(spark, str(path))
+    assert sorted(tuple(r) for r in loaded.rows.collect()) == [(1, 4321, 77), (3, 1, 5)]
+    reasons = sorted(r.reason for r in loaded.rejected.collect())
+    assert reasons == ["incomplete: tmdb_id missing", "malformed: movie_id is not a number"]
+    with pytest.raises(ingest.RejectedLinesError):
+        ingest.fail_on_rejected(loaded)
+    tags = tmp_path / "tags.csv"
+    tags.write_text('user_id,movie_id,tag,ts\n7,3,"slow, moody",1000\n7,3,"a ""cult"" hit",1000\n'
+                    '7,3,,1000\n7,3,1000\n')
+    modern = sorted(tuple(r) for r in ingest.load_tags(spark, str(tags)).rows.collect())
+    assert modern == [(7, 3, "", 1000), (7, 3, 'a "cult" hit', 1000), (7, 3, "slow, moody", 1000)]
+    legacy = sorted(tuple(r) for r in
+                    ingest.load_tags_legacy(ingest.read_lines(spark, str(tags))).rows.collect())
+    assert legacy == [(7, 3, "", 1000), (7, 3, "", 1000), (7, 3, "a cult hit", 1000),
+                      (7, 3, "slow moody", 1000)]
+    movies = tmp_path / "movies.csv"
+    movies.write_text('movie_id,title,genres\n4,"Harbor, The (1999)",Drama\n3,Été (2001),Drama|War\n')
+    legacy_movies = sorted(tuple(r) for r in ingest.load_movies_legacy(
+        ingest.read_lines(spark, str(movies))).rows.collect())
+    assert legacy_movies == [(3, "Été (2001)", "Drama|War"), (4, '"Harbor', 'The (1999)"')]
