@@ -147,11 +147,15 @@ def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False
 
 
 def load_movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    local = movies.select("movie_id", "features").orderBy("movie_id").toPandas()
+    """Movie ids (ascending) and their vectors as arrays, for broadcasting.
+
+    Callers check the row count first; the block is sorted after collection."""
+    local = movies.select("movie_id", "features").toPandas()
     ids = local["movie_id"].to_numpy(dtype=np.int64)
     if len(ids) == 0:
         return ids, np.zeros((0, 0))
-    return ids, np.stack(local["features"].to_numpy()).astype(np.float64)
+    order = np.argsort(ids, kind="stable")
+    return ids[order], np.stack(local["features"].to_numpy()).astype(np.float64)[order]
 
 
 def spread(df: DataFrame) -> DataFrame:

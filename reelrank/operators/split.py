@@ -83,6 +83,14 @@ def _day_bucket_range(b: int) -> tuple[int, int]:
     return 2**k, min(2 ** (k + 1) - 1, 2**63 - 1)
 
 
+def _histogram(df: DataFrame, bucket) -> list[tuple]:
+    """(bucket, count) pairs of ``df``, sorted by bucket. The pass returns a bounded
+    number of rows, so they are sorted after collection rather than by a distributed
+    sort (which would add a sampling job)."""
+    rows = df.groupBy(bucket.alias("b")).count().collect()
+    return sorted((r["b"], r["count"]) for r in rows)
+
+
 def _pick(hist: list[tuple], rank: int) -> tuple:
     """From sorted (bucket, count) pairs, the bucket holding 0-based ``rank``."""
     before = 0
@@ -102,12 +110,9 @@ def _select_integer(df: DataFrame, col: str, rank: int, lo: int, hi: int) -> tup
         width = -(-(hi - lo + 1) // BUCKETS)
         part = df.where((c >= F.lit(lo)) & (c <= F.lit(hi)))
         if width == 1:
-            hist = part.groupBy(c.alias("b")).count().orderBy("b").collect()
-            value, rank, count = _pick([(r["b"], r["count"]) for r in hist], rank)
-            return value, rank, count
+            return _pick(_histogram(part, c), rank)
         bucket = F.floor((c.cast("decimal(20,0)") - F.lit(lo)) / F.lit(width)).cast("bigint")
-        hist = part.groupBy(bucket.alias("b")).count().orderBy("b").collect()
-        b, rank, _ = _pick([(r["b"], r["count"]) for r in hist], rank)
+        b, rank, _ = _pick(_histogram(part, bucket), rank)
         lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
 
 
@@ -127,8 +132,7 @@ def _select_double(df: DataFrame, col: str, rank: int) -> tuple[float, int, int]
         lo, hi = stats["lo"], stats["hi"]
         width = (hi - lo) / BUCKETS
         bucket = F.least(F.floor((c - F.lit(lo)) / F.lit(width)), F.lit(BUCKETS - 1)).cast("int")
-        hist = part.groupBy(bucket.alias("b")).count().orderBy("b").collect()
-        b, rank, _ = _pick([(r["b"], r["count"]) for r in hist], rank)
+        b, rank, _ = _pick(_histogram(part, bucket), rank)
         new_lo = lo + b * width
         new_hi = hi if b == BUCKETS - 1 else math.nextafter(lo + (b + 1) * width, -math.inf)
         lo, hi = new_lo, new_hi
@@ -140,8 +144,7 @@ def find_split_point(usable: DataFrame, fraction: float, from_end: bool = False)
 
     ``usable`` holds rating rows with non-NULL ts, user_id, movie_id and rating.
     The first pass counts rows per day, which also yields N."""
-    days = (usable.groupBy(_day_bucket(F.col("ts")).alias("b")).count().orderBy("b").collect())
-    hist = [(r["b"], r["count"]) for r in days]
+    hist = _histogram(usable, _day_bucket(F.col("ts")))
     n = sum(c for _, c in hist)
     share = math.floor(n * float(fraction))
     n_first = n - share if from_end else share

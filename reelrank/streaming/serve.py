@@ -81,8 +81,8 @@ def serving_inputs(spark: SparkSession, base: str, k: int = 5) -> ServingInputs:
 
     train = time_split(spark, base).train
     users = rq.training_users(train).persist(StorageLevel.MEMORY_AND_DISK)
-    popular = popularity.popular_titles(train, tables.movies(spark, base), k).orderBy(
-        "rank").collect()
+    popular = sorted(popularity.popular_titles(train, tables.movies(spark, base), k).collect(),
+                     key=lambda r: r["rank"])
     return ServingInputs(spark, base, users, popular, k)
 
 

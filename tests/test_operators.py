@@ -156,3 +156,14 @@ def test_raw_lines_edge_cases(spark, tmp_path):
     legacy_movies = sorted(tuple(r) for r in ingest.load_movies_legacy(
         ingest.read_lines(spark, str(movies))).rows.collect())
     assert legacy_movies == [(3, "Été (2001)", "Drama|War"), (4, '"Harbor', 'The (1999)"')]
+
+
+def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
+    from reelrank.__main__ import batch_jobs, main
+
+    assert {"publish_popular_titles", "recommend_all_users", "split_ratings_by_time"} <= set(
+        batch_jobs())
+    out = str(tmp_path / "popular")
+    from .conftest import dataset
+    main(["publish_popular_titles", dataset("sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() >= 1
