@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a field, the set Java's
-# String.trim removes (Spark's trim removes spaces only).
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000 to U+0020, the set Java's String.trim removes from either end
+# of a field (Spark's trim removes spaces only).
+_CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 # A whole number with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
@@ -30,11 +30,18 @@ def col_or_name(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Trim characters at or below U+0020 from both ends, as Java's ``trim``."""
-    return F.regexp_replace(col_or_name(c), _EDGE_CONTROL, "")
+    return F.btrim(col_or_name(c), F.lit(_CONTROL_AND_SPACE))
 
 
 def to_long(c: Column | str) -> Column:
-    """Type text as a 64-bit integer, NULL when it is not a plain integer."""
+    """Type trimmed text as a 64-bit integer (optional sign, ASCII digits), NULL when it
+    is anything else or out of range."""
+    return col_or_name(c).try_cast("bigint")
+
+
+def to_strict_long(c: Column | str) -> Column:
+    """Type text as a 64-bit integer only when it is exactly an optional sign and ASCII
+    digits, with nothing around them."""
     c = col_or_name(c)
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .columns import format_rating, to_finite_decimal, to_long
+from .columns import format_rating, to_finite_decimal, to_strict_long
 
 
 def encode_value(user: Column, movie: Column, rating: Column) -> Column:
@@ -21,8 +21,8 @@ def parse_value(value: Column) -> Column:
     spaces, must be a 64-bit user id, a 64-bit movie id and a finite decimal number;
     otherwise every field is NULL. Values are not range-checked."""
     parts = F.split(value, "[|]", -1)
-    user = to_long(F.trim(F.try_element_at(parts, F.lit(1))))
-    movie = to_long(F.trim(F.try_element_at(parts, F.lit(2))))
+    user = to_strict_long(F.trim(F.try_element_at(parts, F.lit(1))))
+    movie = to_strict_long(F.trim(F.try_element_at(parts, F.lit(2))))
     rating = to_finite_decimal(F.trim(F.try_element_at(parts, F.lit(3))))
     finite = rating.isNotNull() & ~F.isnan(rating) & (F.abs(rating) != F.lit(float("inf")))
     ok = value.isNotNull() & (F.size(parts) == 3) & user.isNotNull() & movie.isNotNull() & finite

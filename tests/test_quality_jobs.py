@@ -47,6 +47,7 @@ def test_message_round_trip_and_odd_values(spark):
     ("123|45|3.5", True), (" 123 | 45 | 3.5 ", True), ("bad", False), ("", False), (None, False),
     ("1|2", False), ("1|2|3|4", False), ("1,2,3.5", False), ("1|x|3.5", False),
     ("1|2|NaN", False), ("1|2|Infinity", False), ("1|2|4.5d", False), ("12345678901|2|3", True),
+    ("\t1|2|3", False), ("1|2|\t3", False), ("+1|-2|+3.", True),
 ])
 def test_parse_value_rules(spark, text, ok):
     # Message texts made up for the test.
