@@ -9,8 +9,9 @@ Each micro-batch is answered with ordinary DataFrame operations inside
    without a restart);
 3. flag users with training ratings (stream-static side input);
 4. score the batch's distinct (version, user) pairs against that version's
-   movie vectors - each version's vectors are loaded and broadcast once and
-   reused until a newer version is published;
+   movie vectors - each version's movie vectors are loaded and broadcast once,
+   and its user vectors hash-partitioned by user and persisted once, then reused
+   by every batch until a newer version is published;
 5. join the lists back to the requests, so repeated requests are all answered,
    and give every other valid request the popular list.
 
@@ -50,8 +51,16 @@ class ServingInputs:
     def registry(self) -> DataFrame:
         return tables.model_versions(self.spark, self.base)
 
-    def user_vectors(self) -> DataFrame:
-        return tables.user_factors(self.spark, self.base)
+    def user_vectors(self, version: int) -> DataFrame:
+        """User vectors of ``version``, hash-partitioned by user_id and persisted on first
+        use: each batch then shuffles only its own requests to meet them."""
+        key = ("users", version)
+        if key not in self._blocks:
+            parts = self.spark.sparkContext.defaultParallelism
+            vectors = factors.of_version(tables.user_factors(self.spark, self.base), version)
+            self._blocks[key] = vectors.repartition(parts, "user_id").persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self._blocks[key]
 
     def movie_block(self, version: int):
         """Broadcast movie vectors of ``version``, loaded on first use only."""
@@ -67,7 +76,9 @@ class ServingInputs:
 
     def release(self) -> None:
         for block in self._blocks.values():
-            if block is not None:
+            if isinstance(block, DataFrame):
+                block.unpersist()
+            elif block is not None:
                 block[0].unpersist()
                 block[1].unpersist()
         self._blocks.clear()
@@ -80,16 +91,18 @@ def serving_inputs(spark: SparkSession, base: str, k: int = 5) -> ServingInputs:
     from ..plans.slices import time_split
 
     train = time_split(spark, base).train
-    users = rq.training_users(train).persist(StorageLevel.MEMORY_AND_DISK)
+    users = rq.training_users(train).repartition(
+        spark.sparkContext.defaultParallelism, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
     popular = sorted(popularity.popular_titles(train, tables.movies(spark, base), k).collect(),
                      key=lambda r: r["rank"])
     return ServingInputs(spark, base, users, popular, k)
 
 
-def _recommend(inputs: ServingInputs, vectors: DataFrame, versions: list[int]) -> DataFrame | None:
+def _recommend(inputs: ServingInputs, cand: DataFrame, versions: list[int]) -> DataFrame | None:
     out = None
     for v in versions:
-        users = vectors.where(F.col("model_version") == v)
+        users = (cand.where(F.col("model_version") == v).select("user_id")
+                 .join(inputs.user_vectors(v), "user_id"))
         block = inputs.movie_block(v)
         if block is None:
             movies = factors.of_version(tables.movie_factors(inputs.spark, inputs.base), v)
@@ -116,9 +129,8 @@ def answer(records: DataFrame, inputs: ServingInputs,
     held.append(reqs)
     cand = (reqs.where(F.col("is_known") & F.col("model_version").isNotNull())
             .select("model_version", "user_id").distinct())
-    vectors = cand.join(inputs.user_vectors(), ["model_version", "user_id"])
     versions = sorted(r["model_version"] for r in cand.select("model_version").distinct().collect())
-    recs = _recommend(inputs, vectors, versions)
+    recs = _recommend(inputs, cand, versions)
     if recs is not None:
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
         held.append(recs)
