@@ -1,28 +1,51 @@
 """Consecutive numbering: message positions and dense 32-bit id indexes.
 
 Global consecutive numbers cannot come from a window without funnelling every
-row through one task. Instead the rows are range-partitioned by their order
-(a distributed sort) and numbered with ``zipWithIndex``, which counts each
-partition once and adds the partition offsets; every partition is numbered in
-its own task.
+row through one task. Instead the rows are range-partitioned by their order and
+sorted within partitions (a distributed sort), the result is pinned (checkpointed
+to the shared checkpoint folder, or persisted when none is set) so partition
+contents cannot change between passes, each partition's rows are counted (one
+small row per partition), and every row's number is its partition's offset plus
+its place in the partition. All of it stays in the JVM.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 INT32_MAX = 2**31 - 1
 
 
+def _pin(df: DataFrame) -> DataFrame:
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
+    pinned.count()
+    return pinned
+
+
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "position",
                    start: int = 0) -> DataFrame:
-    """``df`` plus a consecutive ``name`` (from ``start``) following ``order``."""
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    numbered = ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1] + start))
-    return df.sparkSession.createDataFrame(numbered, schema)
+    """``df`` plus a consecutive ``name`` (from ``start``) following ``order``.
+
+    The range partition count follows ``spark.sql.shuffle.partitions``; the per-partition
+    offsets (one row per partition) are broadcast back to the rows."""
+    spark = df.sparkSession
+    ordered = _pin(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
+                            F.monotonically_increasing_id().alias("_mid"))
+    sizes = sorted((r["_pid"], r["n"], r["first"]) for r in tagged.groupBy("_pid").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect())
+    rows, total = [], start
+    for pid, n, first in sizes:
+        rows.append((pid, total, first))
+        total += n
+    offsets = spark.createDataFrame(rows, "_pid int, _offset bigint, _first bigint")
+    return (tagged.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint"))
+            .drop("_pid", "_mid", "_offset", "_first"))
 
 
 def extend_index(ids: DataFrame, existing: DataFrame | None = None, id_col: str = "user_id",
