@@ -119,12 +119,15 @@ def cold_start_lists(spark: SparkSession, base: str, log_path: str, out_dir: str
 def start_request_serving(spark: SparkSession, base: str, log_path: str, out_dir: str,
                           k: int = 5, trigger: str | None = "5 seconds",
                           model_only: bool = False,
-                          max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, serve.ServingInputs]:
-    """Start answering requests from the log under ``log_path`` every ``trigger``."""
+                          max_files_per_trigger: int | None = None,
+                          on_batch=None) -> tuple[StreamingQuery, serve.ServingInputs]:
+    """Start answering requests from the log under ``log_path`` every ``trigger``;
+    ``on_batch`` feeds each batch's written answers to another sink."""
     rows, rejected, checkpoint = _paths(out_dir)
     inputs = serve.serving_inputs(spark, base, k)
     stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
-    query = serve.start_serving(stream, inputs, rows, checkpoint, rejected, trigger, model_only)
+    query = serve.start_serving(stream, inputs, rows, checkpoint, rejected, trigger, model_only,
+                                on_batch)
     return query, inputs
 
 

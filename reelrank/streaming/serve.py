@@ -157,14 +157,17 @@ def answer(records: DataFrame, inputs: ServingInputs,
 
 
 def _batch_writer(inputs: ServingInputs, out_path: str, quarantine_path: str | None,
-                  model_only: bool):
+                  model_only: bool, on_batch=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         held = [batch]
         try:
             answers, model_rows = answer(batch, inputs, held)
             result = model_rows if model_only else answers
-            result.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+            target = f"{out_path}/batch_id={batch_id}"
+            result.write.mode("overwrite").parquet(target)
+            if on_batch is not None:
+                on_batch(batch.sparkSession.read.parquet(target), batch_id)
             if quarantine_path:
                 rq.malformed_records(batch).write.mode("overwrite").parquet(
                     f"{quarantine_path}/batch_id={batch_id}")
@@ -183,12 +186,15 @@ def _trigger(writer, trigger: str | None):
 
 def start_serving(stream: DataFrame, inputs: ServingInputs, out_path: str, checkpoint: str,
                   quarantine_path: str | None = None, trigger: str | None = "5 seconds",
-                  model_only: bool = False) -> StreamingQuery:
+                  model_only: bool = False, on_batch=None) -> StreamingQuery:
     """Answer every valid request of ``stream`` in micro-batches (default every 5 s).
 
-    ``trigger=None`` processes what is available now and stops."""
+    ``trigger=None`` processes what is available now and stops. ``on_batch(answers,
+    batch_id)`` is called after each batch's answers are written, to feed another sink
+    from the written rows, e.g. ``lambda df, _: tables.write_jdbc(df, url, table)``
+    (at least once: a retried batch calls it again)."""
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(inputs, out_path, quarantine_path, model_only))
+        _batch_writer(inputs, out_path, quarantine_path, model_only, on_batch))
     return _trigger(writer, trigger).start()
 
 

@@ -149,3 +149,25 @@ def test_quarantine_holds_each_malformed_record_once(spark, scratch_root):
     got = spark.read.parquet(f"{out}/rows").count() + rejected.count()
     assert got == want
     assert rejected.groupBy("topic", "shard", "seq").count().where("count > 1").count() == 0
+
+
+def test_serving_feeds_a_jdbc_sink_per_batch(spark, scratch_root):
+    base = dataset("sf0.001")
+    log = f"{scratch_root}/jdbc-log"
+    message_log.write_log(_log_rows(spark, base).repartitionByRange(2, "logged_at"), log)
+    url = f"jdbc:derby:{scratch_root}/derby-serve;create=true"
+
+    def to_db(answers, batch_id):
+        tables.write_jdbc(answers.select("topic", "shard", "seq", "rank", "movie_id", "source"),
+                          url, "answers", DERBY_DRIVER)
+
+    query, inputs = stream_jobs.start_request_serving(
+        spark, base, log, f"{scratch_root}/jdbc-out", trigger=None, max_files_per_trigger=1,
+        on_batch=to_db)
+    try:
+        query.awaitTermination()
+    finally:
+        inputs.release()
+    written = spark.read.parquet(f"{scratch_root}/jdbc-out/rows").count()
+    assert written > 0
+    assert spark.read.jdbc(url, "answers", properties=DERBY_DRIVER).count() == written
