@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .factors import MAX_BROADCAST_MOVIES, checked_broadcast
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solve(gram: pd.Series, rhs: pd.Series, n: pd.Series, lam: pd.Series) -> pd.Series:
     """Solve (G + lam * n * I) x = b for every row; G given as its upper triangle."""
     b = np.stack(rhs.to_numpy()).astype(np.float64)

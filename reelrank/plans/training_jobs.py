@@ -9,8 +9,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import als, metrics
+from ..operators import als, factors, metrics, warm_start
 from ..session import storage_root
+from ..sources import tables
 from .slices import time_split
 
 # Regularization values (outer loop) and iteration counts (inner loop) of the tuning grid.
@@ -137,18 +138,12 @@ def model_factors(spark: SparkSession, path: str) -> DataFrame:
     return als.load_model(spark, path).factors()
 
 
-def cast_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", F.col("features").cast("array<double>"))
-
 
 def warm_start_als(spark: SparkSession, base: str, version: int | None = None,
                    iterations: int = 2, reg_param: float | None = None) -> DataFrame:
     """Refresh published version ``version`` (default: latest published) with a few
     alternating least-squares rounds on the training slice, starting from its movie
     vectors. Returns (side, id, features) for the users and movies of those rows."""
-    from ..operators import factors, warm_start
-    from ..sources import tables
-
     registry = tables.model_versions(spark, base)
     v = version if version is not None else factors.latest_version(registry)
     meta = registry.where(F.col("model_version") == v).first()

@@ -30,3 +30,17 @@ def test_scoring_runs_from_another_working_directory(tmp_path):
     assert out.returncode == 0, out.stderr[-3000:]
     counts = [int(x) for x in out.stdout.split()]
     assert len(counts) == 2 and all(c > 0 for c in counts)
+
+
+def test_every_module_imports_without_a_session(tmp_path):
+    script = textwrap.dedent(f"""
+        import importlib, pkgutil, sys
+        sys.path.insert(0, {REPO!r})
+        import reelrank
+        for mod in pkgutil.walk_packages(reelrank.__path__, "reelrank."):
+            importlib.import_module(mod.name)
+        print("ok")
+    """)
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True,
+                         text=True, timeout=300)
+    assert out.returncode == 0 and out.stdout.strip() == "ok", out.stderr[-3000:]
