@@ -48,19 +48,24 @@ class FittedModel:
                                            F.col("id").cast("bigint"), "features")))
 
 
-def _needs_map(df: DataFrame, col: str) -> bool:
-    row = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    return row["lo"] is not None and (row["lo"] < INT32_MIN or row["hi"] > INT32_MAX)
+def _outside_int32(row, col: str) -> bool:
+    lo, hi = row[f"{col}_lo"], row[f"{col}_hi"]
+    return lo is not None and (lo < INT32_MIN or hi > INT32_MAX)
 
 
 def to_model_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """(user, item, rating) with 32-bit ids, plus the user and movie maps when needed."""
+    """(user, item, rating) with 32-bit ids, plus the user and movie maps when needed.
+
+    One aggregation pass finds both id ranges; a side is mapped only when its ids
+    leave the 32-bit range."""
     user_map = movie_map = None
     out = ratings.select("user_id", "movie_id", "rating")
-    if _needs_map(out, "user_id"):
+    ranges = out.agg(*[f(c).alias(f"{c}_{n}") for c in ("user_id", "movie_id")
+                       for f, n in ((F.min, "lo"), (F.max, "hi"))]).first()
+    if _outside_int32(ranges, "user_id"):
         user_map = extend_index(out.select("user_id"))
         out = out.join(user_map, "user_id").withColumn("user_id", F.col("idx")).drop("idx")
-    if _needs_map(out, "movie_id"):
+    if _outside_int32(ranges, "movie_id"):
         movie_map = extend_index(out.select(F.col("movie_id").alias("movie_id")), id_col="movie_id")
         out = out.join(movie_map, "movie_id").withColumn("movie_id", F.col("idx")).drop("idx")
     return (out.select(F.col("user_id").cast("int").alias("user"),
