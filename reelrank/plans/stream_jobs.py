@@ -147,10 +147,11 @@ def recommend_stream_known(spark: SparkSession, base: str, log_path: str, out_di
 
 
 def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_dir: str,
-                           lateness: str = "1 hour", trigger: str | None = None) -> DataFrame:
+                           lateness: str = "1 hour", trigger: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of records, malformed, known-user, new-user and guest requests."""
     users = _training_users(spark, base)
-    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS)
+    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
     try:
         q = monitoring.start_changelog(monitoring.hourly_counts(stream, users, lateness), rows,
@@ -163,9 +164,10 @@ def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_di
 
 def dedupe_redelivered_records(spark: SparkSession, log_path: str, out_dir: str,
                                max_redelivery_delay: str = "4 days",
-                               trigger: str | None = None) -> DataFrame:
+                               trigger: str | None = None,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per request, keeping its first delivery and counting deliveries."""
-    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS)
+    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
     q = monitoring.start_changelog(monitoring.first_deliveries(stream, max_redelivery_delay),
                                    rows, checkpoint, trigger)

@@ -171,3 +171,29 @@ def test_serving_feeds_a_jdbc_sink_per_batch(spark, scratch_root):
     written = spark.read.parquet(f"{scratch_root}/jdbc-out/rows").count()
     assert written > 0
     assert spark.read.jdbc(url, "answers", properties=DERBY_DRIVER).count() == written
+
+
+def test_stateful_streams_give_the_same_answer_batch_by_batch(spark, scratch_root):
+    base = dataset("sf0.01")
+    records = _log_rows(spark, base)
+    one = f"{scratch_root}/state-one"
+    message_log.write_log(records.coalesce(1), one)
+    many = f"{scratch_root}/state-many"
+    for lo, hi in [(0, 8), (8, 16), (16, 24), (24, 32)]:
+        part = records.where((F.dayofmonth("logged_at") > lo) & (F.dayofmonth("logged_at") <= hi))
+        message_log.write_log(part.coalesce(1), many)
+        time.sleep(0.05)
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.collect())
+
+    hourly_one = stream_jobs.request_counts_by_hour(spark, base, one, f"{scratch_root}/h1")
+    hourly_many = stream_jobs.request_counts_by_hour(spark, base, many, f"{scratch_root}/h4",
+                                                     max_files_per_trigger=1)
+    assert rows(hourly_one) == rows(hourly_many)
+    assert spark.read.parquet(f"{scratch_root}/h4/rows").select("batch_id").distinct().count() > 1
+    first_one = stream_jobs.dedupe_redelivered_records(spark, one, f"{scratch_root}/d1")
+    first_many = stream_jobs.dedupe_redelivered_records(spark, many, f"{scratch_root}/d4",
+                                                        max_files_per_trigger=1)
+    assert rows(first_one) == rows(first_many)
+    assert first_many.agg(F.sum("n_deliveries")).first()[0] == records.count()
