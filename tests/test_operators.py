@@ -167,3 +167,30 @@ def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
     from .conftest import dataset
     main(["publish_popular_titles", dataset("sf0.001"), "--out", out])
     assert spark.read.parquet(out).count() >= 1
+
+
+def test_split_bisection_with_tiny_histograms(spark, monkeypatch):
+    monkeypatch.setattr(split, "TIE_FETCH_LIMIT", 0)
+    monkeypatch.setattr(split, "BUCKETS", 4)
+    rows = _odd_rows(seed=11, n=300)
+    # One (ts, user, movie) key with many distinct ratings exercises the double bisection.
+    rows += [(5, 9, 0.25 * i, 10**9 + 5) for i in range(40)] * 2
+    for fraction in (0.2, 0.5, 0.77):
+        df = spark.createDataFrame(rows, SCHEMA)
+        result = split.split_by_time(df, fraction)
+        want_train, want_test = _expected_split(rows, fraction)
+        assert Counter(tuple(r) for r in result.train.select(*SCHEMA_COLS).collect()) == want_train
+        assert Counter(tuple(r) for r in result.test.select(*SCHEMA_COLS).collect()) == want_test
+
+
+def test_top_k_over_several_movie_blocks_matches_one_block(spark, monkeypatch):
+    from reelrank.operators import factors
+    from reelrank.plans import model_jobs
+
+    from .conftest import dataset
+
+    base = dataset("sf0.01")
+    one = sorted(tuple(r) for r in model_jobs.recommend_all_users(spark, base).collect())
+    monkeypatch.setattr(factors, "MAX_BROADCAST_MOVIES", 150)
+    many = sorted(tuple(r) for r in model_jobs.recommend_all_users(spark, base).collect())
+    assert many == one
