@@ -147,19 +147,18 @@ def recommend_stream_known(spark: SparkSession, base: str, log_path: str, out_di
 
 
 def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_dir: str,
-                           lateness: str = "1 hour", trigger: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly counts of records, malformed, known-user, new-user and guest requests."""
+    """Hourly counts of records, malformed, known-user, new-user and guest requests over
+    what the log holds now; ``monitoring.finalized_before`` tells which hours are final."""
     users = _training_users(spark, base)
     stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
     try:
-        q = monitoring.start_changelog(monitoring.hourly_counts(stream, users, lateness), rows,
-                                       checkpoint, trigger)
+        q = monitoring.start_hourly_counts(stream, users, rows, checkpoint, None)
         q.awaitTermination()
     finally:
         users.unpersist()
-    return serve.read_changelog(spark, rows, monitoring.HOUR_KEYS)
+    return monitoring.read_hourly_counts(spark, rows)
 
 
 def dedupe_redelivered_records(spark: SparkSession, log_path: str, out_dir: str,

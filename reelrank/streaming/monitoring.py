@@ -1,10 +1,16 @@
-"""Stateful views of the request stream: hourly traffic counts and redelivery collapsing.
+"""Views of the request stream that span micro-batches: hourly traffic counts and
+redelivery collapsing.
 
-Both are streaming aggregations in update mode: every micro-batch emits the
-groups it changed, which ``changelog_writer`` stores per batch; reading keeps
-each group's latest row. Watermarks bound the state: an hour's counts (or a
-request's delivery state) are dropped from state once the watermark has passed
-it, which is when no more of its records are expected.
+Hourly counts need no state store: every micro-batch writes its own partial
+counts per hour and each shard's progress (the latest ``logged_at`` it has seen),
+both under ``batch_id=<n>`` with overwrite, so a retried batch replaces itself.
+Reading sums the partial counts; an hour is final once every shard's progress has
+passed its end, since ``logged_at`` never decreases within a shard.
+
+Redelivery collapsing is a streaming aggregation in update mode: every batch emits
+the requests it changed, ``changelog_writer`` stores them per batch, and reading
+keeps each request's latest row. A watermark on ``created_at`` drops a request's
+delivery state once no redelivery can still arrive.
 """
 
 from __future__ import annotations
@@ -16,26 +22,59 @@ from pyspark.sql.streaming import StreamingQuery
 from . import requests as rq
 from .serve import _trigger, changelog_writer
 
-HOUR_KEYS = ["hour"]
 REQUEST_KEYS = ["topic", "msg_key", "msg_value", "created_at"]
 
 
-def hourly_counts(records: DataFrame, users: DataFrame, lateness: str = "1 hour") -> DataFrame:
+COUNT_COLUMNS = ["n_records", "n_malformed", "n_known", "n_new", "n_guest"]
+
+
+def hourly_counts(records: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour of ``logged_at`` (UTC): n_records, n_malformed, n_known, n_new and n_guest
-    (valid requests from user 0, also counted in n_new)."""
+    (valid requests from user 0, also counted in n_new), for a batch of records."""
     d = rq.decode(records).withColumn("user_id", F.col("_req.user_id"))
     flagged = d.join(users.withColumn("_known", F.lit(True)), "user_id", "left")
     valid = F.col("_req").isNotNull()
     is_known = valid & F.col("_known").isNotNull()
-    return (flagged.withWatermark("logged_at", lateness)
-            .groupBy(F.window("logged_at", "1 hour").alias("w"))
+    return (flagged.groupBy(F.window("logged_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.count(F.when(~valid, 1)).alias("n_malformed"),
                  F.count(F.when(is_known, 1)).alias("n_known"),
                  F.count(F.when(valid & ~is_known, 1)).alias("n_new"),
                  F.count(F.when(valid & (F.col("user_id") == 0), 1)).alias("n_guest"))
-            .select(F.col("w.start").alias("hour"), "n_records", "n_malformed", "n_known",
-                    "n_new", "n_guest"))
+            .select(F.col("w.start").alias("hour"), *COUNT_COLUMNS))
+
+
+def start_hourly_counts(records: DataFrame, users: DataFrame, out_path: str, checkpoint: str,
+                        trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Write each micro-batch's partial hourly counts and per-shard progress."""
+    out_path = out_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            hourly_counts(batch, users).write.mode("overwrite").parquet(
+                f"{out_path}/counts/batch_id={batch_id}")
+            (batch.groupBy("topic", "shard").agg(F.max("logged_at").alias("progress"))
+             .write.mode("overwrite").parquet(f"{out_path}/progress/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
+def read_hourly_counts(spark, out_path: str) -> DataFrame:
+    """Counts per hour so far: the partial counts of every batch summed."""
+    parts = spark.read.parquet(f"{out_path.rstrip('/')}/counts")
+    return parts.groupBy("hour").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNT_COLUMNS])
+
+
+def finalized_before(spark, out_path: str):
+    """The time before which every hour is final: the least progress over all shards seen
+    (each shard's progress is the latest logged_at it has delivered). None before any data."""
+    progress = spark.read.parquet(f"{out_path.rstrip('/')}/progress")
+    per_shard = progress.groupBy("topic", "shard").agg(F.max("progress").alias("p"))
+    return per_shard.agg(F.min("p")).first()[0]
 
 
 def first_deliveries(records: DataFrame, max_redelivery_delay: str = "4 days") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelrank.plans import model_jobs, publish_jobs, stream_jobs
 from reelrank.plans.slices import time_split
 from reelrank.sources import message_log, tables
+from reelrank.streaming import monitoring
 
 from .conftest import dataset
 
@@ -191,7 +192,11 @@ def test_stateful_streams_give_the_same_answer_batch_by_batch(spark, scratch_roo
     hourly_many = stream_jobs.request_counts_by_hour(spark, base, many, f"{scratch_root}/h4",
                                                      max_files_per_trigger=1)
     assert rows(hourly_one) == rows(hourly_many)
-    assert spark.read.parquet(f"{scratch_root}/h4/rows").select("batch_id").distinct().count() > 1
+    parts = spark.read.parquet(f"{scratch_root}/h4/rows/counts")
+    assert parts.select("batch_id").distinct().count() > 1
+    horizon = monitoring.finalized_before(spark, f"{scratch_root}/h4/rows")
+    per_shard = records.groupBy("topic", "shard").agg(F.max("logged_at").alias("p"))
+    assert horizon == per_shard.agg(F.min("p")).first()[0]
     first_one = stream_jobs.dedupe_redelivered_records(spark, one, f"{scratch_root}/d1")
     first_many = stream_jobs.dedupe_redelivered_records(spark, many, f"{scratch_root}/d4",
                                                         max_files_per_trigger=1)
