@@ -120,6 +120,17 @@ def drop_shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
             .drop("_kept", "_lost", "_doc"))
 
 
+def clean_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without shared lines, its columns unchanged but for ``text`` and its length ``n_chars``.
+
+    A document that consisted of shared lines only stays, with an empty text."""
+    cleaned = drop_shared_lines(docs)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(
+            F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*docs.columns)
+
+
 def dedupe_lines(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its lines before, the lines dropped and the SHA-256 of what is left."""
     return (drop_shared_lines(table(spark, base, "documents").select("doc_id", "text"))
