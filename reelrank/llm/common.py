@@ -34,6 +34,13 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def boxed(df: DataFrame, *columns: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """``columns`` of ``df``, plus all its columns but ``without`` as one struct ``_row``.
+
+    Work on the result cannot touch the columns that ``df`` brought along, whatever their names."""
+    return df.select(*columns, F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("_row"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` uses it.
 

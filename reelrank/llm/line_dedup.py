@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE_CHARS, ascii_lower, new_folder, table
+from reelrank.llm.common import SPACE_CHARS, ascii_lower, boxed, new_folder, table
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -87,7 +87,8 @@ class LineIndex:
 
 
 def drop_shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """``docs`` with shared lines removed from ``text``, plus ``n_lines`` and ``n_dropped``.
+    """``docs`` with shared lines removed from ``text``, plus ``n_lines`` and ``n_dropped``
+    (which replace columns of these names).
 
     A NULL or empty text is one empty line. Rows with one doc_id are one document; rows
     without a doc_id together are one that comes before all others. Other columns stay."""
@@ -124,11 +125,12 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     """``docs`` without shared lines, its columns unchanged but for ``text`` and its length ``n_chars``.
 
     A document that consisted of shared lines only stays, with an empty text."""
-    cleaned = drop_shared_lines(docs)
+    cleaned = drop_shared_lines(boxed(docs, "doc_id", "text", without=("text",)))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(
-            F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        new["n_chars"] = (F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("_row.n_chars"))
+                          .cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def dedupe_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import table
+from reelrank.llm.common import boxed, table
 from reelrank.llm.running import with_positions
 
 SHARES = 1000
@@ -66,13 +66,14 @@ def tempered_weights(counts: dict[str, int], temper: float = TEMPER) -> dict[str
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` plus ``block`` (number in its source), ``slot`` (place of the block in the mix),
-    ``place`` (in the block) and ``on_target``.
+    ``place`` (in the block) and ``on_target``, which replace columns of these names.
 
     Every row gets exactly one place. ``weights`` has a positive weight for each source (a
     missing source counts as ''); without it, tempered weights apply. Once a source runs out
     its slots stay empty and the others go on in their proportions; ``on_target`` is true up
     to that point. A source without a weight, or more than ``SHARES`` sources, raise ValueError."""
     spark = docs.sparkSession
+    docs = docs.drop("block", "slot", "place", "on_target")
     source = F.coalesce(F.col("source"), F.lit(""))
     counts = count_sources(docs)
     weights = weights or tempered_weights(counts)
@@ -87,7 +88,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
                                  "_source string, _share int, _k int, _at int")
     share = spark.createDataFrame(list(shares.items()), "_owner string, _n int")
     # Order within a source: by a hash of the id, so that neighbours in the corpus are spread out.
-    dealt = (with_positions(docs.withColumns({"_s": source, "_h": F.xxhash64("doc_id")}), ["_h"], "_s")
+    dealt = (with_positions(boxed(docs, "doc_id", "source").withColumns({"_s": source, "_h": F.xxhash64("doc_id")}), ["_h"], "_s")
              .withColumn("block", F.floor(F.col("position") / block_docs))
              .withColumn("place", (F.col("position") % block_docs).cast("int"))
              .join(F.broadcast(share), F.col("_s") == F.col("_owner"))
@@ -99,13 +100,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     ends = [n // shares[s] * period + at[s, n % shares[s]] for s, n in
             ((s, -(-count // block_docs)) for s, count in counts.items())]
     return (placed.withColumn("on_target", F.col("slot") < min(ends, default=0))
-            .select(*docs.columns, "block", "slot", "place", "on_target"))
+            .select("_row.*", "block", "slot", "place", "on_target"))
 
 
 def in_mixed_order(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """All rows of ``docs`` in the order of the mix: its partitions, read one after the other."""
-    mixed = mix_sources(docs, weights)
-    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select(*docs.columns)
+    mixed = mix_sources(boxed(docs, "doc_id", "source"), weights)
+    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place").select("_row.*")
 
 
 def mix_documents(spark: SparkSession, base: str) -> DataFrame:

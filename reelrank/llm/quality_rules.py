@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE_CHARS, SPACE_CLASS, let, pinned, table, words
+from reelrank.llm.common import SPACE_CHARS, SPACE_CLASS, boxed, let, pinned, table, words
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -164,7 +164,7 @@ def _measure(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass; columns unchanged, repeated rows each judged alike."""
     cutoffs = learn_cutoffs(_measure(docs), labels)
-    return judge(with_signals(docs), cutoffs).where("kept").select(*docs.columns)
+    return judge(with_signals(boxed(docs, "text", "lang")), cutoffs).where("kept").select("_row.*")
 
 
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:

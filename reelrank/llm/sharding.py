@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import pinned, table
+from reelrank.llm.common import boxed, pinned, table
 from reelrank.llm.running import with_positions
 
 SHARDS = 40
@@ -26,7 +26,8 @@ def assign_shards(sized: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Missing doc_ids come first; rows with equal doc_ids follow one another. An empty table
     gives an empty result, and a document larger than a target leaves shards empty."""
-    placed = with_positions(sized, ["doc_id", "size"])
+    sized = sized.drop("shard", "slot")
+    placed = with_positions(boxed(sized, "doc_id", "size"), ["doc_id", "size"])
     placed = pinned(placed.withColumn("_block", F.floor(F.col("position") / BLOCK_ROWS)))
     # Sums of short blocks, so that no window spans more than one block of rows.
     blocks = placed.groupBy("part", "_block").agg(F.sum("size").alias("bytes"))
@@ -45,7 +46,8 @@ def assign_shards(sized: DataFrame, shards: int = SHARDS) -> DataFrame:
     cut = pinned(cut.drop("_start", "_run", "_middle", "_total", "_block", "part"))
     firsts = cut.groupBy("shard").agg(F.min("position").alias("_first"))
     return (cut.join(F.broadcast(firsts), "shard")
-            .withColumn("slot", F.col("position") - F.col("_first")).drop("_first", "position"))
+            .withColumn("slot", F.col("position") - F.col("_first"))
+            .select("_row.*", "shard", "slot"))
 
 
 def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
