@@ -3,8 +3,8 @@
 Documents are TF-IDF vectors over the terms that tell toxic from other examples; document
 frequencies are counted over the whole corpus. A document's neighbours are the examples of
 the largest cosine, found exactly in a block-max inverted index: examples are grouped into
-blocks, a term's largest weight in each block bounds what the block can reach, and blocks
-are read from the best bound down until no other can hold a nearer example. The neighbours
+blocks, a term's largest weight in each block bounds what the block can reach, and after the
+most promising blocks only those are read that could still hold a nearer example. The neighbours
 vote with their similarity as weight. Held-back labelled documents turn votes into
 probabilities that rise with the vote.
 
@@ -33,8 +33,10 @@ HELD_BACK = 10_000
 MAX_TERMS = 50_000
 MIN_EXAMPLES_OF_TERM = 3
 TELLING = 4.5        # standard errors between a term's shares in toxic and in other examples
+LIFT = 3.0           # how many times more common it must be in one of the two
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 8     # read first, to learn how near the nearest examples are
 TEST_FOLD, CALIBRATION_FOLD = 2, 3
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
@@ -69,7 +71,7 @@ class Index:
         for term, (where, weights) in postings.items():
             at, weight = np.array(where), np.array(weights)
             blocks, first = np.unique(at // BLOCK, return_index=True)
-            self.postings[term] = (at, weight, blocks, np.append(first, len(at)), np.maximum.reduceat(weight, first))
+            self.postings[term] = (at, weight, blocks, np.maximum.reduceat(weight, first))
 
     def weigh(self, counts: dict[str, int]) -> dict[str, float]:
         """The unit TF-IDF vector of a document's term counts."""
@@ -81,25 +83,31 @@ class Index:
         """Places and cosines of the ``k`` nearest examples with a term in common, nearest first."""
         own = [(w, self.postings[t]) for t, w in vector.items() if t in self.postings]
         bound = np.zeros(self.blocks)
-        for weight, (_, _, blocks, _, most) in own:
+        for weight, (_, _, blocks, most) in own:
             bound[blocks] += weight * most
         order = np.argsort(-bound, kind="stable")
-        places, scores = np.zeros(0, dtype=np.int64), np.zeros(0)
-        for block in order:
-            if bound[block] <= 0 or len(scores) == k and bound[block] < scores[-1] - 1e-12:
-                break
-            here = np.zeros(BLOCK)
-            for weight, (at, weights, blocks, first, _) in own:
-                n = np.searchsorted(blocks, block)
-                if n < len(blocks) and blocks[n] == block:
-                    part = slice(first[n], first[n + 1])
-                    here[at[part] - block * BLOCK] += weight * weights[part]
-            found = np.flatnonzero(here)
-            places, scores = np.append(places, found + block * BLOCK), np.append(scores, here[found])
+        first = np.zeros(self.blocks, dtype=bool)
+        first[order[:FIRST_BLOCKS]] = True
+        places, scores = self._read(own, first & (bound > 0), k)
+        # With as many neighbours as wanted, only blocks that could hold a nearer one are left to read.
+        rest = ~first & (bound > 0 if len(scores) < k else bound >= scores[-1] - 1e-12)
+        if rest.any():
+            more, their = self._read(own, rest, k)
+            places, scores = np.append(places, more), np.append(scores, their)
             best = np.lexsort((self.doc_ids[places], -scores))[:k]
             places, scores = places[best], scores[best]
         return places, scores
 
+    def _read(self, own: list, chosen: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` nearest examples within the chosen blocks."""
+        sums = np.zeros(self.blocks * BLOCK)
+        for weight, (at, weights, _, _) in own:
+            here = chosen[at // BLOCK]
+            sums[at[here]] += weight * weights[here]
+        found = np.flatnonzero(sums)
+        best = found[np.lexsort((self.doc_ids[found], -sums[found]))[:k]]
+        return best, sums[best]
+
     def vote(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
         """The toxic share of the neighbours' similarity (-1: no neighbours), and the neighbours."""
         places, scores = self.nearest(self.weigh({t: n for t, n in Counter(terms(text)).items() if t in self.idf}))
@@ -137,7 +145,9 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Index, tuple[np.ndarray,
     learned = _sample(known.where((fold() != TEST_FOLD) & (fold() != CALIBRATION_FOLD)), EXAMPLES).withColumn("use", F.lit(0))
     held = _sample(known.where(fold() == CALIBRATION_FOLD), HELD_BACK).withColumn("use", F.lit(1))
     chosen = pinned(docs.join(F.broadcast(learned.unionByName(held)), "doc_id").select("doc_id", "text", "label", "use"))
-    examples = chosen.where("use = 0")
+    # Copies of one text are one example, or all of its words would seem telling.
+    examples = pinned(chosen.where("use = 0").groupBy(F.xxhash64("text")).agg(
+        F.min_by(F.struct("doc_id", "text", "label"), "doc_id").alias("one")).select("one.*"))
 
     @pandas_udf("array<string>")
     def found(texts: pd.Series) -> pd.Series:
@@ -149,9 +159,10 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[Index, tuple[np.ndarray,
         return Index({}, []), calibrate(np.zeros(0), np.zeros(0), np.zeros(0))
     share = (F.col("n1") + F.col("n0")) / (toxic + other)
     apart = F.abs(F.col("n1") / toxic - F.col("n0") / other) / F.sqrt(share * (1 - share + 1e-9) * (1 / toxic + 1 / other))
+    rates = F.greatest(F.col("n1"), F.lit(0.5)) / toxic / (F.greatest(F.col("n0"), F.lit(0.5)) / other)
     telling = (examples.select("label", F.explode(found("text")).alias("term")).groupBy("term")
                .agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0"))
-               .where((F.col("n1") + F.col("n0") >= MIN_EXAMPLES_OF_TERM) & (apart >= TELLING))
+               .where((F.col("n1") + F.col("n0") >= MIN_EXAMPLES_OF_TERM) & (apart >= TELLING) & ((rates >= LIFT) | (rates <= 1 / LIFT)))
                .orderBy(F.desc(apart), "term").limit(MAX_TERMS).select("term"))
     vocabulary = docs.sparkSession.sparkContext.broadcast(frozenset(r["term"] for r in telling.collect()))
 
