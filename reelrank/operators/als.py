@@ -19,7 +19,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import dot
+from .factors import predict_pairs
 from .indexing import INT32_MAX, extend_index
 
 INT32_MIN = -(2**31)
@@ -27,11 +27,12 @@ INT32_MIN = -(2**31)
 
 @dataclass
 class FittedModel:
-    """An ALS model plus the id maps used to fit it (None when ids were used as is)."""
+    """An ALS model, the id maps used to fit it (None when ids were used as is) and its block count."""
 
     model: ALSModel
     user_map: DataFrame | None
     movie_map: DataFrame | None
+    blocks: int | None = None
 
     def factors(self) -> DataFrame:
         """(side, id, features) with the original ids: 'user' rows then 'movie' rows."""
@@ -73,48 +74,35 @@ def to_model_ids(ratings: DataFrame) -> tuple[DataFrame, DataFrame | None, DataF
             user_map, movie_map)
 
 
-# Ratings per ALS block below which more blocks only add scheduling overhead.
-ROWS_PER_BLOCK = 250_000
-
-
-def blocks_for(n_rows: int | None, parallelism: int) -> int | None:
-    """User and item block count for ``n_rows`` ratings: about ROWS_PER_BLOCK ratings per
-    block, at least 2, at most the cluster's parallelism; None leaves Spark's default."""
-    if n_rows is None:
-        return None
-    return int(min(max(2, -(-n_rows // ROWS_PER_BLOCK)), max(2, parallelism)))
+# User and movie blocks of a fit. The random start depends on them, so they are a
+# parameter like the seed and follow neither the data nor the cluster. Set more for
+# larger training tables: about one block per million ratings.
+BLOCKS = 10
 
 
 def als_estimator(max_iter: int, reg_param: float, rank: int = 1, seed: int = 42,
-                  blocks: int | None = None, checkpoint_interval: int = 10) -> ALS:
+                  blocks: int = BLOCKS, checkpoint_interval: int = 10) -> ALS:
     """Explicit-feedback ALS over columns (user, item, rating)."""
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
+    return ALS(rank=rank, numUserBlocks=blocks, numItemBlocks=blocks, maxIter=max_iter, regParam=reg_param, seed=seed,
               implicitPrefs=False, nonnegative=False, userCol="user", itemCol="item",
               ratingCol="rating", coldStartStrategy="nan",
               checkpointInterval=checkpoint_interval)
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
-    return als
 
 
 def fit_als(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1, seed: int = 42,
-            blocks: int | None = None, n_rows: int | None = None) -> FittedModel:
-    """Fit ALS on (user_id, movie_id, rating) rows, repeats counted each time.
-
-    ``n_rows`` (the row count, when known) sizes the ALS blocks."""
+            blocks: int = BLOCKS) -> FittedModel:
+    """Fit ALS on (user_id, movie_id, rating) rows, repeats counted each time."""
     data, user_map, movie_map = to_model_ids(train)
-    blocks = blocks or blocks_for(n_rows, train.sparkSession.sparkContext.defaultParallelism)
     model = als_estimator(max_iter, reg_param, rank, seed, blocks).fit(data)
-    return FittedModel(model, user_map, movie_map)
+    return FittedModel(model, user_map, movie_map, blocks)
 
 
 def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1,
-                 seed: int = 42, n_rows: int | None = None) -> tuple[PipelineModel, FittedModel]:
+                 seed: int = 42, blocks: int = BLOCKS) -> tuple[PipelineModel, FittedModel]:
     """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``."""
     data, user_map, movie_map = to_model_ids(train)
-    blocks = blocks_for(n_rows, train.sparkSession.sparkContext.defaultParallelism)
     pipeline = Pipeline(stages=[als_estimator(max_iter, reg_param, rank, seed, blocks)]).fit(data)
-    return pipeline, FittedModel(pipeline.stages[0], user_map, movie_map)
+    return pipeline, FittedModel(pipeline.stages[0], user_map, movie_map, blocks)
 
 
 def save_pipeline(pipeline: PipelineModel, fitted: FittedModel, root: str) -> str:
@@ -132,13 +120,9 @@ def save_pipeline(pipeline: PipelineModel, fitted: FittedModel, root: str) -> st
 
 def predict(factors: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` plus prediction (double): NULL when the user or movie has no vector."""
-    users = factors.where(F.col("side") == "user").select(
-        F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    movies = factors.where(F.col("side") == "movie").select(
-        F.col("id").alias("movie_id"), F.col("features").alias("_mf"))
-    joined = pairs.join(users, "user_id", "left").join(movies, "movie_id", "left")
-    pred = F.when(F.col("_uf").isNotNull() & F.col("_mf").isNotNull(), dot("_uf", "_mf"))
-    return joined.withColumn("prediction", pred).select(*pairs.columns, "prediction")
+    side = {name: factors.where(F.col("side") == name).select(F.col("id").alias(f"{name}_id"), "features")
+            for name in ("user", "movie")}
+    return predict_pairs(pairs, side["user"], side["movie"]).select(*pairs.columns, "prediction")
 
 
 # ------------------------------------------------------------------- model folders
@@ -174,6 +158,7 @@ def save_model(fitted: FittedModel, root: str, version: int | None = None) -> st
     if fs.exists(jpath):
         raise FileExistsError(f"model version folder exists: {path}")
     fitted.model.write().save(f"{path}/als")
+    spark.createDataFrame([(fitted.blocks,)], "blocks int").write.json(f"{path}/settings")
     if fitted.user_map is not None:
         fitted.user_map.write.parquet(f"{path}/user_map")
     if fitted.movie_map is not None:
@@ -188,4 +173,5 @@ def load_model(spark: SparkSession, path: str) -> FittedModel:
     for name in ("user_map", "movie_map"):
         fs, jpath = _fs(spark, f"{path}/{name}")
         maps.append(spark.read.parquet(f"{path}/{name}") if fs.exists(jpath) else None)
-    return FittedModel(model, maps[0], maps[1])
+    settings = spark.read.schema("blocks int").json(f"{path}/settings").first()
+    return FittedModel(model, maps[0], maps[1], settings["blocks"])

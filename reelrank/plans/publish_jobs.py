@@ -4,13 +4,14 @@ The serving store is a folder with three tables: ``user_factors`` and
 ``movie_factors`` (partitioned by ``model_version``) and ``model_versions``, the
 registry. Serving only uses versions listed in the registry, and a version's
 registry row is written after all of its vectors, so a partly written version is
-never served. Writing a version overwrites only its own partitions, so a rerun
-replaces it.
+never served; after a crash the next run writes the unlisted version again. Listed
+versions are never written to.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +40,17 @@ def publish_fitted(spark: SparkSession, fitted: als.FittedModel, store: str, ver
     _write_vectors(vectors.where(F.col("side") == "movie").select(
         F.col("id").alias("movie_id"), "features", "model_version"),
         tables.table_path(store, "movie_factors"))
-    reg_rows = tables.model_versions(spark, store).collect()
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    kept = [tuple(r[c] for c in ("model_version", "published_at", "trained_until", "rank",
-                                 "reg_param", "max_iter"))
-            for r in reg_rows if r["model_version"] != version]
-    kept.append((version, now, trained_until, rank, reg_param, max_iter))
-    spark.createDataFrame(kept, REGISTRY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        tables.table_path(store, "model_versions"))
+    row = (version, dt.datetime.now(dt.timezone.utc).replace(microsecond=0), trained_until, rank, reg_param, max_iter)
+    # Appended, so that the rows serving reads are never gone; zone-aware times hold on any driver.
+    (spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append")
+     .parquet(tables.table_path(store, "model_versions")))
+
+
+def _time_of(cutoff: int | None) -> dt.datetime | None:
+    """Epoch seconds as a zone-aware time; None outside the years 1970 to 9999."""
+    if cutoff is None or not 0 <= cutoff < 253402300800:
+        return None
+    return dt.datetime.fromtimestamp(cutoff, dt.timezone.utc)
 
 
 def publish_model_version(spark: SparkSession, base: str, store: str, rank: int | None = None,
@@ -56,7 +60,8 @@ def publish_model_version(spark: SparkSession, base: str, store: str, rank: int
     of the serving store; returns (model_version, side, n_vectors).
 
     Unset parameters come from the latest published version. A rerun with the same
-    training cutoff and parameters replaces that version instead of adding another."""
+    training cutoff and parameters finds that version complete and leaves it as it is, so
+    serving never reads vectors that are being replaced."""
     registry = tables.model_versions(spark, store)
     reg_rows = registry.collect()
     latest = max(reg_rows, key=lambda r: (r["published_at"], r["model_version"]), default=None)
@@ -66,15 +71,16 @@ def publish_model_version(spark: SparkSession, base: str, store: str, rank: int
     split = time_split(spark, base)
     train = split.train
     cutoff = train.agg(F.max("ts").alias("t")).first()["t"]
-    trained_until = (dt.datetime.fromtimestamp(cutoff, dt.timezone.utc).replace(tzinfo=None)
-                     if cutoff is not None and 0 <= cutoff < 253402300800 else None)
-    same = [r for r in reg_rows if r["trained_until"] == trained_until and r["rank"] == rank
-            and r["reg_param"] == reg_param and r["max_iter"] == max_iter]
-    version = same[0]["model_version"] if same else max(
-        [r["model_version"] for r in reg_rows], default=0) + 1
-
-    fitted = als.fit_als(train, max_iter, reg_param, rank, seed, n_rows=split.point.n_first)
-    publish_fitted(spark, fitted, store, version, trained_until, rank, reg_param, max_iter)
+    trained_until = _time_of(cutoff)
+    until = F.lit(trained_until).cast("timestamp")
+    same = registry.where(F.col("trained_until").eqNullSafe(until) & (F.col("rank") == rank)
+                          & (F.col("reg_param") == reg_param) & (F.col("max_iter") == max_iter)).first()
+    if same:
+        version = same["model_version"]
+    else:
+        version = max([r["model_version"] for r in reg_rows], default=0) + 1
+        fitted = als.fit_als(train, max_iter, reg_param, rank, seed)
+        publish_fitted(spark, fitted, store, version, trained_until, rank, reg_param, max_iter)
     published_users = factors.of_version(tables.user_factors(spark, store), version)
     published_movies = factors.of_version(tables.movie_factors(spark, store), version)
     return spark.createDataFrame(
@@ -106,7 +112,7 @@ def nightly_model_refresh(spark: SparkSession, raw_paths: dict[str, str], work:
                   f"{split.point.n_first} train, {split.point.n_rows - split.point.n_first} test"))
     popular = ratings_jobs.publish_popular_titles(spark, base, k, out_path=f"{work}/popular")
     steps.append(("popular list", popular.count(), ""))
-    run_folder = f"{work}/models"
+    run_folder = f"{work}/models/run-{uuid.uuid4().hex}"
     trials = training_jobs.tune_als_grid(spark, base, reg_params, max_iters,
                                          trials_path=f"{work}/trials", run_folder=run_folder)
     best = training_jobs.best_trial(trials).first()
@@ -117,9 +123,7 @@ def nightly_model_refresh(spark: SparkSession, raw_paths: dict[str, str], work:
         reg_rows = tables.model_versions(spark, store).collect()
         version = max([r["model_version"] for r in reg_rows], default=0) + 1
         cutoff = split.train.agg(F.max("ts").alias("t")).first()["t"]
-        until = (dt.datetime.fromtimestamp(cutoff, dt.timezone.utc).replace(tzinfo=None)
-                 if cutoff is not None and 0 <= cutoff < 253402300800 else None)
-        publish_fitted(spark, fitted, store, version, until, 1, float(best["reg_param"]),
+        publish_fitted(spark, fitted, store, version, _time_of(cutoff), 1, float(best["reg_param"]),
                        int(best["max_iter"]))
         steps.append(("publish", version, "model version"))
         recs = model_jobs.recommend_all_users(spark, store, version, k, out_path=f"{work}/recommendations")

@@ -28,7 +28,7 @@ def fit_als(spark: SparkSession, base: str, max_iter: int = 10, reg_param: float
     """Fit ALS on the training slice, save it as the next version under ``model_root``,
     and return its factors (side, id, features) with the original ids."""
     split = time_split(spark, base)
-    fitted = als.fit_als(split.train, max_iter, reg_param, rank, seed, n_rows=split.point.n_first)
+    fitted = als.fit_als(split.train, max_iter, reg_param, rank, seed)
     als.save_model(fitted, _models_root(spark, model_root, "fit"))
     return fitted.factors()
 
@@ -38,7 +38,7 @@ def save_load_model_roundtrip(spark: SparkSession, base: str, model_root: str |
     """Predictions of a fitted model before saving and after loading it back, for every
     distinct test pair; the two columns must agree on every row."""
     split = time_split(spark, base)
-    fitted = als.fit_als(split.train, 10, 0.1, n_rows=split.point.n_first)
+    fitted = als.fit_als(split.train, 10, 0.1)
     path = als.save_model(fitted, _models_root(spark, model_root, "roundtrip"))
     loaded = als.load_model(spark, path)
     pairs = split.test.select("user_id", "movie_id").distinct()
@@ -58,8 +58,7 @@ def als_holdout_error(spark: SparkSession, base: str, max_iter: int = 100, reg_p
     """(n_scored, n_unscored, mse, rmse) of a one-stage ALS pipeline fitted on training and
     scored on test; the fitted pipeline is saved as a new version folder."""
     split = time_split(spark, base)
-    pipeline, fitted = als.fit_pipeline(split.train, max_iter, reg_param, rank,
-                                        n_rows=split.point.n_first)
+    pipeline, fitted = als.fit_pipeline(split.train, max_iter, reg_param, rank)
     als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "holdout"))
     return _holdout_report(fitted, split.test)
 
@@ -70,7 +69,7 @@ def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_p
     training rows; the fitted pipeline is saved as a new version folder."""
     split = time_split(spark, base)
     train = split.train
-    pipeline, fitted = als.fit_pipeline(train, max_iter, reg_param, rank, n_rows=split.point.n_first)
+    pipeline, fitted = als.fit_pipeline(train, max_iter, reg_param, rank)
     als.save_pipeline(pipeline, fitted, _models_root(spark, model_root, "training"))
     return _holdout_report(fitted, train)
 
@@ -96,16 +95,14 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = split.test.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
 
-    blocks = als.blocks_for(split.point.n_first, spark.sparkContext.defaultParallelism)
-
     def run(trial: int, lam: float, it: int):
-        model = als.als_estimator(it, lam, rank, seed, blocks).fit(train)
-        fitted = als.FittedModel(model, user_map, movie_map)
+        model = als.als_estimator(it, lam, rank, seed).fit(train)
+        fitted = als.FittedModel(model, user_map, movie_map, als.BLOCKS)
         row = _holdout_report(fitted, test).first()
         return trial, lam, it, row["n_scored"], row["n_unscored"], row["rmse"], fitted
 
     try:
-        workers = parallelism or max(1, 2 * spark.sparkContext.defaultParallelism // (blocks or 10))
+        workers = parallelism or max(1, 2 * spark.sparkContext.defaultParallelism // als.BLOCKS)
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
             results = list(pool.map(lambda a: run(*a),
                                     [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]))

@@ -8,19 +8,19 @@ the base path as an argument; nothing here knows where data lives.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import usable_rating
 
 
 def table_path(base: str, name: str) -> str:
-    """Path of table ``name`` under ``base``: a ``name.parquet`` file or folder, else ``name``."""
+    """Path of table ``name`` under ``base``: a ``name.parquet`` file or folder if there is
+    one on the base's file system, else ``name``."""
+    spark = SparkSession.active()
     candidate = f"{base.rstrip('/')}/{name}.parquet"
-    if "://" in base or os.path.exists(candidate):
-        return candidate
-    return f"{base.rstrip('/')}/{name}"
+    path = spark._jvm.org.apache.hadoop.fs.Path(candidate)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+    return candidate if found else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:

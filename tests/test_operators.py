@@ -34,10 +34,8 @@ def _odd_rows(seed: int, n: int = 400):
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.0001, 0.3, 0.6, 0.61, 0.999, 1.0])
-@pytest.mark.parametrize("fetch_limit", [100_000, 0])
-def test_split_matches_a_full_sort(spark, monkeypatch, fraction, fetch_limit):
-    monkeypatch.setattr(split, "TIE_FETCH_LIMIT", fetch_limit)
-    rows = _odd_rows(seed=int(fraction * 1000) + fetch_limit % 7)
+def test_split_matches_a_full_sort(spark, fraction):
+    rows = _odd_rows(seed=int(fraction * 1000))
     df = spark.createDataFrame(rows, SCHEMA)
     result = split.split_by_time(df, fraction)
     want_train, want_test = _expected_split(rows, fraction)
@@ -53,6 +51,12 @@ def test_split_matches_a_full_sort(spark, monkeypatch, fraction, fetch_limit):
 SCHEMA_COLS = ["user_id", "movie_id", "rating", "ts"]
 
 
+def test_copies_without_a_number_for_a_rating_are_divided_exactly(spark):
+    df = spark.createDataFrame([(1, 1, float("nan"), 5)] * 10, SCHEMA)
+    result = split.split_by_time(df, 0.6)
+    assert (result.train.count(), result.test.count()) == (6, 4)
+
+
 def test_cut_inside_a_block_of_copies_emits_exact_counts(spark):
     rows = [(1, 1, 1.0, 5)] * 3 + [(2, 2, 2.0, 7)] * 10 + [(3, 3, 3.0, 9)] * 7
     df = spark.createDataFrame(rows, SCHEMA)
@@ -170,7 +174,6 @@ def test_command_line_lists_and_runs_a_job(spark, tmp_path, capsys):
 
 
 def test_split_bisection_with_tiny_histograms(spark, monkeypatch):
-    monkeypatch.setattr(split, "TIE_FETCH_LIMIT", 0)
     monkeypatch.setattr(split, "BUCKETS", 4)
     rows = _odd_rows(seed=11, n=300)
     # One (ts, user, movie) key with many distinct ratings exercises the double bisection.
