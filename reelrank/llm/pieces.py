@@ -37,6 +37,7 @@ from reelrank.llm.common import pinned, table
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT_CHARS = 100_000
 CHUNK_CHARS = 25_000
+SLICE_ROWS = 200
 
 _STRETCH = re.compile(r"(?s).{400,}?[^ ](?= )")
 
@@ -134,6 +135,13 @@ def _codec(model: bytes) -> Codec:
     return Codec(model)
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The batches in slices of ``SLICE_ROWS``, so that results leave the worker before more are made."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            yield batch.iloc[at:at + SLICE_ROWS]
+
+
 def read_model(path: str | None = None) -> bytes:
     """The model file's bytes; the default is ``MODEL_FILE`` in the folder TOKENIZER_DIR names."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
@@ -193,7 +201,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, giant_chars: in
     @pandas_udf("array<int>")
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codec = _codec(model.value)
-        for some in texts:
+        for some in _slices(texts):
             yield pd.Series([np.array(codec.encode(t or ""), dtype=np.int32) for t in some], dtype=object)
 
     giant = F.coalesce(F.char_length("text") > giant_chars, F.lit(False))
@@ -209,7 +217,7 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     @pandas_udf("string")
     def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
         whole = _codec(model.value).whole
-        for some in ids:
+        for some in _slices(ids):
             yield pd.Series([None if i is None else whole.decode(i.tolist()) for i in some], dtype=object)
 
     return encoded.withColumn("decoded", decoded("token_ids"))
