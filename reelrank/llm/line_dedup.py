@@ -70,12 +70,13 @@ class LineIndex:
 
     def add(self, batch: DataFrame) -> None:
         """Adds ``batch`` (h, h2, doc_id), whose doc_ids must all be below those added before."""
-        known = self.settled()
-        if known is not None:
-            batch = batch.join(known.select(*KEY), KEY, "left_anti")
-        # A document counts once for a key, also when its row is repeated.
+        # A document counts once for a key, also when its row is repeated. Counting comes before
+        # the join, so that a line in very many documents meets the runs as a single row.
         rows = (batch.groupBy(*KEY, "doc_id").agg(F.lit(1).alias("one")).groupBy(*KEY)
                 .agg(F.count(F.lit(1)).alias("n_docs"), F.max("doc_id").alias("last_doc")))
+        known = self.settled()
+        if known is not None:
+            rows = rows.join(known.select(*KEY), KEY, "left_anti")
         self.levels[0].append(self._write(rows))
         level = 0
         while len(self.levels[level]) > self.runs_per_level:
@@ -105,7 +106,10 @@ def drop_shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     index = LineIndex(spark)
     for one in range(len(set(cuts)), -1, -1):
         index.add(entries.where(F.col("batch") == one).drop("batch"))
-    shared = index.settled()
+    # Written first: a join with a plain table can be broadcast, or split where one line is very common.
+    shared_at = f"{index.folder}/shared"
+    index.settled().write.parquet(shared_at)
+    shared = spark.read.parquet(shared_at)
     lost = (entries.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
             .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("_lost"))
             .withColumnRenamed("doc_id", "_doc"))
