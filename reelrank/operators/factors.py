@@ -87,11 +87,14 @@ def predict_pairs(pairs: DataFrame, users: DataFrame, movies: DataFrame) -> Data
 
 
 def _top_k_block(movie_ids: np.ndarray, movie_mat: np.ndarray, user_mat: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray]:
+                 k: int, decimals: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Top-k (positions, scores) per user row; ties broken by smaller movie id.
 
-    ``movie_ids`` is sorted ascending, so among equal scores the earlier position wins."""
+    ``movie_ids`` is sorted ascending, so among equal scores the earlier position wins.
+    With ``decimals``, scores are rounded before they are compared."""
     scores = user_mat @ movie_mat.T
+    if decimals is not None:
+        scores = np.round(scores, decimals) + 0.0
     n = scores.shape[1]
     k = min(k, n)
     kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1:k]
@@ -115,7 +118,8 @@ def _top_k_fast(movie_ids: np.ndarray, movie_mat32: np.ndarray, movie_mat: np.nd
     return np.take_along_axis(pos, order, axis=1), np.take_along_axis(exact, order, axis=1)
 
 
-def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False):
+def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False,
+                     decimals: int | None = None):
     """mapInPandas body: score each batch of users against the broadcast movie block."""
 
     def run(batches):
@@ -133,7 +137,7 @@ def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False
                     pos, score = _top_k_fast(movie_ids, movie_mat32, movie_mat,
                                              users[start:stop], k)
                 else:
-                    pos, score = _top_k_block(movie_ids, movie_mat, users[start:stop], k)
+                    pos, score = _top_k_block(movie_ids, movie_mat, users[start:stop], k, decimals)
                 kk = pos.shape[1]
                 yield pd.DataFrame({
                     "model_version": np.repeat(pdf["model_version"].to_numpy()[start:stop], kk),
@@ -159,16 +163,12 @@ def load_movie_block(movies: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's parallelism before CPU-heavy per-row
-    work; input that already has that many partitions is left as it is."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)
+    """``df`` dealt evenly over the cluster's task slots before CPU-heavy per-row work."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
-                    approximate: bool = False) -> DataFrame:
+                    approximate: bool = False, decimals: int | None = None) -> DataFrame:
     """(model_version, user_id, rank, movie_id, score): each user's k best movies of one version.
 
     ``users`` is (model_version, user_id, features) and ``movies`` is (movie_id, features),
@@ -178,7 +178,8 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
     user-movie pair table is ever materialised. Catalogs above the broadcast limit
     are scored block by block and the per-block lists merged per user. With
     ``approximate``, candidates are picked in single precision (half the memory
-    traffic) and rescored exactly."""
+    traffic) and rescored exactly. With ``decimals``, exact scores are rounded before
+    they are ranked."""
     spark: SparkSession = users.sparkSession
     n_movies = movies.count()
     n_blocks = max(1, -(-n_movies // MAX_BROADCAST_MOVIES))
@@ -190,7 +191,7 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
             block = movies.where(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)) == b)
         ids, mat = load_movie_block(block)
         ids_b, mat_b = spark.sparkContext.broadcast(ids), spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k, approximate),
+        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k, approximate, decimals),
                                            RECOMMENDATION_SCHEMA))
     if n_blocks == 1:
         return parts[0]

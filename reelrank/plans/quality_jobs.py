@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,32 @@ from ..sources import tables
 from .slices import time_split
 
 
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, ts bigint, n_rows bigint"
+
+
 def validate_ratings(spark: SparkSession, base: str, clean_path: str | None = None,
                      quarantine_path: str | None = None) -> DataFrame:
-    """Every rating with its status; with paths, 'ok' rows go to a clean table and the
-    rest, with their status, to a quarantine table."""
+    """Every rating with its status, read back from the two tables it writes: 'ok' rows in
+    a clean table and the rest, with their status, in a quarantine table. Without paths
+    the tables go to fresh folders."""
     labelled = quality.rating_status(tables.ratings(spark, base), tables.movies(spark, base))
-    if clean_path:
-        tables.write_parquet(labelled.where(F.col("status") == "ok").drop("status"), clean_path)
-    if quarantine_path:
-        tables.write_parquet(labelled.where(F.col("status") != "ok"), quarantine_path)
-    return labelled
+    clean_path = clean_path or tables.fresh_path(spark, "clean-ratings")
+    quarantine_path = quarantine_path or tables.fresh_path(spark, "quarantine")
+    tables.write_parquet(labelled.where(F.col("status") == "ok").drop("status"), clean_path)
+    tables.write_parquet(labelled.where(F.col("status") != "ok"), quarantine_path)
+    return (spark.read.parquet(clean_path).withColumn("status", F.lit("ok"))
+            .unionByName(spark.read.parquet(quarantine_path)))
+
 
+def latest_rating_per_pair(spark: SparkSession, base: str, table_path: str | None = None,
+                           batch_id: str = "all") -> DataFrame:
+    """One current rating per (user, movie) over all usable ratings, with n_rows.
 
-def latest_rating_per_pair(spark: SparkSession, base: str) -> DataFrame:
-    """One current rating per (user, movie) over all usable ratings, with n_rows."""
-    return quality.latest_per_pair(tables.usable_ratings(spark, base))
+    The ratings are merged as batch ``batch_id`` into the deduplicated table at
+    ``table_path`` (a fresh folder by default), which is returned."""
+    path = table_path or tables.fresh_path(spark, "latest-ratings")
+    merge_latest_ratings(tables.ratings(spark, base), path, batch_id)
+    return read_latest_ratings(spark, path)
 
 
 def merge_latest_ratings(batch: DataFrame, table_path: str, batch_id: str) -> None:
@@ -44,7 +57,7 @@ def merge_latest_ratings(batch: DataFrame, table_path: str, batch_id: str) -> No
 
 def read_latest_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The deduplicated ratings table: every merged part folded into one row per pair."""
-    parts = spark.read.parquet(table_path).drop("batch")
+    parts = spark.read.schema(LATEST_SCHEMA).parquet(table_path)
     return quality.latest_per_pair(parts, counts="n_rows")
 
 
@@ -70,8 +83,9 @@ def replay_holdout_messages(spark: SparkSession, base: str, out_path: str | None
                             topic: str = "test", kafka_servers: str | None = None) -> DataFrame:
     """The test slice as messages in time order: (position, msg_key, msg_value).
 
-    With ``out_path`` the messages are written to that folder in position order; with
-    ``kafka_servers`` they are published to ``topic`` through Spark's Kafka sink."""
+    The messages are written in position order to ``out_path`` (a fresh folder by default)
+    as records of one shard of the request log, which ``message_log.read_log_folder``
+    streams; with ``kafka_servers`` they are also published to ``topic``."""
     test = time_split(spark, base).test
     msgs = test.select(
         *ORDER,
@@ -79,12 +93,14 @@ def replay_holdout_messages(spark: SparkSession, base: str, out_path: str | None
         encode_value(F.col("user_id"), F.col("movie_id"), F.col("rating")).alias("msg_value"),
     )
     numbered = indexing.with_positions(msgs, ORDER).select("position", "msg_key", "msg_value")
-    if out_path:
-        numbered.orderBy("position").withColumn("topic", F.lit(topic)).write.mode(
-            "overwrite").parquet(out_path)
+    # Numbering leaves the rows in position order, within and across partitions.
+    now = F.lit(dt.datetime.now(dt.timezone.utc))
+    tables.write_parquet(numbered.select(
+        F.lit(topic).alias("topic"), F.lit(0).alias("shard"), F.col("position").alias("seq"),
+        "msg_key", "msg_value", now.alias("created_at"), now.alias("logged_at")),
+        out_path or tables.fresh_path(spark, "replay"))
     if kafka_servers:
-        (numbered.orderBy("position")
-         .select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        (numbered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
          .write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
          .option("topic", topic).save())
     return numbered
@@ -119,8 +135,8 @@ def user_id_index(spark: SparkSession, base: str, existing_path: str | None = No
     """Dense 32-bit indexes for every user of ratings and user_factors.
 
     With ``existing_path``, users already indexed there keep their index and new
-    users take the next free values; with ``out_path`` the mapping is stored. When
-    both paths are the same table, it is extended in place: only the new users'
+    users take the next free values. The mapping is stored at ``out_path`` (a fresh
+    folder by default). When both paths are the same table, it is extended in place: only the new users'
     rows are appended."""
     ids = tables.ratings(spark, base).select("user_id").unionByName(
         tables.user_factors(spark, base).select("user_id"))
@@ -130,7 +146,6 @@ def user_id_index(spark: SparkSession, base: str, existing_path: str | None = No
         index = spark.read.parquet(out_path)
         indexing.check_fits_int32(index)
         return index
-    index = indexing.extend_index(ids, existing)
-    if out_path:
-        tables.write_parquet(index, out_path)
-    return index
+    path = out_path or tables.fresh_path(spark, "user-index")
+    tables.write_parquet(indexing.extend_index(ids, existing), path)
+    return spark.read.parquet(path)

@@ -30,13 +30,12 @@ def split_ratings_by_time(spark: SparkSession, base: str, fraction: float = TRAI
                           test_path: str | None = None) -> DataFrame:
     """Every usable rating with slice 'train' (earliest floor(N*fraction) rows) or 'test'.
 
-    With paths given, also replaces the training and test tables
-    (user_id, movie_id, rating) there."""
+    Also writes the training and test tables (user_id, movie_id, rating), replacing what
+    the given paths held; without paths they go to fresh folders."""
     split = time_split(spark, base, fraction)
-    if train_path:
-        tables.write_parquet(split.train.select("user_id", "movie_id", "rating"), train_path)
-    if test_path:
-        tables.write_parquet(split.test.select("user_id", "movie_id", "rating"), test_path)
+    for rows, path, name in ((split.train, train_path, "train"), (split.test, test_path, "test")):
+        tables.write_parquet(rows.select("user_id", "movie_id", "rating"),
+                             path or tables.fresh_path(spark, name))
     return split.labelled.select("user_id", "movie_id", "rating", "ts", "slice")
 
 
@@ -81,12 +80,13 @@ def top_movies(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 def publish_popular_titles(spark: SparkSession, base: str, k: int = 5,
                            out_path: str | None = None) -> DataFrame:
-    """The cold-start list: the k most-rated training movies that the catalog holds."""
-    result = popularity.popular_titles(time_split(spark, base).train,
-                                       tables.movies(spark, base), k)
-    if out_path:
-        tables.write_parquet(result, out_path)
-    return result
+    """The cold-start list: the k most-rated training movies that the catalog holds.
+
+    Writes the list to ``out_path`` (a fresh folder by default) and returns it from there."""
+    path = out_path or tables.fresh_path(spark, "popular")
+    tables.write_parquet(popularity.popular_titles(time_split(spark, base).train,
+                                                   tables.movies(spark, base), k), path)
+    return spark.read.parquet(path)
 
 
 def user_activity(spark: SparkSession, base: str) -> DataFrame:

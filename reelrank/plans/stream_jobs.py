@@ -162,13 +162,10 @@ def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_di
 
 
 def dedupe_redelivered_records(spark: SparkSession, log_path: str, out_dir: str,
-                               max_redelivery_delay: str = "4 days",
                                trigger: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per request, keeping its first delivery and counting deliveries."""
     stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
-    q = monitoring.start_changelog(monitoring.first_deliveries(stream, max_redelivery_delay),
-                                   rows, checkpoint, trigger)
-    q.awaitTermination()
-    return serve.read_changelog(spark, rows, monitoring.REQUEST_KEYS)
+    monitoring.start_first_deliveries(stream, rows, checkpoint, trigger).awaitTermination()
+    return monitoring.read_first_deliveries(spark, rows)

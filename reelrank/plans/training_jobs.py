@@ -82,6 +82,7 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     and keep every model that improves on the best so far in its own folder
     (``v<trial>`` under a fresh run folder, so reruns never overwrite).
 
+    The trials table at ``trials_path`` (a fresh folder by default) marks the ``winner``.
     Returns (trial, reg_param, max_iter, n_scored, n_unscored, rmse, best_rmse, improved).
     The training and test rows are prepared once and cached for all fits; up to
     ``parallelism`` fits run at once as concurrent Spark jobs. By default that is
@@ -119,10 +120,11 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     trials = spark.createDataFrame(
         rows, "trial int, reg_param double, max_iter int, n_scored bigint, n_unscored bigint, "
               "rmse double")
-    out = metrics.running_best(trials, "trial")
-    if trials_path:
-        out.write.mode("overwrite").parquet(trials_path)
-    return out
+    winner = metrics.best_trial(trials, "trial").first()
+    path = trials_path or tables.fresh_path(spark, "trials")
+    tables.write_parquet(metrics.running_best(trials, "trial").withColumn(
+        "winner", F.col("trial").eqNullSafe(F.lit(winner["trial"] if winner else -1))), path)
+    return spark.read.parquet(path).drop("winner")
 
 
 def best_trial(trials: DataFrame) -> DataFrame:

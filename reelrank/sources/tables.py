@@ -8,9 +8,12 @@ the base path as an argument; nothing here knows where data lives.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.columns import usable_rating
+from ..session import storage_root
 
 
 def table_path(base: str, name: str) -> str:
@@ -52,6 +55,12 @@ def movie_factors(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "movie_factors").select("model_version", "movie_id", "features")
 
 
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """Where a job puts table ``name`` when its caller names no path: a folder of its own
+    under the shared storage folder."""
+    return f"{storage_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet folder at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)

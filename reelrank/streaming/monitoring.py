@@ -7,10 +7,10 @@ both under ``batch_id=<n>`` with overwrite, so a retried batch replaces itself.
 Reading sums the partial counts; an hour is final once every shard's progress has
 passed its end, since ``logged_at`` never decreases within a shard.
 
-Redelivery collapsing is a streaming aggregation in update mode: every batch emits
-the requests it changed, ``changelog_writer`` stores them per batch, and reading
-keeps each request's latest row. A watermark on ``created_at`` drops a request's
-delivery state once no redelivery can still arrive.
+Redelivery collapsing works the same way: every batch writes its requests with their
+first delivery and number of deliveries, and reading folds the batches. A copy may come
+any time later, and one shard may run far ahead of another: no request is forgotten, and
+nothing is held in memory between batches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from . import requests as rq
-from .serve import _trigger, changelog_writer
+from .serve import _trigger
 
 REQUEST_KEYS = ["topic", "msg_key", "msg_value", "created_at"]
 
@@ -77,23 +77,28 @@ def finalized_before(spark, out_path: str):
     return per_shard.agg(F.min("p")).first()[0]
 
 
-def first_deliveries(records: DataFrame, max_redelivery_delay: str = "4 days") -> DataFrame:
+def first_deliveries(records: DataFrame) -> DataFrame:
     """One row per request (equal topic, msg_key, msg_value and created_at, NULLs equal):
-    the delivery with the earliest logged_at, ties by the smallest (shard, seq), and
-    n_deliveries. A request's state is dropped once the watermark on created_at passes
-    it by ``max_redelivery_delay``."""
-    first = F.min(F.struct("logged_at", "shard", "seq"))
-    return (records.withWatermark("created_at", max_redelivery_delay)
-            .groupBy(*REQUEST_KEYS)
-            .agg(first.alias("_first"), F.count(F.lit(1)).alias("n_deliveries"))
-            .select("topic", F.col("_first.shard").alias("shard"), F.col("_first.seq").alias("seq"),
-                    "msg_key", "msg_value", "created_at", "n_deliveries"))
-
-
-def start_changelog(aggregated: DataFrame, out_path: str, checkpoint: str,
-                    trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a per-batch changelog folder."""
-    writer = (aggregated.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(changelog_writer(out_path)))
+    ``first``, the delivery with the earliest logged_at, ties by the smallest (shard, seq),
+    and n_deliveries."""
+    return records.groupBy(*REQUEST_KEYS).agg(F.min(F.struct("logged_at", "shard", "seq")).alias("first"),
+                                              F.count(F.lit(1)).alias("n_deliveries"))
+
+
+def start_first_deliveries(records: DataFrame, out_path: str, checkpoint: str,
+                           trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Write each micro-batch's requests with their first delivery in that batch."""
+    out_path = out_path.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first_deliveries(batch).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, trigger).start()
+
+
+def read_first_deliveries(spark, out_path: str) -> DataFrame:
+    """One row per request over all batches so far, wherever batches end."""
+    return (spark.read.parquet(out_path).groupBy(*REQUEST_KEYS)
+            .agg(F.min("first").alias("first"), F.sum("n_deliveries").alias("n_deliveries"))
+            .select("topic", "first.shard", "first.seq", "msg_key", "msg_value", "created_at", "n_deliveries"))

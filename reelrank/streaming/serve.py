@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -208,20 +208,3 @@ def run_to_parquet(stream: DataFrame, out_path: str, checkpoint: str,
     writer = (stream.writeStream.format("parquet").option("path", out_path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start()
-
-
-def changelog_writer(out_path: str):
-    """foreachBatch writer for aggregations in update mode: each batch's updated rows go to
-    ``batch_id=<n>`` (overwritten on retry); ``read_changelog`` keeps the latest per key."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
-
-    return write
-
-
-def read_changelog(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The current row per key: the one from the latest batch that updated it."""
-    latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    log = spark.read.parquet(out_path)
-    return (log.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
-            .drop("_n", "batch_id"))
