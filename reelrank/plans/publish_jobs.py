@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,14 +108,16 @@ def nightly_model_refresh(spark: SparkSession, raw_paths: dict[str, str], work:
         steps.append((f"ingest {r['file']}", r["n_loaded"], f"{r['n_rejected']} rejected"))
     split = time_split(spark, base)
     ratings_jobs.split_ratings_by_time(spark, base, train_path=f"{work}/train",
-                                       test_path=f"{work}/test")
+                                       test_path=f"{work}/test", split=split)
+    written = replace(split, train=spark.read.parquet(f"{work}/train"), test=spark.read.parquet(f"{work}/test"))
     steps.append(("split", split.point.n_rows,
                   f"{split.point.n_first} train, {split.point.n_rows - split.point.n_first} test"))
-    popular = ratings_jobs.publish_popular_titles(spark, base, k, out_path=f"{work}/popular")
+    popular = ratings_jobs.publish_popular_titles(spark, base, k, out_path=f"{work}/popular", split=written)
     steps.append(("popular list", popular.count(), ""))
     run_folder = f"{work}/models/run-{uuid.uuid4().hex}"
     trials = training_jobs.tune_als_grid(spark, base, reg_params, max_iters,
-                                         trials_path=f"{work}/trials", run_folder=run_folder)
+                                         trials_path=f"{work}/trials", run_folder=run_folder,
+                                         split=written)
     best = training_jobs.best_trial(trials).first()
     steps.append(("grid", trials.count(), "no scorable trial" if best is None else
                   f"best trial {best['trial']} rmse {best['rmse']:.6f}"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import usable_rating
 from ..operators import metrics, popularity, users
-from ..operators.split import ORDER, legacy_split, newest_share
+from ..operators.split import ORDER, Split, legacy_split, newest_share
 from ..sources import tables
 from .slices import TRAIN_FRACTION, time_split
 
@@ -27,12 +27,13 @@ def count_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 def split_ratings_by_time(spark: SparkSession, base: str, fraction: float = TRAIN_FRACTION,
                           train_path: str | None = None,
-                          test_path: str | None = None) -> DataFrame:
+                          test_path: str | None = None, split: Split | None = None) -> DataFrame:
     """Every usable rating with slice 'train' (earliest floor(N*fraction) rows) or 'test'.
 
     Also writes the training and test tables (user_id, movie_id, rating), replacing what
-    the given paths held; without paths they go to fresh folders."""
-    split = time_split(spark, base, fraction)
+    the given paths held; without paths they go to fresh folders. ``split``, if given, is
+    used as it is."""
+    split = split or time_split(spark, base, fraction)
     for rows, path, name in ((split.train, train_path, "train"), (split.test, test_path, "test")):
         tables.write_parquet(rows.select("user_id", "movie_id", "rating"),
                              path or tables.fresh_path(spark, name))
@@ -79,12 +80,12 @@ def top_movies(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 
 def publish_popular_titles(spark: SparkSession, base: str, k: int = 5,
-                           out_path: str | None = None) -> DataFrame:
+                           out_path: str | None = None, split: Split | None = None) -> DataFrame:
     """The cold-start list: the k most-rated training movies that the catalog holds.
 
     Writes the list to ``out_path`` (a fresh folder by default) and returns it from there."""
     path = out_path or tables.fresh_path(spark, "popular")
-    tables.write_parquet(popularity.popular_titles(time_split(spark, base).train,
+    tables.write_parquet(popularity.popular_titles((split or time_split(spark, base)).train,
                                                    tables.movies(spark, base), k), path)
     return spark.read.parquet(path)
 

@@ -5,6 +5,8 @@ Each ``start_*`` function starts a streaming query and returns it; with
 matching ``*_job`` function waits for it and returns everything written. Every
 query keeps its progress in ``<out_dir>/_checkpoint``, so running it again on
 the same ``out_dir`` resumes after the last committed micro-batch.
+
+``log`` is a log folder or any stream of log records, such as ``message_log.read_kafka``.
 """
 
 from __future__ import annotations
@@ -26,18 +28,26 @@ def _paths(out_dir: str) -> tuple[str, str, str]:
     return f"{out_dir}/rows", f"{out_dir}/rejected", f"{out_dir}/_checkpoint"
 
 
+def _records(spark: SparkSession, log: str | DataFrame, topics: str | list[str],
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records of ``topics`` in the log folder ``log``, or ``log`` itself if it is a stream."""
+    if isinstance(log, str):
+        return message_log.read_log_folder(spark, log, topics, max_files_per_trigger)
+    return log
+
+
 def _finish(spark: SparkSession, query: StreamingQuery, rows: str) -> DataFrame:
     query.awaitTermination()
     return spark.read.parquet(rows).drop("batch_id")
 
 
-def start_request_reader(spark: SparkSession, log_path: str, out_dir: str,
+def start_request_reader(spark: SparkSession, log: str | DataFrame, out_dir: str,
                          topics: str = "rating-requests", trigger: str | None = "5 seconds",
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Typed valid requests of ``topics`` to ``out_dir/rows``; malformed records with their
     raw value to ``out_dir/rejected``."""
     rows, rejected, checkpoint = _paths(out_dir)
-    stream = message_log.read_log_folder(spark, log_path, topics, max_files_per_trigger)
+    stream = _records(spark, log, topics, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -52,10 +62,10 @@ def start_request_reader(spark: SparkSession, log_path: str, out_dir: str,
     return serve._trigger(writer, trigger).start()
 
 
-def read_request_stream(spark: SparkSession, log_path: str, out_dir: str,
+def read_request_stream(spark: SparkSession, log: str | DataFrame, out_dir: str,
                         topics: str = "rating-requests") -> DataFrame:
     rows, _, _ = _paths(out_dir)
-    return _finish(spark, start_request_reader(spark, log_path, out_dir, topics, None), rows)
+    return _finish(spark, start_request_reader(spark, log, out_dir, topics, None), rows)
 
 
 def _training_users(spark: SparkSession, base: str) -> DataFrame:
@@ -63,45 +73,45 @@ def _training_users(spark: SparkSession, base: str) -> DataFrame:
     return rq.training_users(time_split(spark, base).train).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _static_stream(spark: SparkSession, users: DataFrame, log_path: str, out_dir: str, shape,
+def _static_stream(spark: SparkSession, users: DataFrame, log: str | DataFrame, out_dir: str, shape,
                    trigger: str | None) -> StreamingQuery:
-    stream = rq.valid_requests(message_log.read_log_folder(spark, log_path, ALL_TOPICS))
+    stream = rq.valid_requests(_records(spark, log, ALL_TOPICS))
     rows, _, checkpoint = _paths(out_dir)
     return serve.run_to_parquet(shape(stream, users), rows, checkpoint, trigger)
 
 
-def _run_static(spark: SparkSession, base: str, log_path: str, out_dir: str, shape,
+def _run_static(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str, shape,
                 users: DataFrame | None = None) -> DataFrame:
     users = users if users is not None else _training_users(spark, base)
     try:
-        q = _static_stream(spark, users, log_path, out_dir, shape, None)
+        q = _static_stream(spark, users, log, out_dir, shape, None)
         return _finish(spark, q, _paths(out_dir)[0])
     finally:
         users.unpersist()
 
 
-def route_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
+def route_requests(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str) -> DataFrame:
     """Every valid request of both topics with is_known (the user has training ratings)."""
     def shape(s, users):
         return rq.route(s, users).select(*rq.REQUEST_COLUMNS, "is_known")
-    return _run_static(spark, base, log_path, out_dir, shape)
+    return _run_static(spark, base, log, out_dir, shape)
 
 
-def known_user_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
+def known_user_requests(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str) -> DataFrame:
     """Requests whose user has training ratings, repeats kept."""
     def shape(s, users):
         return rq.known(s, users).select(*rq.REQUEST_COLUMNS)
-    return _run_static(spark, base, log_path, out_dir, shape)
+    return _run_static(spark, base, log, out_dir, shape)
 
 
-def new_user_requests(spark: SparkSession, base: str, log_path: str, out_dir: str) -> DataFrame:
+def new_user_requests(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str) -> DataFrame:
     """Requests whose user has no training ratings: the cold-start traffic."""
     def shape(s, users):
         return rq.new(s, users).select(*rq.REQUEST_COLUMNS)
-    return _run_static(spark, base, log_path, out_dir, shape)
+    return _run_static(spark, base, log, out_dir, shape)
 
 
-def cold_start_lists(spark: SparkSession, base: str, log_path: str, out_dir: str,
+def cold_start_lists(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                      k: int = 5) -> DataFrame:
     """Every new-user request with the whole popular list (rank, movie_id, title)."""
     inputs = serve.serving_inputs(spark, base, k)
@@ -110,48 +120,48 @@ def cold_start_lists(spark: SparkSession, base: str, log_path: str, out_dir: str
         fresh = rq.new(s, users).select("topic", "shard", "seq", "user_id")
         return rq.with_popular_list(fresh, inputs.popular)
     try:
-        return _run_static(spark, base, log_path, out_dir, shape, inputs.users)
+        return _run_static(spark, base, log, out_dir, shape, inputs.users)
     finally:
         inputs.release()
 
 
-def start_request_serving(spark: SparkSession, base: str, log_path: str, out_dir: str,
+def start_request_serving(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                           k: int = 5, trigger: str | None = "5 seconds",
                           model_only: bool = False,
                           max_files_per_trigger: int | None = None,
                           on_batch=None) -> tuple[StreamingQuery, serve.ServingInputs]:
-    """Start answering requests from the log under ``log_path`` every ``trigger``;
+    """Start answering requests from the log under ``log`` every ``trigger``;
     ``on_batch`` feeds each batch's written answers to another sink."""
     rows, rejected, checkpoint = _paths(out_dir)
     inputs = serve.serving_inputs(spark, base, k)
-    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
+    stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     query = serve.start_serving(stream, inputs, rows, checkpoint, rejected, trigger, model_only,
                                 on_batch)
     return query, inputs
 
 
-def serve_request_stream(spark: SparkSession, base: str, log_path: str, out_dir: str,
+def serve_request_stream(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                          k: int = 5, model_only: bool = False) -> DataFrame:
     """Answers for every valid request in the log now: model lists or the popular list."""
-    query, inputs = start_request_serving(spark, base, log_path, out_dir, k, None, model_only)
+    query, inputs = start_request_serving(spark, base, log, out_dir, k, None, model_only)
     try:
         return _finish(spark, query, _paths(out_dir)[0])
     finally:
         inputs.release()
 
 
-def recommend_stream_known(spark: SparkSession, base: str, log_path: str, out_dir: str,
+def recommend_stream_known(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                            k: int = 5) -> DataFrame:
     """Model answers only: known users with a vector in the version in force."""
-    return serve_request_stream(spark, base, log_path, out_dir, k, model_only=True)
+    return serve_request_stream(spark, base, log, out_dir, k, model_only=True)
 
 
-def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_dir: str,
+def request_counts_by_hour(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of records, malformed, known-user, new-user and guest requests over
     what the log holds now; ``monitoring.finalized_before`` tells which hours are final."""
     users = _training_users(spark, base)
-    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
+    stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
     try:
         q = monitoring.start_hourly_counts(stream, users, rows, checkpoint, None)
@@ -161,11 +171,11 @@ def request_counts_by_hour(spark: SparkSession, base: str, log_path: str, out_di
     return monitoring.read_hourly_counts(spark, rows)
 
 
-def dedupe_redelivered_records(spark: SparkSession, log_path: str, out_dir: str,
+def dedupe_redelivered_records(spark: SparkSession, log: str | DataFrame, out_dir: str,
                                trigger: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per request, keeping its first delivery and counting deliveries."""
-    stream = message_log.read_log_folder(spark, log_path, ALL_TOPICS, max_files_per_trigger)
+    stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
     monitoring.start_first_deliveries(stream, rows, checkpoint, trigger).awaitTermination()
     return monitoring.read_first_deliveries(spark, rows)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import als, factors, metrics, warm_start
+from ..operators.split import Split
 from ..session import storage_root
 from ..sources import tables
 from .slices import time_split
@@ -77,7 +78,8 @@ def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_p
 def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None = None,
                   max_iters: list[int] | None = None, rank: int = 1, seed: int = 42,
                   parallelism: int | None = None, model_root: str | None = None,
-                  trials_path: str | None = None, run_folder: str | None = None) -> DataFrame:
+                  trials_path: str | None = None, run_folder: str | None = None,
+                  split: Split | None = None) -> DataFrame:
     """Fit one ALS model per (reg_param, max_iter) trial, score each on the test slice,
     and keep every model that improves on the best so far in its own folder
     (``v<trial>`` under a fresh run folder, so reruns never overwrite).
@@ -91,7 +93,7 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     reg_params = reg_params or GRID_REG_PARAMS
     max_iters = max_iters or GRID_MAX_ITERS
     grid = [(lam, it) for lam in reg_params for it in max_iters]
-    split = time_split(spark, base)
+    split = split or time_split(spark, base)
     train, user_map, movie_map = als.to_model_ids(split.train)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = split.test.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)

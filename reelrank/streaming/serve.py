@@ -7,11 +7,12 @@ Each micro-batch is answered with ordinary DataFrame operations inside
 2. attach the model version in force at each record's ``logged_at`` (the
    registry is re-read every batch, so a newly published version is used
    without a restart);
-3. flag users with training ratings (stream-static side input);
+3. flag users with training ratings (a side input that, like the popular list, is loaded
+   again whenever the registry has changed);
 4. score the batch's distinct (version, user) pairs against that version's
    movie vectors - each version's movie vectors are loaded and broadcast once,
    and its user vectors hash-partitioned by user and persisted once, then reused
-   by every batch until a newer version is published;
+   by every batch until a batch no longer needs them;
 5. join the lists back to the requests, so repeated requests are all answered,
    and give every other valid request the popular list.
 
@@ -40,22 +41,37 @@ ANSWER_COLUMNS = ["topic", "shard", "seq", "user_id", "model_version", "rank", "
 
 @dataclass
 class ServingInputs:
-    """Static side inputs of the serving stream."""
+    """Side inputs of the serving stream: training users, the popular list and model vectors."""
 
     spark: SparkSession
     base: str
-    users: DataFrame
-    popular: list[Row]
     k: int = 5
+    users: DataFrame | None = None
+    popular: list[Row] = field(default_factory=list)
+    _published: set[int] | None = None
     _blocks: dict = field(default_factory=dict)
 
+    def refresh(self) -> None:
+        """Load training users and the popular list again if versions were published since."""
+        published = {r["model_version"] for r in self.registry().select("model_version").collect()}
+        if published == self._published:
+            return
+        train = time_split(self.spark, self.base).train
+        if self.users is not None:
+            self.users.unpersist()
+        self.users = rq.training_users(train).repartition(
+            self.spark.sparkContext.defaultParallelism, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
+        self.popular = sorted(popularity.popular_titles(train, tables.movies(self.spark, self.base), self.k).collect(),
+                              key=lambda r: r["rank"])
+        self._published = published
+
     def registry(self) -> DataFrame:
         return tables.model_versions(self.spark, self.base)
 
     def user_vectors(self, version: int) -> DataFrame:
         """User vectors of ``version``, hash-partitioned by user_id and persisted on first
         use: each batch then shuffles only its own requests to meet them."""
-        key = ("users", version)
+        key = (version, "users")
         if key not in self._blocks:
             parts = self.spark.sparkContext.defaultParallelism
             vectors = factors.of_version(tables.user_factors(self.spark, self.base), version)
@@ -65,36 +81,38 @@ class ServingInputs:
 
     def movie_block(self, version: int):
         """Broadcast movie vectors of ``version``, loaded on first use only."""
-        if version not in self._blocks:
+        key = (version, "movies")
+        if key not in self._blocks:
             movies = factors.of_version(tables.movie_factors(self.spark, self.base), version)
             if movies.count() > factors.MAX_BROADCAST_MOVIES:
-                self._blocks[version] = None
+                self._blocks[key] = None
             else:
                 ids, mat = factors.load_movie_block(movies)
                 sc = self.spark.sparkContext
-                self._blocks[version] = (sc.broadcast(ids), sc.broadcast(mat))
-        return self._blocks[version]
+                self._blocks[key] = (sc.broadcast(ids), sc.broadcast(mat))
+        return self._blocks[key]
 
-    def release(self) -> None:
-        for block in self._blocks.values():
+    def keep_only(self, versions: set[int]) -> None:
+        """Let go of the vectors of all other versions; a late request loads them again."""
+        for key in [k for k in self._blocks if k[0] not in versions]:
+            block = self._blocks.pop(key)
             if isinstance(block, DataFrame):
                 block.unpersist()
             elif block is not None:
                 block[0].unpersist()
                 block[1].unpersist()
-        self._blocks.clear()
+
+    def release(self) -> None:
+        self.keep_only(set())
         self.users.unpersist()
 
 
 def serving_inputs(spark: SparkSession, base: str, k: int = 5) -> ServingInputs:
     """Side inputs from the tables under ``base``: training users (persisted once) and
     the popular list (k rows)."""
-    train = time_split(spark, base).train
-    users = rq.training_users(train).repartition(
-        spark.sparkContext.defaultParallelism, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-    popular = sorted(popularity.popular_titles(train, tables.movies(spark, base), k).collect(),
-                     key=lambda r: r["rank"])
-    return ServingInputs(spark, base, users, popular, k)
+    inputs = ServingInputs(spark, base, k)
+    inputs.refresh()
+    return inputs
 
 
 def _recommend(inputs: ServingInputs, cand: DataFrame, versions: list[int]) -> DataFrame | None:
@@ -122,6 +140,7 @@ def answer(records: DataFrame, inputs: ServingInputs,
     The routed requests and the scored lists are each used twice, so they are
     persisted for the batch; they are appended to ``held`` for the caller to release."""
     held = [] if held is None else held
+    inputs.refresh()
     reqs = rq.valid_requests(records)
     reqs = factors.attach_version_in_force(reqs, inputs.registry(), "logged_at")
     reqs = rq.route(reqs, inputs.users).persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,6 +148,8 @@ def answer(records: DataFrame, inputs: ServingInputs,
     cand = (reqs.where(F.col("is_known") & F.col("model_version").isNotNull())
             .select("model_version", "user_id").distinct())
     versions = sorted(r["model_version"] for r in cand.select("model_version").distinct().collect())
+    if versions:
+        inputs.keep_only(set(versions))
     recs = _recommend(inputs, cand, versions)
     if recs is not None:
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
