@@ -2,12 +2,14 @@
 
 A fingerprint summarizes a text's word shingles in 64 bits; similar texts differ in few
 of them. All pairs within ``max_bits`` are found by walking a binary trie of the distinct
-fingerprints with itself: a pair of nodes carries the bits in which its paths differ,
-and is left as soon as they exceed the budget. The top of the trie is walked by Spark,
-which sends every node pair still within budget to a task of its own; the task walks on
-in numpy. A group of equal fingerprints is one trie leaf, however many documents it has,
-and each task reports a spanning forest of the links it finds instead of every pair, so
-large groups of copies stay small. Components are then joined across tasks.
+fingerprints with itself: a pair of nodes carries the number of bits in which its paths
+differ, and is left as soon as that exceeds the budget. A task walks everything below one
+top node. So that no close pair lies under two of them, there is a trie for each of
+``max_bits`` + 1 stretches of bits, with that stretch on top: a fingerprint goes to that
+many tasks, however large the corpus. A group of equal fingerprints is one trie leaf,
+however many documents it has, and each task reports a spanning forest of the links it
+finds instead of every pair, so large groups of copies stay small. Components are then
+joined across tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ MAX_BITS = 4
 HASH_SEED = 42
 # Fingerprints per trie node that one task takes; more documents mean more tasks.
 NODE_SIZE = 500_000
-MIN_DEPTH = 5
+MIN_DEPTH = 3
 _LEAF = 32           # both nodes this small: compare directly
 _COMPARED = 1 << 17  # fingerprint pairs compared at once
 _FRONTIER = 200_000  # node pairs walked at once
@@ -67,14 +69,14 @@ def _fingerprints(shingle_words: int):
     return of
 
 
-def _children(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: int) -> np.ndarray:
+def _upper(values: np.ndarray, lo: np.ndarray, hi: np.ndarray, bit: int) -> np.ndarray:
     """Where the upper child of each node [lo, hi) of sorted ``values`` starts."""
     one = np.uint64(1 << bit)
     first = (values[lo] >> np.uint64(bit + 1) << np.uint64(bit + 1)) | one
     return np.clip(np.searchsorted(values, first), lo, hi)
 
 
-def _compare(a: np.ndarray, b: np.ndarray, pairs: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _compare(values: np.ndarray, pairs: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs within ``max_bits`` among the members of small node pairs.
 
     Nodes are padded to one width by repeating their last member, so a pair may come twice."""
@@ -83,27 +85,27 @@ def _compare(a: np.ndarray, b: np.ndarray, pairs: np.ndarray, max_bits: int) ->
     for at in range(0, pairs.shape[1], step):
         a_lo, a_hi, b_lo, b_hi = pairs[:, at:at + step, None]
         i, j = np.minimum(a_lo + wide, a_hi - 1), np.minimum(b_lo + wide, b_hi - 1)
-        near = np.flatnonzero(np.bitwise_count(a[i][:, :, None] ^ b[j][:, None, :]) <= max_bits)
+        near = np.flatnonzero(np.bitwise_count(values[i][:, :, None] ^ values[j][:, None, :]) <= max_bits)
         node, member = np.divmod(near, _LEAF ** 2)
         yield i[node, member // _LEAF], j[node, member % _LEAF]
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs (i, j) with a[i] and b[j] at most ``max_bits`` apart, in bounded pieces.
+def close_pairs(values: np.ndarray, max_bits: int, equal_bits: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs (i, j) of ``values`` at most ``max_bits`` apart, in bounded pieces.
 
-    ``a`` and ``b`` are sorted distinct uint64 arrays, walked as two binary tries. A trie
-    walked with itself gives each pair at least once, in either order."""
-    if not len(a) or not len(b):
+    ``values`` are sorted distinct uint64, walked as a binary trie with itself. Every pair
+    that agrees in the first ``equal_bits`` comes at least once, in either order; of the
+    others only some do."""
+    if not len(values):
         return
-    same = a is b
-    todo = [(63, np.array([[0], [len(a)], [0], [len(b)]]), np.zeros(1, dtype=np.int64))]
+    todo = [(63, np.array([[0], [len(values)], [0], [len(values)]]), np.zeros(1, dtype=np.int64))]
     while todo:
         bit, nodes, differ = todo.pop()
         small = (nodes[1] - nodes[0] <= _LEAF) & (nodes[3] - nodes[2] <= _LEAF)
         if bit < 0:
             small[:] = True
         if small.any():
-            yield from _compare(a, b, nodes[:, small], max_bits)
+            yield from _compare(values, nodes[:, small], max_bits)
             nodes, differ = nodes[:, ~small], differ[~small]
         if not nodes.shape[1]:
             continue
@@ -111,14 +113,14 @@ def close_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> Iterator[tuple[n
             half = nodes.shape[1] // 2
             todo += [(bit, nodes[:, :half], differ[:half]), (bit, nodes[:, half:], differ[half:])]
             continue
+        budget = 0 if bit >= 64 - equal_bits else max_bits
         a_lo, a_hi, b_lo, b_hi = nodes
-        a_mid, b_mid = _children(a, a_lo, a_hi, bit), _children(b, b_lo, b_hi, bit)
+        a_mid, b_mid = _upper(values, a_lo, a_hi, bit), _upper(values, b_lo, b_hi, bit)
         below, counts = [], []
         for left, right, more in (((a_lo, a_mid), (b_lo, b_mid), 0), ((a_mid, a_hi), (b_mid, b_hi), 0),
                                   ((a_lo, a_mid), (b_mid, b_hi), 1), ((a_mid, a_hi), (b_lo, b_mid), 1)):
-            on = (left[0] < left[1]) & (right[0] < right[1]) & (differ + more <= max_bits)
-            if same:  # the mirror image of a node pair holds the same pairs
-                on &= left[0] <= right[0]
+            # The mirror image of a node pair holds the same pairs.
+            on = (left[0] < left[1]) & (right[0] < right[1]) & (differ + more <= budget) & (left[0] <= right[0])
             below.append(np.stack([left[0][on], left[1][on], right[0][on], right[1][on]]))
             counts.append(differ[on] + more)
         todo.append((bit - 1, np.concatenate(below, axis=1), np.concatenate(counts)))
@@ -140,35 +142,29 @@ def _forest(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarra
     return root
 
 
-def _walker(max_bits: int):
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        values = group["fp"].to_numpy()
-        upper = group["upper"].to_numpy()
-        nodes = np.unique(values)
-        a = np.unique(values[~upper].view(np.uint64))
-        b = np.unique(values[upper].view(np.uint64)) if upper.any() else a
-        at_a, at_b = np.searchsorted(nodes, a.view(np.int64)), np.searchsorted(nodes, b.view(np.int64))
-        root = _forest(len(nodes), ((at_a[i], at_b[j]) for i, j in close_pairs(a, b, max_bits)))
-        linked = root != np.arange(len(nodes))
-        return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
-
-    return walk
-
-
 def link_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect every two values of ``distinct.fp`` at most ``max_bits`` apart,
-    directly or over other links.
-
-    The trie's top levels are enumerated as bit masks: a node meets exactly the nodes whose
-    path differs from its own in at most ``max_bits`` bits."""
-    depth = max(MIN_DEPTH, math.ceil(math.log2(max(1, distinct.count()) / NODE_SIZE)))
-    masks = F.array(*[F.lit(m) for m in range(1 << depth) if m.bit_count() <= max_bits])
-    node = F.shiftrightunsigned("fp", 64 - depth).cast("int")
-    return (distinct.select("fp", node.alias("own"), F.explode(masks).alias("mask"))
-            .withColumn("other", F.col("own").bitwiseXOR(F.col("mask")))
-            .select("fp", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"),
-                    (F.col("own") > F.col("other")).alias("upper"))
-            .groupBy("x", "y").applyInPandas(_walker(max_bits), "a long, b long"))
+    """Links (a, b) that connect every two values of ``distinct.fp`` at most ``max_bits`` (below
+    64) apart, directly or over other links.
+
+    There is one trie for each of ``max_bits`` + 1 separate stretches of bits, which reads its
+    stretch first. A close pair agrees on one stretch at least, and in that trie lies under
+    one and the same top node, so nodes are joined with themselves only."""
+    stretch = 64 // (max_bits + 1)
+    depth = min(stretch, max(MIN_DEPTH, math.ceil(math.log2(max(1, distinct.count()) / NODE_SIZE))))
+    turned = F.array(*[F.shiftleft("fp", k * stretch).bitwiseOR(F.shiftrightunsigned("fp", 64 - k * stretch))
+                       for k in range(max_bits + 1)])
+
+    def walk(node: pd.DataFrame) -> pd.DataFrame:
+        bits = node["bits"].to_numpy().view(np.uint64)
+        order = np.argsort(bits)
+        fp = node["fp"].to_numpy()[order]
+        root = _forest(len(fp), close_pairs(bits[order], max_bits, stretch))
+        linked = root != np.arange(len(fp))
+        return pd.DataFrame({"a": fp[linked], "b": fp[root[linked]]})
+
+    return (distinct.select("fp", F.posexplode(turned).alias("trie", "bits"))
+            .groupBy("trie", F.shiftrightunsigned("bits", 64 - depth).alias("node"))
+            .applyInPandas(walk, "a long, b long"))
 
 
 def _classes(rows: DataFrame, max_bits: int) -> DataFrame:

@@ -133,13 +133,22 @@ def test_trie_join_finds_every_close_pair():
     rng = np.random.default_rng(7)
     near = [int(v) ^ sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 6), replace=False))
             for v in rng.integers(0, 2 ** 64, 200, dtype=np.uint64) for _ in range(6)]
-    a = np.unique(np.array(near + [0, 2 ** 64 - 1], dtype=np.uint64))
-    b = np.unique(a[::3] ^ np.uint64(5))
-    for x, y in ((a, a), (a, b), (a[:1], a[:1]), (a[:0], b)):
-        got = {tuple(sorted(p)) if x is y else p for i, j in simhash.close_pairs(x, y, 4) for p in zip(i.tolist(), j.tolist())}
-        want = {(i, j) for i in range(len(x)) for j in range(len(y))
-                if (x[i] ^ y[j]).item().bit_count() <= 4 and (x is not y or i <= j)}
-        assert got == want
+    values = np.unique(np.array(near + [0, 2 ** 64 - 1], dtype=np.uint64))
+    for x in (values, values[:1], values[:0]):
+        close = {(i, j) for i in range(len(x)) for j in range(i, len(x)) if (x[i] ^ x[j]).item().bit_count() <= 4}
+        for equal in (0, 12):
+            got = {tuple(sorted(p)) for i, j in simhash.close_pairs(x, 4, equal) for p in zip(i.tolist(), j.tolist())}
+            assert got <= close
+            assert got >= {(i, j) for i, j in close if int(x[i] ^ x[j]) >> 64 - equal == 0}
+
+
+def test_every_close_pair_is_linked(spark):
+    rng = np.random.default_rng(11)
+    pairs = [(int(v), int(v) ^ sum(1 << int(b) for b in rng.choice(64, 4, replace=False)))
+             for v in rng.integers(0, 2 ** 64, 500, dtype=np.uint64)]
+    signed = [[v - (v >> 63 << 64) for v in pair] for pair in pairs]
+    links = simhash.link_fingerprints(spark.createDataFrame([(v,) for pair in signed for v in pair], "fp long"))
+    assert {frozenset(r) for r in links.collect()} == set(map(frozenset, signed))
 
 
 def test_near_duplicates_form_components_and_leave_one(spark, docs):
