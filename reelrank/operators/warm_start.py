@@ -28,7 +28,8 @@ from .factors import MAX_BROADCAST_MOVIES, checked_broadcast
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _solve(gram: pd.Series, rhs: pd.Series, n: pd.Series, lam: pd.Series) -> pd.Series:
-    """Solve (G + lam * n * I) x = b for every row; G given as its upper triangle."""
+    """Solve (G + lam * n * I) x = b for every row; G given as its upper triangle. Of several
+    solutions the shortest is taken."""
     b = np.stack(rhs.to_numpy()).astype(np.float64)
     rank = b.shape[1]
     upper = np.stack(gram.to_numpy()).astype(np.float64)
@@ -37,7 +38,7 @@ def _solve(gram: pd.Series, rhs: pd.Series, n: pd.Series, lam: pd.Series) -> pd.
     a[:, iu[0], iu[1]] = upper
     a[:, iu[1], iu[0]] = upper
     a += (lam.to_numpy() * n.to_numpy())[:, None, None] * np.eye(rank)[None, :, :]
-    x = np.linalg.solve(a, b[:, :, None])[:, :, 0]
+    x = (np.linalg.pinv(a, rcond=1e-12, hermitian=True) @ b[:, :, None])[:, :, 0]
     return pd.Series(list(x))
 
 
@@ -53,7 +54,8 @@ def _normal_equations(vec: Column, rating: Column, rank: int) -> list[Column]:
 
 def solve_side(rows: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str, lam: float,
                rank: int, broadcast_fixed: bool = False) -> DataFrame:
-    """(solve_key, features): least-squares vectors for one side given the other side's."""
+    """(id, features, n): least-squares vectors for one side given the other side's, and the
+    number of rows behind each."""
     other = fixed.select(F.col("id").alias(fixed_key),
                          F.col("features").cast("array<double>").alias("_v"))
     if broadcast_fixed:
@@ -63,7 +65,8 @@ def solve_side(rows: DataFrame, fixed: DataFrame, fixed_key: str, solve_key: str
     gram = F.array(*[F.col(f"_g{i}_{j}") for i in range(rank) for j in range(i, rank)])
     rhs = F.array(*[F.col(f"_b{i}") for i in range(rank)])
     return sums.select(F.col(solve_key).alias("id"),
-                       _solve(gram, rhs, F.col("_n"), F.lit(float(lam))).alias("features"))
+                       _solve(gram, rhs, F.col("_n"), F.lit(float(lam))).alias("features"),
+                       F.col("_n").alias("n"))
 
 
 def _cut_lineage(df: DataFrame) -> DataFrame:

@@ -130,3 +130,57 @@ FROM scored QUALIFY rank <= 5"""
 
 LOOKUP_TITLE_SQL = """
 SELECT movie_id, title FROM movies WHERE movie_id = 4217"""
+
+_POPULAR = """counts AS (SELECT movie_id, count(*) AS n FROM train GROUP BY movie_id),
+top AS (
+    SELECT CAST(row_number() OVER (ORDER BY n DESC, movie_id) AS INTEGER) AS rank, movie_id
+    FROM counts QUALIFY rank <= 5),
+popular AS (SELECT rank, movie_id FROM top WHERE movie_id IN (SELECT movie_id FROM movies))"""
+
+SERVED_LIST_QUALITY_SQL = "WITH " + _SLICES + ", " + _POPULAR + """,
+later AS (
+    SELECT DISTINCT user_id, movie_id FROM ratings
+    WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+      AND ts > 0 AND ts < 10000000000 AND movie_id IN (SELECT movie_id FROM movies)
+      AND ts >= (SELECT floor(epoch(max(trained_until))) FROM model_versions)),
+asked AS (SELECT user_id, count(*) AS n FROM later GROUP BY user_id),
+lists AS (
+    SELECT uf.model_version, uf.user_id, mf.movie_id
+    FROM user_factors uf JOIN asked USING (user_id) JOIN movie_factors mf USING (model_version)
+    QUALIFY row_number() OVER (PARTITION BY uf.model_version, uf.user_id ORDER BY
+        list_dot_product(uf.features::DOUBLE[], mf.features::DOUBLE[]) DESC, mf.movie_id) <= 5),
+served AS (
+    SELECT * FROM lists
+    UNION ALL
+    SELECT mv.model_version, a.user_id, popular.movie_id FROM model_versions mv, asked a, popular
+    WHERE NOT EXISTS (SELECT 1 FROM lists l WHERE l.model_version = mv.model_version AND l.user_id = a.user_id)),
+per_user AS (
+    SELECT mv.model_version, a.user_id, a.n,
+           (SELECT count(*) FROM served s JOIN later l USING (user_id, movie_id)
+             WHERE s.model_version = mv.model_version AND s.user_id = a.user_id) AS hits,
+           (SELECT count(*) FROM later l JOIN popular USING (movie_id) WHERE l.user_id = a.user_id) AS popular_hits,
+           NOT EXISTS (SELECT 1 FROM lists l
+                       WHERE l.model_version = mv.model_version AND l.user_id = a.user_id) AS fallback
+    FROM model_versions mv, asked a)
+SELECT CAST(mv.model_version AS INTEGER) AS model_version, count(user_id) AS n_users,
+       count(*) FILTER (WHERE fallback) AS n_fallback, CAST(coalesce(sum(hits), 0) AS BIGINT) AS n_hits,
+       CASE WHEN count(user_id) > 0 THEN sum(hits) / (5.0 * count(user_id)) END AS precision, avg(hits / n) AS recall,
+       CAST(coalesce(sum(popular_hits), 0) AS BIGINT) AS popular_hits, avg(popular_hits / n) AS popular_recall
+FROM model_versions mv LEFT JOIN per_user USING (model_version) GROUP BY mv.model_version"""
+
+SERVE_REPLAYED_HOLDOUT_SQL = "WITH " + _SLICES + ", " + _LATEST + ", " + _POPULAR + """,
+replayed AS (
+    SELECT row_number() OVER (ORDER BY ts, user_id, movie_id, rating) - 1 AS position, user_id, rating FROM test),
+lists AS (
+    SELECT uf.user_id, mf.movie_id, list_dot_product(uf.features::DOUBLE[], mf.features::DOUBLE[]) AS score,
+           CAST(row_number() OVER (PARTITION BY uf.user_id ORDER BY
+               list_dot_product(uf.features::DOUBLE[], mf.features::DOUBLE[]) DESC, mf.movie_id) AS INTEGER) AS rank
+    FROM user_factors uf JOIN movie_factors mf USING (model_version)
+    WHERE model_version = (SELECT v FROM latest) AND uf.user_id IN (SELECT user_id FROM train)
+    QUALIFY rank <= 5)
+SELECT position, r.user_id, CAST((SELECT v FROM latest) AS INTEGER) AS model_version, rank, movie_id, score,
+       'model' AS source
+FROM replayed r JOIN lists USING (user_id) WHERE isfinite(rating)
+UNION ALL
+SELECT position, r.user_id, NULL, rank, movie_id, NULL, 'popular' FROM replayed r, popular
+WHERE isfinite(rating) AND r.user_id NOT IN (SELECT user_id FROM lists)"""

@@ -45,7 +45,7 @@ SELECT row_number() OVER (ORDER BY ts, user_id, movie_id, rating) - 1 AS positio
 FROM test"""
 
 PARSED_CTES = """f AS (
-    SELECT topic, shard, seq, logged_at, msg_value, string_split(msg_value, '|') AS parts
+    SELECT topic, shard, seq, created_at, logged_at, msg_value, string_split(msg_value, '|') AS parts
     FROM rating_messages),
 t AS (
     SELECT *, trim(parts[1]) AS u, trim(parts[2]) AS m, trim(parts[3]) AS r FROM f),
@@ -64,3 +64,18 @@ SELECT topic, shard, seq, CASE WHEN ok THEN 'ok' ELSE 'malformed' END AS status,
        CASE WHEN ok THEN CAST(m AS BIGINT) END AS movie_id,
        CASE WHEN ok THEN CAST(r AS DOUBLE) END AS rating
 FROM p"""
+
+MERGE_LOGGED_RATINGS_SQL = "WITH " + PARSED_CTES + """,
+sourced AS (
+    SELECT user_id, movie_id, rating, ts, 'stored' AS source FROM ratings
+    UNION ALL
+    SELECT TRY_CAST(u AS BIGINT), TRY_CAST(m AS BIGINT), TRY_CAST(r AS DOUBLE),
+           CAST(floor(epoch_us(created_at) / 1000000.0) AS BIGINT), 'logged'
+    FROM p WHERE ok),
+passing AS (
+    SELECT * FROM sourced
+    WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+      AND ts > 0 AND ts < 10000000000 AND movie_id IN (SELECT movie_id FROM movies))
+SELECT user_id, movie_id, arg_max(rating, (ts, rating, source)) AS rating, max(ts) AS ts,
+       arg_max(source, (ts, rating, source)) AS source
+FROM passing GROUP BY user_id, movie_id"""

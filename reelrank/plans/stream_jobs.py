@@ -13,11 +13,14 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources import message_log
+from ..operators import factors, quality, warm_start
+from ..sources import message_log, tables
 from ..streaming import monitoring, serve
 from ..streaming import requests as rq
+from .quality_jobs import replay_holdout_messages
 from .slices import time_split
 
 ALL_TOPICS = message_log.REQUEST_TOPICS
@@ -179,3 +182,72 @@ def dedupe_redelivered_records(spark: SparkSession, log: str | DataFrame, out_di
     rows, _, checkpoint = _paths(out_dir)
     monitoring.start_first_deliveries(stream, rows, checkpoint, trigger).awaitTermination()
     return monitoring.read_first_deliveries(spark, rows)
+
+
+def serve_replayed_holdout(spark: SparkSession, base: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """The test slice replayed as requests and answered by the serving stream, one row per
+    (position in the replay, rank).
+
+    The replay is logged at the time of the newest model, so that model answers whatever the
+    clock says. Messages that are no valid request go to ``out_dir/rejected``."""
+    out_dir = (out_dir or tables.fresh_path(spark, "replayed")).rstrip("/")
+    replay_holdout_messages(spark, base, f"{out_dir}/replay", topic="replay")
+    newest = tables.model_versions(spark, base).agg(F.max(F.unix_micros("published_at"))).first()[0]
+    log = (message_log.read_log_folder(spark, f"{out_dir}/replay", "replay")
+           .withColumn("logged_at", F.timestamp_micros(F.lit(newest).cast("long"))))
+    return serve_request_stream(spark, base, log, out_dir, k).select(
+        F.col("seq").alias("position"), "user_id", "model_version", "rank", "movie_id", "score", "source")
+
+
+def merge_logged_ratings(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """The current rating of every (user, movie) over the stored ratings and those in the log,
+    with its source, 'stored' or 'logged'; written to ``out_dir/merged``.
+
+    Only rows that pass the rating rules count. Each micro-batch leaves its own newest ratings
+    in ``out_dir/rows`` and its malformed or failing records, with the reason, in
+    ``out_dir/rejected``; merging folds all batches, so their order and repeats change nothing."""
+    rows, rejected, checkpoint = _paths(out_dir)
+    movies = tables.movies(spark, base)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sent = rq.decode(batch).select("topic", "shard", "seq", "msg_value", "_req.*",
+                                       F.unix_seconds("created_at").alias("ts"))
+        judged = quality.rating_status(sent, movies).withColumn(
+            "status", F.when(F.col("user_id").isNull(), "malformed").otherwise(F.col("status"))).persist()
+        try:
+            quality.newest_of_sources(judged.where("status = 'ok'").withColumn("source", F.lit("logged"))).write.mode(
+                "overwrite").parquet(f"{rows}/batch_id={batch_id}")
+            judged.where("status <> 'ok'").write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+        finally:
+            judged.unpersist()
+
+    writer = (_records(spark, log, ALL_TOPICS, max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(write))
+    logged = _finish(spark, serve._trigger(writer, None).start(), rows)
+    stored = (quality.rating_status(tables.ratings(spark, base), movies).where("status = 'ok'").drop("status")
+              .withColumn("source", F.lit("stored")))
+    merged = f"{out_dir.rstrip('/')}/merged"
+    tables.write_parquet(quality.newest_of_sources(stored.unionByName(logged)), merged)
+    return spark.read.parquet(merged)
+
+
+def fold_in_new_users(spark: SparkSession, base: str, store: str, log: str | DataFrame, out_dir: str) -> DataFrame:
+    """(user_id, n_ratings, features): vectors for users whom the newest model in ``store`` lacks,
+    solved from their stored and logged ratings against its movie vectors.
+
+    The vectors are appended to the store's user vectors of that version, where serving finds
+    them. No vector that is there changes, and a rerun adds only users who are new since."""
+    newest = tables.model_versions(spark, store).orderBy(F.desc("published_at"), F.desc("model_version")).first()
+    version = newest["model_version"]
+    known = factors.of_version(tables.user_factors(spark, store), version).select("user_id")
+    movies = factors.of_version(tables.movie_factors(spark, store), version).withColumnRenamed("movie_id", "id")
+    rated = merge_logged_ratings(spark, base, log, out_dir).join(known, "user_id", "left_anti")
+    solved = warm_start.solve_side(rated, movies, "movie_id", "user_id", newest["reg_param"], newest["rank"],
+                                   broadcast_fixed=True)
+    path = tables.fresh_path(spark, "new-users")
+    tables.write_parquet(solved.select(F.col("id").alias("user_id"), F.col("n").alias("n_ratings"), "features"), path)
+    found = spark.read.parquet(path)
+    (found.select("user_id", F.col("features").cast("array<float>"), F.lit(version).cast("int").alias("model_version"))
+     .write.mode("append").partitionBy("model_version").parquet(tables.table_path(store, "user_factors")))
+    return found

@@ -8,6 +8,7 @@ import pytest
 from reelrank.operators.factors import _top_k_block
 from reelrank.plans import model_jobs as jobs
 from reelrank.plans import model_sql as sql
+from reelrank.plans import stream_jobs
 
 from .conftest import assert_same_rows, dataset, duck_for
 
@@ -22,6 +23,8 @@ CASES = [
     (jobs.attach_titles, sql.ATTACH_TITLES_SQL),
     (jobs.recommend_nth_user, sql.RECOMMEND_NTH_USER_SQL),
     (jobs.export_first_user_recommendations, sql.EXPORT_FIRST_USER_RECOMMENDATIONS_SQL),
+    (jobs.served_list_quality, sql.SERVED_LIST_QUALITY_SQL),
+    (stream_jobs.serve_replayed_holdout, sql.SERVE_REPLAYED_HOLDOUT_SQL),
 ]
 
 
