@@ -4,10 +4,10 @@ Vectors are dealt into lists by direction, around centres fitted on a bounded sa
 vector is in a list. A query looks into the lists whose centres promise the largest inner
 products; how many lists is learned from exact searches within the sample, whose neighbours
 are farther apart than those in the whole table. There, vectors and queries are rotated at random, which spreads a vector's length
-evenly over its dimensions, and read in blocks of columns. After each block, the sum so far
-and the lengths that remain say how large the whole inner product can plausibly get: a
-candidate that would have to be ``DOUBT`` standard deviations lucky to reach the query's
-best so far is abandoned. What survives is scored exactly on the original vectors.
+evenly over its dimensions, and read in blocks of columns. After each block, the cosine so far
+and the lengths that remain give an estimate of the whole inner product: a candidate whose
+estimate stays below the query's best so far by more than ``DOUBT`` standard errors is
+abandoned. What survives is scored exactly on the original vectors.
 
 Lists are split into parts of bounded size, and so are the queries that visit them, so a
 vector that is repeated without end still spreads over tasks.
@@ -32,6 +32,7 @@ MAX_LISTS = 4_096
 TRIALS = 256         # sample queries that show how many lists to look into
 FOUND = 0.96         # share of their nearest vectors that these lists must hold
 PART_ROWS = 4_096
+QUERY_ROWS = 128     # queries that are compared with a part at a time
 COLUMNS = 16
 DOUBT = 3.0
 SEED = 42
@@ -79,21 +80,32 @@ def _scan(vectors: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int
     x, q = vectors @ rotation, queries @ rotation
     dims = x.shape[1]
     # A first look at some vectors in full gives each query a bar to pass.
-    some = x[:max(4 * k, len(x) // 16)] @ q.T
-    bar = np.partition(some, len(some) - k - 1, axis=0)[len(some) - k - 1] if len(some) > k else np.full(len(q), -np.inf)
-    edges = list(range(0, dims, COLUMNS)) + [dims]
-    x_left = np.sqrt(np.maximum(0, np.stack([(x[:, e:] ** 2).sum(axis=1) for e in edges])))
-    q_left = np.sqrt(np.maximum(0, np.stack([(q[:, e:] ** 2).sum(axis=1) for e in edges])))
-    sums = x[:, :edges[1]] @ q[:, :edges[1]].T
-    slack = DOUBT / np.sqrt(max(1, dims - edges[1]))
-    i, j = np.nonzero(sums + slack * np.outer(x_left[1], q_left[1]) >= bar - 1e-9)
-    sums = sums[i, j]
-    for n, (low, high) in enumerate(zip(edges[1:], edges[2:]), start=2):
-        sums = sums + np.einsum("ij,ij->i", x[i, low:high], q[j, low:high])
-        slack = DOUBT / np.sqrt(max(1, dims - high))
-        hopeful = sums + slack * x_left[n, i] * q_left[n, j] >= bar[j] - 1e-9
-        i, j, sums = i[hopeful], j[hopeful], sums[hopeful]
-    return i, j
+    first = min(len(x), max(4 * k, len(x) // 4))
+    some = q @ x[:first].T
+    bar = np.partition(some, first - k - 1, axis=1)[:, first - k - 1] if first > k else np.full(len(q), -np.inf)
+    bar = bar - 1e-9 * (1 + np.abs(bar))
+    seen_j, seen_i = np.nonzero(some >= bar[:, None])
+    x = x[first:]
+    sums, pairs = np.zeros((len(q), len(x))), None
+    for low in range(0, dims, COLUMNS):
+        high = min(low + COLUMNS, dims)
+        # The columns to come have the cosine of those seen, give or take the error of both.
+        (x_seen, x_left), (q_seen, q_left) = ([np.linalg.norm(v[:, :high], axis=1), np.linalg.norm(v[:, high:], axis=1)] for v in (x, q))
+        x_more, q_more = x_left / np.maximum(x_seen, 1e-150), q_left / np.maximum(q_seen, 1e-150)
+        error = DOUBT * np.sqrt(1 / high + 1 / max(1, dims - high))
+        if pairs is None:
+            sums += q[:, low:high] @ x[:, low:high].T
+            hopeful = sums * np.outer(q_more, x_more) + sums + np.outer(error * q_left, x_left) >= bar[:, None]
+            # While many are left, whole matrices are faster than single pairs.
+            if high == dims or np.count_nonzero(hopeful) < hopeful.size / 16:
+                pairs = np.nonzero(hopeful)
+                sums = sums[pairs]
+        else:
+            j, i = pairs
+            sums = sums + np.einsum("ij,ij->i", x[i, low:high], q[j, low:high])
+            hopeful = sums * (1 + q_more[j] * x_more[i]) + error * q_left[j] * x_left[i] >= bar[j]
+            pairs, sums = (j[hopeful], i[hopeful]), sums[hopeful]
+    return np.append(seen_i, pairs[1] + first), np.append(seen_j, pairs[0])
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> DataFrame:
@@ -163,8 +175,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> D
         x, q = _matrix(found["embedding"]), _matrix(asked["embedding"])
         x_ids, q_ids = found["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
         pieces = []
-        for at in range(0, len(q), 512):
-            i, j = _scan(x, q[at:at + 512], shared.value[1], k)
+        for at in range(0, len(q), QUERY_ROWS):
+            i, j = _scan(x, q[at:at + QUERY_ROWS], shared.value[1], k)
             other = x_ids[i] != q_ids[j + at]
             i, j = i[other], j[other] + at
             pieces.append(pd.DataFrame({"query_id": q_ids[j], "vec_id": x_ids[i], "score": (x[i] * q[j]).sum(axis=1)})

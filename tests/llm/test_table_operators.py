@@ -68,6 +68,25 @@ def test_nearest_vectors_reach_the_recall_of_a_full_search(spark):
     assert nearest.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_and_tight_clusters_keep_their_nearest_vectors(spark):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(60, 64))
+    x = centres[rng.integers(0, 60, 6000)] + 0.1 * rng.normal(size=(6000, 64))
+    x[rng.permutation(6000)[:2000]] = x[0]  # a third of the rows are copies of one vector
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in nearest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    assert set(found) == set(range(0, 6000, 20)) and {len(v) for v in found.values()} == {20}
+    hits = 0
+    for query, got in found.items():
+        scores = (x * x[query]).sum(axis=1)
+        scores[query] = -np.inf
+        hits += len(got & set(np.lexsort((np.arange(6000), -scores))[:20].tolist()))
+    assert hits >= 0.95 * 20 * len(found)
+
+
 def test_shards_are_contiguous_and_even(spark):
     sized = spark.range(5000).select(F.col("id").alias("doc_id"), (16 + F.col("id") * 7919 % 900).alias("size"), F.lit("own").alias("position"))
     sized = sized.unionByName(spark.createDataFrame([(None, 16, "own")] * 40, "doc_id long, size long, position string"))
