@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -112,16 +113,20 @@ def test_written_shards_hold_their_documents(spark, tmp_path):
     assert back.count() == 300 and back.select("shard").distinct().count() == 4
 
 
-def test_schedule_stays_within_one_block_of_every_share():
-    for weights in ({"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {f"s{i}": 1.0 / (i + 1) for i in range(60)}):
-        shares = mixing.whole_shares(weights)
-        slots = mixing.schedule(shares)
-        assert sum(shares.values()) == mixing.SHARES == len({t for _, _, t in slots})
-        given = Counter()
-        for source, _, at in sorted(slots, key=lambda s: s[2]):
-            given[source] += 1
-            for s, n in shares.items():
-                assert abs(given[s] - (at + 1) * n / mixing.SHARES) < 1
+def test_schedule_stays_within_one_block_of_every_weight():
+    for weights in ({"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {f"s{i}": 1.0 / (i + 1) for i in range(60)},
+                    {"a": 0.2, "tiny": 0.0001} | {f"s{i}": 0.7999 / 18 for i in range(18)}):
+        schedule, total, length = mixing.Schedule(weights), sum(map(Fraction, weights.values())), 30_000
+        taken = []
+        for source, weight in weights.items():
+            share, k = Fraction(weight) / total, 0
+            while (at := schedule.slot(source, k)) < length:
+                # Just before and just after its k-th block, where a source is farthest from its share.
+                assert abs(k - at * share) < 1 and abs(k + 1 - (at + 1) * share) < 1
+                taken.append(at)
+                k += 1
+            assert abs(k - length * share) < 1
+        assert sorted(taken) == list(range(length))
 
 
 def test_every_row_gets_one_place_in_the_mix(spark):
