@@ -129,6 +129,12 @@ def test_schedule_stays_within_one_block_of_every_weight():
         assert sorted(taken) == list(range(length))
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 1500).cast("string").alias("source"))
+    rows = mixing.mix_sources(docs).collect()
+    assert len(rows) == 3000 == len({(r["slot"], r["place"]) for r in rows})
+
+
 def test_every_row_gets_one_place_in_the_mix(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 10 == 1, "b").alias("source"),
                                     F.lit("own").alias("part"))
