@@ -9,9 +9,10 @@ it back for the next, so that a lost executor never sends the work back to the s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.llm import line_dedup, mixing, pieces, quality_rules, simhash
-from reelrank.llm.common import new_folder, table
+from reelrank.llm.common import new_folder, pinned, table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -35,8 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Adds the token ids of every text."""
-    return pieces.encode_texts(docs)
+    """Adds the token ids of every text and ``mix_place``, which rises in the order of the mix.
+
+    ``docs`` must be read from the files that hold the mix: the number in a file's name and
+    the row's index in it are its place. The result is in that order too."""
+    part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    placed = docs.withColumn("mix_place", F.shiftleft(part, 40) + F.col("_metadata.row_index"))
+    # Pinned, as finding the ranges reads the rows once more.
+    return pinned(pieces.encode_texts(placed)).repartitionByRange("mix_place").sortWithinPartitions("mix_place")
 
 
 STAGES = [

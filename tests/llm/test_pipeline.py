@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from reelrank.llm import mixing, pieces
 from tests.conftest import dataset
 
 
@@ -13,3 +16,17 @@ def test_pipeline_keeps_documents_once_and_encodes_them(spark):
     ids = [r["doc_id"] for r in rows]
     assert len(ids) == len(set(ids)) and set(ids) <= before and len(ids) > len(before) / 2
     assert all(r["token_ids"] for r in rows if r["text"])
+
+
+def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
+    # Made-up texts; every 50th is long enough to be encoded in chunks.
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"),
+                                   F.repeat(F.lit("one more word "), F.when(F.col("id") % 50 == 0, pieces.GIANT_CHARS // 10).otherwise(F.col("id") % 40 + 1).cast("int")).alias("text"))
+    want = [r["doc_id"] for r in mixing.mix_sources(docs).orderBy("slot", "place").collect()]
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    mixed.repartitionByRange(5, F.monotonically_increasing_id()).write.parquet(str(tmp_path / "mixed"))
+    read = spark.read.parquet(str(tmp_path / "mixed"))
+    assert len(read.inputFiles()) == 5
+    coded = corpus_pipeline.encode_texts(spark, read, "").collect()
+    assert [r["doc_id"] for r in coded] == want
+    assert [r["doc_id"] for r in sorted(coded, key=lambda r: r["mix_place"])] == want
