@@ -27,12 +27,12 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import LongType
 
 from reelrank.llm.common import new_folder, table
@@ -47,6 +47,7 @@ STEP_TOKENS = 1 << 19
 SHORTEST_CUT = 32          # tokens; shorter pieces are only cut where nothing else is left
 WAITING_TOKENS = 2_000_000  # a task starts packing when so many tokens wait
 COST_LEVELS = 8
+MAX_BROADCAST_GROUPS = 500_000
 _ROWS = 2_000
 
 PIECES = ("doc_id long, start long, length long, token_ids array<int>, doc_tokens long, sequence_id long, "
@@ -69,9 +70,11 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def encode(text: str | None, ranks: bytes) -> np.ndarray:
-    """The ids of a text, without the id that ends a document."""
+    """The ids of a text and the id that ends a document."""
     coder, text = _encoding(ranks), text or ""
-    return np.array(coder.encode(text, allowed_special="all") if SPECIAL in text else coder.encode_ordinary(text), dtype=np.int32)
+    ids = coder.encode(text, allowed_special="all") if SPECIAL in text else coder.encode_ordinary(text)
+    ids.append(END)
+    return np.array(ids, dtype=np.int32)
 
 
 class Packer:
@@ -154,10 +157,10 @@ def pack_documents(docs: DataFrame, windows: tuple[int, ...] = WINDOWS, step_tok
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        documents = ((None if pd.isna(doc_id) else int(doc_id), np.append(encode(text, ranks.value), np.int32(END)))
-                     for frame in frames for doc_id, text in zip(frame["doc_id"], frame["text"]))
+        documents = ((doc_id.as_py(), encode(text.as_py(), ranks.value))
+                     for batch in batches for doc_id, text in zip(batch["doc_id"], batch["text"]))
         numbers: dict[tuple[int, int], int] = {}
         rows: list[tuple] = []
         for sequence, (window, pieces) in enumerate(_pack_partition(documents, windows)):
@@ -170,12 +173,12 @@ def pack_documents(docs: DataFrame, windows: tuple[int, ...] = WINDOWS, step_tok
                              offset, window, level, part, number))
                 offset += length
             if len(rows) >= _ROWS:
-                yield _frame(rows)
+                yield _batch(rows)
                 rows = []
-        yield _frame(rows)
+        yield _batch(rows)
 
     path = new_folder(spark, "packed")
-    docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pack, PIECES).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, PIECES).write.parquet(path)
     pieces = spark.read.schema(PIECES).parquet(path)
     # One row per task, window and cost: a sequence's place among all of its window, cheap ones first.
     groups = ["window", "level", "part"]
@@ -183,19 +186,28 @@ def pack_documents(docs: DataFrame, windows: tuple[int, ...] = WINDOWS, step_tok
     ahead = Window.partitionBy("window").orderBy("level", "part")
     places = counts.select(*groups, (F.sum("n").over(ahead) - F.col("n")).alias("before"),
                            F.ceil(F.sum("n").over(Window.partitionBy("window")) * F.col("window") / step_tokens).alias("steps"))
+    # Some twenty rows per task, so joining them need not move the ids until there are very many tasks.
+    if counts.count() <= MAX_BROADCAST_GROUPS:
+        places = F.broadcast(places)
     return (pieces.join(places, groups).withColumn("step", (F.col("before") + F.col("number")) % F.col("steps"))
             .select("doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "window", "step"))
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
-    return frame.assign(doc_id=frame["doc_id"].astype("Int64"))
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = dict(zip([c.split()[0] for c in PIECES.split(", ")], zip(*rows) if rows else [()] * 11))
+    ids = columns["token_ids"]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    columns["token_ids"] = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+    types = {"window": pa.int32(), "level": pa.int32()}
+    return pa.RecordBatch.from_pydict({name: values if name == "token_ids" else pa.array(values, types.get(name, pa.int64()))
+                                       for name, values in columns.items()})
 
 
-@pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
+@arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
     """The unsigned crc32 of ids written as little-endian unsigned 32-bit numbers."""
-    return pd.Series([zlib.crc32(np.asarray(some, dtype="<u4").tobytes()) for some in ids], dtype="int64")
+    values, ends = ids.values.to_numpy().astype("<u4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
 
 
 def pack_corpus(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import tokenizers
@@ -22,7 +23,7 @@ def test_ids_are_those_of_the_published_tokenizer():
     ranks = packing.read_ranks()
     known = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for text in _texts():
-        assert packing.encode(text, ranks).tolist() == known.encode(text or "", add_special_tokens=False).ids
+        assert packing.encode(text, ranks).tolist() == [*known.encode(text or "", add_special_tokens=False).ids, packing.END]
 
 
 def test_every_token_lies_in_one_full_sequence(spark):
@@ -40,7 +41,7 @@ def test_every_token_lies_in_one_full_sequence(spark):
         pieces.sort(key=lambda r: r["start"])
         assert [r["start"] for r in pieces] == [sum(p["length"] for p in pieces[:k]) for k in range(len(pieces))]
         ids = [t for r in pieces for t in r["token_ids"]]
-        assert ids == [*packing.encode("no id" if doc_id is None else texts[doc_id], ranks).tolist(), packing.END]
+        assert ids == packing.encode("no id" if doc_id is None else texts[doc_id], ranks).tolist()
         assert {r["doc_tokens"] for r in pieces} == {len(ids)}
     steps = defaultdict(Counter)
     for pieces in by_sequence.values():
@@ -56,6 +57,13 @@ def test_every_token_lies_in_one_full_sequence(spark):
     assert packing.pack_documents(docs.limit(0)).count() == 0
 
 
+def test_checksums_are_those_of_the_written_ids(spark):
+    ids = [[1, 2, 50256], [], [7]]
+    frame = spark.createDataFrame([(i,) for i in ids], "ids array<int>").coalesce(1)
+    got = [r[0] for r in frame.select(packing.ids_crc32("ids")).collect()]
+    assert got == [zlib.crc32(b"".join(i.to_bytes(4, "little") for i in some)) for some in ids]
+
+
 def test_gaps_are_filled_with_what_fits_best():
     packer = packing.Packer((64, 32))
     for length in (40, 24, 20, 30, 100):
