@@ -9,6 +9,10 @@ and the lengths that remain give an estimate of the whole inner product: a candi
 estimate stays below the query's best so far by more than ``DOUBT`` standard errors is
 abandoned. What survives is scored exactly on the original vectors.
 
+A query takes its lists in turns: the most promising one first, then four times as many in each
+turn. What it has found sets a bar for the next turn, so a list only returns vectors that can still
+be among the nearest, and the rows found grow with the queries, not with the lists.
+
 Lists are split into parts of bounded size, and so are the queries that visit them, so a
 vector that is repeated without end still spreads over tasks.
 """
@@ -75,15 +79,17 @@ def _lists_to_probe(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
     return int(np.quantile(np.take_along_axis(place, own[nearest], axis=1), FOUND, method="higher")) + 1
 
 
-def _scan(vectors: np.ndarray, queries: np.ndarray, rotation: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (vector, query) that may be among the query's ``k`` largest inner products."""
+def _scan(vectors: np.ndarray, queries: np.ndarray, bars: np.ndarray, rotation: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs (vector, query) that may be among the query's ``k`` largest inner products and reach its bar."""
     x, q = vectors @ rotation, queries @ rotation
     dims = x.shape[1]
     # A first look at some vectors in full gives each query a bar to pass.
     first = min(len(x), max(4 * k, len(x) // 4))
     some = q @ x[:first].T
     bar = np.partition(some, first - k - 1, axis=1)[:, first - k - 1] if first > k else np.full(len(q), -np.inf)
-    bar = bar - 1e-9 * (1 + np.abs(bar))
+    bar = np.maximum(bar, bars)
+    bar = np.where(np.isfinite(bar), bar - 1e-9 * (1 + np.abs(bar)), bar)
     seen_j, seen_i = np.nonzero(some >= bar[:, None])
     x = x[first:]
     sums, pairs = np.zeros((len(q), len(x))), None
@@ -154,29 +160,31 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> D
                 yield pd.DataFrame({"vec_id": frame["vec_id"], "embedding": frame["embedding"],
                                     "lists": [o[w] for o, w in zip(order, wanted)]})
 
+    # Turn 0 has a query's first list, turn 1 the next 4, turn 2 the next 16, and so on.
     queries = pinned(usable.where(is_query).mapInPandas(probe, f"{VECTOR}, lists array<int>")
-                     .select("vec_id", "embedding", F.explode("lists").alias("list")))
-    visits = {r["list"]: r["count"] for r in queries.groupBy("list").count().collect()}
-    parts = spark.createDataFrame([(i, -(-int(n) // PART_ROWS), -(-visits.get(i, 0) // PART_ROWS))
-                                   for i, n in enumerate(sizes) if n], "list int, x_parts int, q_parts int")
+                     .select("vec_id", "embedding", F.posexplode("lists").alias("place", "list"))
+                     .withColumn("turn", F.floor(F.log(4.0, 3 * F.col("place") + 1.5)).cast("int")).drop("place"))
+    visits: dict[int, dict[int, int]] = {}
+    for r in queries.groupBy("turn", "list").count().collect():  # up to six turns for each list
+        visits.setdefault(r["turn"], {})[r["list"]] = r["count"]
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, parts: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one of its own parts, once for every part of the other side."""
-        return (rows.select("vec_id", "embedding", "list").join(F.broadcast(parts), "list")
+        return (rows.join(F.broadcast(parts), "list")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts")).cast("int"))
                 .where(F.col(f"{other}_parts") > 0)
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-                .select("vec_id", "embedding", "list", "x", "q"))
+                .drop("x_parts", "q_parts"))
 
     def search(found: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         none = pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         if not len(found) or not len(asked):
             return none
         x, q = _matrix(found["embedding"]), _matrix(asked["embedding"])
-        x_ids, q_ids = found["vec_id"].to_numpy(), asked["vec_id"].to_numpy()
+        x_ids, q_ids, bars = found["vec_id"].to_numpy(), asked["vec_id"].to_numpy(), asked["bar"].to_numpy()
         pieces = []
         for at in range(0, len(q), QUERY_ROWS):
-            i, j = _scan(x, q[at:at + QUERY_ROWS], shared.value[1], k)
+            i, j = _scan(x, q[at:at + QUERY_ROWS], bars[at:at + QUERY_ROWS], shared.value[1], k)
             other = x_ids[i] != q_ids[j + at]
             i, j = i[other], j[other] + at
             pieces.append(pd.DataFrame({"query_id": q_ids[j], "vec_id": x_ids[i], "score": (x[i] * q[j]).sum(axis=1)})
@@ -184,12 +192,20 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = NEAREST) -> D
                           .groupby("query_id", sort=False).head(k))
         return pd.concat(pieces)
 
-    found = (dealt(placed, "x", "q").groupBy("list", "x", "q")
-             .cogroup(dealt(queries, "q", "x").groupBy("list", "x", "q"))
-             .applyInPandas(search, "query_id long, vec_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    nearest = empty
+    for turn, asked in sorted(visits.items()):
+        parts = spark.createDataFrame([(i, -(-int(sizes[i]) // PART_ROWS), -(-n // PART_ROWS)) for i, n in asked.items()],
+                                      "list int, x_parts int, q_parts int")
+        bars = (nearest.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("bar")))
+        ready = (queries.where(F.col("turn") == turn).join(bars, "vec_id", "left")
+                 .select("vec_id", "embedding", "list", F.coalesce("bar", F.lit(float("-inf"))).alias("bar")))
+        found = (dealt(placed.select("vec_id", "embedding", "list"), parts, "x", "q").groupBy("list", "x", "q")
+                 .cogroup(dealt(ready, parts, "q", "x").groupBy("list", "x", "q"))
+                 .applyInPandas(search, "query_id long, vec_id long, score double"))
+        nearest = pinned(found.unionByName(nearest.drop("rank")).withColumn("rank", F.row_number().over(best))
+                         .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+    return nearest
 
 
 def search_embeddings(spark: SparkSession, base: str) -> DataFrame:
