@@ -1,11 +1,12 @@
 """Publishing models to the serving store, and the nightly refresh that chains every step.
 
-The serving store is a folder with three tables: ``user_factors`` and
-``movie_factors`` (partitioned by ``model_version``) and ``model_versions``, the
-registry. Serving only uses versions listed in the registry, and a version's
-registry row is written after all of its vectors, so a partly written version is
-never served; after a crash the next run writes the unlisted version again. Listed
-versions are never written to.
+The serving store is a folder of tables. Each model version has its vectors in
+``user_factors`` and ``movie_factors`` and what it is served with in ``known_users`` (users with
+training ratings) and ``popular_lists``, all partitioned by ``model_version``; ``model_versions``
+is the registry. Serving only uses versions listed in the registry, and a version's
+registry row is written after everything else, so a partly written version is
+never served, and vectors, known users and popular list change together; after a crash the
+next run writes the unlisted version again. Listed versions are never written to.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import als, factors
+from ..operators import als, factors, popularity
 from ..sources import tables
 from . import ingest_jobs, model_jobs, ratings_jobs, training_jobs
 from .slices import time_split
@@ -31,22 +32,33 @@ def _write_vectors(vectors: DataFrame, path: str) -> None:
      .partitionBy("model_version").parquet(path))
 
 
-def publish_fitted(spark: SparkSession, fitted: als.FittedModel, store: str, version: int,
-                   trained_until, rank: int, reg_param: float, max_iter: int) -> None:
-    """Write a fitted model's vectors as ``version``, then its registry row."""
-    vectors = fitted.factors().withColumn("model_version", F.lit(version).cast("int"))
-    _write_vectors(vectors.where(F.col("side") == "user").select(
-        F.col("id").alias("user_id"), "features", "model_version"),
-        tables.table_path(store, "user_factors"))
-    _write_vectors(vectors.where(F.col("side") == "movie").select(
-        F.col("id").alias("movie_id"), "features", "model_version"),
-        tables.table_path(store, "movie_factors"))
-    row = (version, dt.datetime.now(dt.timezone.utc).replace(microsecond=0), trained_until, rank, reg_param, max_iter)
-    # Appended, so that the rows serving reads are never gone; zone-aware times hold on any driver.
+def publish_version(spark: SparkSession, store: str, row: tuple, users: DataFrame, movies: DataFrame,
+                    train: DataFrame, catalog: DataFrame, k: int = 5) -> None:
+    """Publishes a version: its vectors, its known users and popular list, then its registry row.
+
+    ``row`` has the values of ``REGISTRY_SCHEMA``; ``users`` is (user_id, features), ``movies``
+    (movie_id, features), ``train`` the ratings the model learned from and ``catalog`` the movies."""
+    parts = {"user_factors": users.select("user_id", "features"),
+             "movie_factors": movies.select("movie_id", "features"),
+             "known_users": train.select("user_id").distinct(),
+             "popular_lists": popularity.popular_titles(train, catalog, k)}
+    for name, part in parts.items():
+        _write_vectors(part.withColumn("model_version", F.lit(row[0]).cast("int")), tables.table_path(store, name))
+    # Appended, so that the rows serving reads are never gone.
     (spark.createDataFrame([row], REGISTRY_SCHEMA).coalesce(1).write.mode("append")
      .parquet(tables.table_path(store, "model_versions")))
 
 
+def publish_fitted(spark: SparkSession, fitted: als.FittedModel, store: str, version: int, trained_until, rank: int,
+                   reg_param: float, max_iter: int, train: DataFrame, catalog: DataFrame) -> None:
+    """Publishes a model fitted on ``train`` as ``version``, in force from now on."""
+    vectors = fitted.factors()
+    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)  # zone-aware times hold on any driver
+    publish_version(spark, store, (version, now, trained_until, rank, reg_param, max_iter),
+                    vectors.where("side = 'user'").withColumnRenamed("id", "user_id"),
+                    vectors.where("side = 'movie'").withColumnRenamed("id", "movie_id"), train, catalog)
+
+
 def _time_of(cutoff: int | None) -> dt.datetime | None:
     """Epoch seconds as a zone-aware time; None outside the years 1970 to 9999."""
     if cutoff is None or not 0 <= cutoff < 253402300800:
@@ -81,7 +93,8 @@ def publish_model_version(spark: SparkSession, base: str, store: str, rank: int
     else:
         version = max([r["model_version"] for r in reg_rows], default=0) + 1
         fitted = als.fit_als(train, max_iter, reg_param, rank, seed)
-        publish_fitted(spark, fitted, store, version, trained_until, rank, reg_param, max_iter)
+        publish_fitted(spark, fitted, store, version, trained_until, rank, reg_param, max_iter,
+                       train, tables.movies(spark, base))
     published_users = factors.of_version(tables.user_factors(spark, store), version)
     published_movies = factors.of_version(tables.movie_factors(spark, store), version)
     return spark.createDataFrame(
@@ -127,7 +140,7 @@ def nightly_model_refresh(spark: SparkSession, raw_paths: dict[str, str], work:
         version = max([r["model_version"] for r in reg_rows], default=0) + 1
         cutoff = split.train.agg(F.max("ts").alias("t")).first()["t"]
         publish_fitted(spark, fitted, store, version, _time_of(cutoff), 1, float(best["reg_param"]),
-                       int(best["max_iter"]))
+                       int(best["max_iter"]), written.train, tables.movies(spark, base))
         steps.append(("publish", version, "model version"))
         recs = model_jobs.recommend_all_users(spark, store, version, k, out_path=f"{work}/recommendations")
         n = spark.read.parquet(f"{work}/recommendations").where(

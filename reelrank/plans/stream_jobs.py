@@ -21,6 +21,7 @@ from ..sources import message_log, tables
 from ..streaming import monitoring, serve
 from ..streaming import requests as rq
 from .quality_jobs import replay_holdout_messages
+from .ratings_jobs import publish_popular_titles
 from .slices import time_split
 
 ALL_TOPICS = message_log.REQUEST_TOPICS
@@ -132,11 +133,12 @@ def start_request_serving(spark: SparkSession, base: str, log: str | DataFrame,
                           k: int = 5, trigger: str | None = "5 seconds",
                           model_only: bool = False,
                           max_files_per_trigger: int | None = None,
-                          on_batch=None) -> tuple[StreamingQuery, serve.ServingInputs]:
+                          on_batch=None, **options) -> tuple[StreamingQuery, serve.ServingInputs]:
     """Start answering requests from the log under ``log`` every ``trigger``;
-    ``on_batch`` feeds each batch's written answers to another sink."""
+    ``on_batch`` feeds each batch's written answers to another sink, and ``options`` are those
+    of ``serve.ServingInputs``, such as a ``store`` of its own or ``by_version``."""
     rows, rejected, checkpoint = _paths(out_dir)
-    inputs = serve.serving_inputs(spark, base, k)
+    inputs = serve.serving_inputs(spark, base, k, **options)
     stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     query = serve.start_serving(stream, inputs, rows, checkpoint, rejected, trigger, model_only,
                                 on_batch)
@@ -144,9 +146,9 @@ def start_request_serving(spark: SparkSession, base: str, log: str | DataFrame,
 
 
 def serve_request_stream(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
-                         k: int = 5, model_only: bool = False) -> DataFrame:
+                         k: int = 5, model_only: bool = False, **options) -> DataFrame:
     """Answers for every valid request in the log now: model lists or the popular list."""
-    query, inputs = start_request_serving(spark, base, log, out_dir, k, None, model_only)
+    query, inputs = start_request_serving(spark, base, log, out_dir, k, None, model_only, **options)
     try:
         return _finish(spark, query, _paths(out_dir)[0])
     finally:
@@ -189,13 +191,15 @@ def serve_replayed_holdout(spark: SparkSession, base: str, out_dir: str | None =
     (position in the replay, rank).
 
     The replay is logged at the time of the newest model, so that model answers whatever the
-    clock says. Messages that are no valid request go to ``out_dir/rejected``."""
+    clock says. The popular list is published to ``out_dir/popular`` and served from there.
+    Messages that are no valid request go to ``out_dir/rejected``."""
     out_dir = (out_dir or tables.fresh_path(spark, "replayed")).rstrip("/")
+    publish_popular_titles(spark, base, k, out_path=f"{out_dir}/popular")
     replay_holdout_messages(spark, base, f"{out_dir}/replay", topic="replay")
     newest = tables.model_versions(spark, base).agg(F.max(F.unix_micros("published_at"))).first()[0]
     log = (message_log.read_log_folder(spark, f"{out_dir}/replay", "replay")
            .withColumn("logged_at", F.timestamp_micros(F.lit(newest).cast("long"))))
-    return serve_request_stream(spark, base, log, out_dir, k).select(
+    return serve_request_stream(spark, base, log, out_dir, k, popular_path=f"{out_dir}/popular").select(
         F.col("seq").alias("position"), "user_id", "model_version", "rank", "movie_id", "score", "source")
 
 
@@ -236,8 +240,9 @@ def fold_in_new_users(spark: SparkSession, base: str, store: str, log: str | Dat
     """(user_id, n_ratings, features): vectors for users whom the newest model in ``store`` lacks,
     solved from their stored and logged ratings against its movie vectors.
 
-    The vectors are appended to the store's user vectors of that version, where serving finds
-    them. No vector that is there changes, and a rerun adds only users who are new since."""
+    The vectors are appended to the store's user vectors of that version, and to ``folded_users``,
+    which running streams read in every batch: these users get model answers from the next one
+    on. No vector that is there changes, and a rerun adds only users who are new since."""
     newest = tables.model_versions(spark, store).orderBy(F.desc("published_at"), F.desc("model_version")).first()
     version = newest["model_version"]
     known = factors.of_version(tables.user_factors(spark, store), version).select("user_id")
@@ -248,6 +253,7 @@ def fold_in_new_users(spark: SparkSession, base: str, store: str, log: str | Dat
     path = tables.fresh_path(spark, "new-users")
     tables.write_parquet(solved.select(F.col("id").alias("user_id"), F.col("n").alias("n_ratings"), "features"), path)
     found = spark.read.parquet(path)
-    (found.select("user_id", F.col("features").cast("array<float>"), F.lit(version).cast("int").alias("model_version"))
-     .write.mode("append").partitionBy("model_version").parquet(tables.table_path(store, "user_factors")))
+    vectors = found.select("user_id", F.col("features").cast("array<float>"), F.lit(version).cast("int").alias("model_version"))
+    for name in ("user_factors", "folded_users"):
+        vectors.write.mode("append").partitionBy("model_version").parquet(tables.table_path(store, name))
     return found

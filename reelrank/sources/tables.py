@@ -16,14 +16,17 @@ from ..functions.columns import usable_rating
 from ..session import storage_root
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on whatever file system it names."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of table ``name`` under ``base``: a ``name.parquet`` file or folder if there is
     one on the base's file system, else ``name``."""
-    spark = SparkSession.active()
     candidate = f"{base.rstrip('/')}/{name}.parquet"
-    path = spark._jvm.org.apache.hadoop.fs.Path(candidate)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-    return candidate if found else f"{base.rstrip('/')}/{name}"
+    return candidate if exists(SparkSession.active(), candidate) else f"{base.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -55,6 +58,12 @@ def movie_factors(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "movie_factors").select("model_version", "movie_id", "features")
 
 
+def of_published(spark: SparkSession, store: str, name: str, version: int) -> DataFrame | None:
+    """The rows of ``version`` in table ``name`` of the serving store as they are now; None if it has none."""
+    path = f"{store.rstrip('/')}/{name}/model_version={version}"
+    return spark.read.parquet(path) if exists(spark, path) else None
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """Where a job puts table ``name`` when its caller names no path: a folder of its own
     under the shared storage folder."""

@@ -6,7 +6,7 @@ training-user table is a static side input, joined stream-static.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..functions.messages import parse_value
@@ -55,19 +55,23 @@ def new(requests: DataFrame, users: DataFrame) -> DataFrame:
     return requests.join(users, "user_id", "left_anti")
 
 
-POPULAR_TYPES = {"rank": "int", "movie_id": "bigint", "title": "string"}
+POPULAR_TYPES = {"rank": "int", "movie_id": "bigint", "title": "string", "score": "double"}
+
+
+def popular_entries(popular: list[Row], fields: tuple[str, ...]) -> Column:
+    """The popular list, k rows, as a literal array; fields that it lacks are NULL."""
+    entry_type = "struct<" + ",".join(f"{f}:{POPULAR_TYPES[f]}" for f in fields) + ">"
+    return F.array(*[
+        F.struct(*[F.lit(row[f] if f in row else None).cast(POPULAR_TYPES[f]).alias(f) for f in fields])
+        for row in popular
+    ]).cast(f"array<{entry_type}>")
 
 
 def with_popular_list(requests: DataFrame, popular: list[Row],
                       fields: tuple[str, ...] = ("rank", "movie_id", "title")) -> DataFrame:
     """One row per (request, entry of the popular list).
 
-    The list holds k rows, so it travels as a literal array and each request
-    expands into k rows in place: no join, no shuffle."""
-    entry_type = "struct<" + ",".join(f"{f}:{POPULAR_TYPES[f]}" for f in fields) + ">"
-    entries = F.array(*[
-        F.struct(*[F.lit(row[f]).cast(POPULAR_TYPES[f]).alias(f) for f in fields])
-        for row in popular
-    ]).cast(f"array<{entry_type}>")
-    return requests.withColumn("_entry", F.explode(entries)).select(
+    The list travels as a literal array and each request expands into k rows in place: no
+    join, no shuffle."""
+    return requests.withColumn("_entry", F.explode(popular_entries(popular, fields))).select(
         *requests.columns, *[F.col(f"_entry.{f}").alias(f) for f in fields])

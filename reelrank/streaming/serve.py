@@ -4,18 +4,19 @@ Each micro-batch is answered with ordinary DataFrame operations inside
 ``foreachBatch``:
 
 1. decode the records; malformed ones go to the quarantine;
-2. attach the model version in force at each record's ``logged_at`` (the
-   registry is re-read every batch, so a newly published version is used
+2. read the registry once, so that a batch sees one state of it, and attach the model
+   version in force at each record's ``logged_at`` (a newly published version is used
    without a restart);
-3. flag users with training ratings (a side input that, like the popular list, is loaded
-   again whenever the registry has changed);
-4. score the batch's distinct (version, user) pairs against that version's
+3. score the batch's distinct (version, user) pairs against that version's
    movie vectors - each version's movie vectors are loaded and broadcast once,
-   and its user vectors hash-partitioned by user and persisted once, then reused
-   by every batch until a batch no longer needs them;
-5. join the lists back to the requests, so repeated requests are all answered,
+   and the vectors of its known users hash-partitioned by user and persisted once, then
+   reused by every batch until a batch no longer needs them;
+4. join the lists back to the requests, so repeated requests are all answered,
    and give every other valid request the popular list.
 
+Users who were given a vector after the version was published (``folded_users`` in the
+store) are read anew in every batch, so they get model answers from the next batch on.
+
 Answers are written to ``batch_id=<n>`` folders with overwrite, so a retried
 batch replaces its own output instead of duplicating it. Progress lives in the
 checkpoint folder, so a restarted query resumes after its last committed batch.
@@ -26,7 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,53 +38,76 @@ from . import requests as rq
 
 ANSWER_COLUMNS = ["topic", "shard", "seq", "user_id", "model_version", "rank", "movie_id",
                   "score", "source"]
+_LIST = "array<struct<rank:int,movie_id:bigint,score:double>>"
 
 
 @dataclass
 class ServingInputs:
-    """Side inputs of the serving stream: training users, the popular list and model vectors."""
+    """Side inputs of the serving stream: published versions, known users, popular lists and vectors.
+
+    ``store`` has the vectors and the registry. Known users and the popular list come from the
+    training slice of ``base`` and are loaded again whenever a version is published; with
+    ``popular_path`` the list is read from that table. With ``by_version`` both are those
+    published with each version (see ``publish_jobs.publish_version``), so a record that is read
+    late is still answered as its version would have."""
 
     spark: SparkSession
     base: str
     k: int = 5
+    store: str | None = None
+    by_version: bool = False
+    popular_path: str | None = None
     users: DataFrame | None = None
     popular: list[Row] = field(default_factory=list)
-    _published: set[int] | None = None
+    versions: list[Row] | None = None
     _blocks: dict = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        self.store = self.store or self.base
+
     def refresh(self) -> None:
-        """Load training users and the popular list again if versions were published since."""
-        published = {r["model_version"] for r in self.registry().select("model_version").collect()}
-        if published == self._published:
+        """Read the registry, and the side inputs again if versions were published since."""
+        rows = (tables.model_versions(self.spark, self.store)
+                .select("model_version", F.unix_micros("published_at").alias("micros")).collect())
+        published, before = {r["model_version"] for r in rows}, {r["model_version"] for r in self.versions or ()}
+        first, self.versions = self.versions is None, rows
+        if self.by_version or (published == before and not first):
             return
+        self.release()
         train = time_split(self.spark, self.base).train
-        if self.users is not None:
-            self.users.unpersist()
         self.users = rq.training_users(train).repartition(
             self.spark.sparkContext.defaultParallelism, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
-        self.popular = sorted(popularity.popular_titles(train, tables.movies(self.spark, self.base), self.k).collect(),
-                              key=lambda r: r["rank"])
-        self._published = published
+        popular = (self.spark.read.parquet(self.popular_path) if self.popular_path else
+                   popularity.popular_titles(train, tables.movies(self.spark, self.base), self.k))
+        self.popular = sorted(popular.collect(), key=lambda r: r["rank"])
 
     def registry(self) -> DataFrame:
-        return tables.model_versions(self.spark, self.base)
+        """(model_version, published_at) as last read."""
+        rows = self.spark.createDataFrame([tuple(r) for r in self.versions or ()], "model_version int, micros long")
+        return rows.select("model_version", F.timestamp_micros("micros").alias("published_at"))
 
     def user_vectors(self, version: int) -> DataFrame:
-        """User vectors of ``version``, hash-partitioned by user_id and persisted on first
-        use: each batch then shuffles only its own requests to meet them."""
+        """(user_id, features) of everyone whom ``version`` can serve.
+
+        Known users' vectors are hash-partitioned by user_id and persisted on first use: each
+        batch then shuffles only its own requests to meet them."""
         key = (version, "users")
         if key not in self._blocks:
+            known = (tables.of_published(self.spark, self.store, "known_users", version).select("user_id")
+                     if self.by_version else self.users)
+            vectors = factors.of_version(tables.user_factors(self.spark, self.store), version)
             parts = self.spark.sparkContext.defaultParallelism
-            vectors = factors.of_version(tables.user_factors(self.spark, self.base), version)
-            self._blocks[key] = vectors.repartition(parts, "user_id").persist(
-                StorageLevel.MEMORY_AND_DISK)
-        return self._blocks[key]
+            self._blocks[key] = (vectors.select("user_id", "features").join(known, "user_id", "left_semi")
+                                 .repartition(parts, "user_id").persist(StorageLevel.MEMORY_AND_DISK))
+        vectors = self._blocks[key]
+        folded = tables.of_published(self.spark, self.store, "folded_users", version)
+        return vectors if folded is None else vectors.unionByName(folded.select("user_id", "features"))
 
     def movie_block(self, version: int):
         """Broadcast movie vectors of ``version``, loaded on first use only."""
         key = (version, "movies")
         if key not in self._blocks:
-            movies = factors.of_version(tables.movie_factors(self.spark, self.base), version)
+            movies = factors.of_version(tables.movie_factors(self.spark, self.store), version)
             if movies.count() > factors.MAX_BROADCAST_MOVIES:
                 self._blocks[key] = None
             else:
@@ -92,88 +116,87 @@ class ServingInputs:
                 self._blocks[key] = (sc.broadcast(ids), sc.broadcast(mat))
         return self._blocks[key]
 
+    def popular_list(self, versions: list[int]) -> Column:
+        """The popular list as an array; with ``by_version``, that of the row's model_version."""
+        if not self.by_version:
+            return rq.popular_entries(self.popular, ("rank", "movie_id", "score"))
+        lists = F.lit(None).cast(_LIST)
+        for version in versions:
+            key = (version, "popular")
+            if key not in self._blocks:
+                self._blocks[key] = sorted(tables.of_published(self.spark, self.store, "popular_lists", version).collect(),
+                                           key=lambda r: r["rank"])
+            lists = F.when(F.col("model_version") == version,
+                           rq.popular_entries(self._blocks[key], ("rank", "movie_id", "score"))).otherwise(lists)
+        return lists
+
     def keep_only(self, versions: set[int]) -> None:
         """Let go of the vectors of all other versions; a late request loads them again."""
         for key in [k for k in self._blocks if k[0] not in versions]:
             block = self._blocks.pop(key)
             if isinstance(block, DataFrame):
                 block.unpersist()
-            elif block is not None:
+            elif isinstance(block, tuple):
                 block[0].unpersist()
                 block[1].unpersist()
 
     def release(self) -> None:
         self.keep_only(set())
-        self.users.unpersist()
+        if self.users is not None:
+            self.users.unpersist()
 
 
-def serving_inputs(spark: SparkSession, base: str, k: int = 5) -> ServingInputs:
+def serving_inputs(spark: SparkSession, base: str, k: int = 5, **options) -> ServingInputs:
     """Side inputs from the tables under ``base``: training users (persisted once) and
-    the popular list (k rows)."""
-    inputs = ServingInputs(spark, base, k)
+    the popular list (k rows). ``options`` are those of ``ServingInputs``."""
+    inputs = ServingInputs(spark, base, k, **options)
     inputs.refresh()
     return inputs
 
 
-def _recommend(inputs: ServingInputs, cand: DataFrame, versions: list[int]) -> DataFrame | None:
-    out = None
+def _recommend(inputs: ServingInputs, asked: DataFrame, versions: list[int]) -> DataFrame:
+    """(model_version, user_id, own): the model's list for each pair that it can serve."""
+    out = inputs.spark.createDataFrame([], factors.RECOMMENDATION_SCHEMA)
     for v in versions:
-        users = (cand.where(F.col("model_version") == v).select("user_id")
-                 .join(inputs.user_vectors(v), "user_id"))
+        # A user given a vector later may since have become a known user as well.
+        users = (asked.where(F.col("model_version") == v).select("user_id").join(inputs.user_vectors(v), "user_id")
+                 .dropDuplicates(["user_id"]).select(F.lit(v).cast("int").alias("model_version"), "user_id", "features"))
         block = inputs.movie_block(v)
         if block is None:
-            movies = factors.of_version(tables.movie_factors(inputs.spark, inputs.base), v)
+            movies = factors.of_version(tables.movie_factors(inputs.spark, inputs.store), v)
             recs = factors.recommend_top_k(users, movies, inputs.k)
         else:
-            recs = factors.spread(
-                users.select(F.col("model_version").cast("int"), "user_id", "features")).mapInPandas(
-                factors.score_partitions(block[0], block[1], inputs.k),
-                factors.RECOMMENDATION_SCHEMA)
-        out = recs if out is None else out.unionByName(recs)
-    return out
+            recs = factors.spread(users).mapInPandas(
+                factors.score_partitions(block[0], block[1], inputs.k), factors.RECOMMENDATION_SCHEMA)
+        out = out.unionByName(recs)
+    return out.groupBy("model_version", "user_id").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score"))).cast(_LIST).alias("own"))
 
 
-def answer(records: DataFrame, inputs: ServingInputs,
-           held: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """(answers, model_only) for a batch of log records; see the module notes.
+def answer(records: DataFrame, inputs: ServingInputs, held: list | None = None) -> DataFrame:
+    """The answers to a batch of log records; see the module notes.
 
-    The routed requests and the scored lists are each used twice, so they are
-    persisted for the batch; they are appended to ``held`` for the caller to release."""
+    The requests are used twice, so they are persisted for the batch and appended to ``held``
+    for the caller to release. With ``inputs.by_version``, records from before the first
+    version get no answer, and popular answers name the version whose list they are."""
     held = [] if held is None else held
     inputs.refresh()
-    reqs = rq.valid_requests(records)
-    reqs = factors.attach_version_in_force(reqs, inputs.registry(), "logged_at")
-    reqs = rq.route(reqs, inputs.users).persist(StorageLevel.MEMORY_AND_DISK)
+    reqs = factors.attach_version_in_force(rq.valid_requests(records), inputs.registry(), "logged_at")
+    if inputs.by_version:
+        reqs = reqs.where("model_version is not null")
+    reqs = reqs.select("topic", "shard", "seq", "user_id", F.col("model_version").cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
     held.append(reqs)
-    cand = (reqs.where(F.col("is_known") & F.col("model_version").isNotNull())
-            .select("model_version", "user_id").distinct())
-    versions = sorted(r["model_version"] for r in cand.select("model_version").distinct().collect())
+    asked = reqs.where("model_version is not null").select("model_version", "user_id").distinct()
+    versions = sorted(r["model_version"] for r in reqs.select("model_version").distinct().collect()
+                      if r["model_version"] is not None)
     if versions:
         inputs.keep_only(set(versions))
-    recs = _recommend(inputs, cand, versions)
-    if recs is not None:
-        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(recs)
-    base_cols = ["topic", "shard", "seq", "user_id", "model_version"]
-    if recs is None:
-        model_rows = reqs.select(*base_cols).limit(0).select(
-            *base_cols, F.lit(None).cast("int").alias("rank"),
-            F.lit(None).cast("bigint").alias("movie_id"), F.lit(None).cast("double").alias("score"))
-        answered = reqs.select("model_version", "user_id").limit(0)
-    else:
-        model_rows = reqs.select(*base_cols).join(recs, ["model_version", "user_id"]).select(
-            *base_cols, "rank", "movie_id", "score")
-        answered = recs.select("model_version", "user_id").distinct()
-    model_rows = model_rows.withColumn("source", F.lit("model"))
-    fallback = reqs.join(answered, ["model_version", "user_id"], "left_anti")
-    popular_rows = rq.with_popular_list(
-        fallback.select("topic", "shard", "seq", "user_id"), inputs.popular, ("rank", "movie_id"))
-    popular_rows = popular_rows.select(
-        "topic", "shard", "seq", "user_id", F.lit(None).cast("int").alias("model_version"),
-        "rank", "movie_id", F.lit(None).cast("double").alias("score"),
-        F.lit("popular").alias("source"))
-    answers = model_rows.select(*ANSWER_COLUMNS).unionByName(popular_rows.select(*ANSWER_COLUMNS))
-    return answers, model_rows.select(*ANSWER_COLUMNS[:-1])
+    listed = reqs.join(_recommend(inputs, asked, versions), ["model_version", "user_id"], "left")
+    of_model = F.col("own").isNotNull()
+    return (listed.withColumn("source", F.when(of_model, "model").otherwise("popular"))
+            .withColumn("model_version", F.when(of_model | F.lit(inputs.by_version), F.col("model_version")))
+            .select("*", F.explode(F.coalesce("own", inputs.popular_list(versions))).alias("entry"))
+            .withColumns({c: F.col(f"entry.{c}") for c in ("rank", "movie_id", "score")}).select(*ANSWER_COLUMNS))
 
 
 def _batch_writer(inputs: ServingInputs, out_path: str, quarantine_path: str | None,
@@ -182,8 +205,9 @@ def _batch_writer(inputs: ServingInputs, out_path: str, quarantine_path: str | N
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         held = [batch]
         try:
-            answers, model_rows = answer(batch, inputs, held)
-            result = model_rows if model_only else answers
+            result = answer(batch, inputs, held)
+            if model_only:
+                result = result.where("source = 'model'").drop("source")
             target = f"{out_path}/batch_id={batch_id}"
             result.write.mode("overwrite").parquet(target)
             if on_batch is not None:
