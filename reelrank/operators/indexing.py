@@ -2,8 +2,8 @@
 
 Global consecutive numbers cannot come from a window without funnelling every
 row through one task. Instead the rows are range-partitioned by their order and
-sorted within partitions (a distributed sort), the result is pinned (checkpointed
-to the shared checkpoint folder, or persisted when none is set) so partition
+sorted within partitions (a distributed sort; a tie-breaker spreads equal rows over
+partitions), the result is checkpointed in the shared folder so partition
 contents cannot change between passes, each partition's rows are counted (one
 small row per partition), and every row's number is its partition's offset plus
 its place in the partition. All of it stays in the JVM.
@@ -11,19 +11,19 @@ its place in the partition. All of it stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import storage_root
+
 INT32_MAX = 2**31 - 1
 
 
 def _pin(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    pinned = df.persist(StorageLevel.MEMORY_AND_DISK)
-    pinned.count()
-    return pinned
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
+    return df.checkpoint()
 
 
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "position",
@@ -33,7 +33,8 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
     The range partition count follows ``spark.sql.shuffle.partitions``; the per-partition
     offsets (one row per partition) are broadcast back to the rows."""
     spark = df.sparkSession
-    ordered = _pin(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = _pin(tied.repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie").drop("_tie"))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     sizes = sorted((r["_pid"], r["n"], r["first"]) for r in tagged.groupBy("_pid").agg(

@@ -11,6 +11,8 @@ the same ``out_dir`` resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,7 +166,8 @@ def recommend_stream_known(spark: SparkSession, base: str, log: str | DataFrame,
 def request_counts_by_hour(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts of records, malformed, known-user, new-user and guest requests over
-    what the log holds now; ``monitoring.finalized_before`` tells which hours are final."""
+    what the log holds now. Hours that every shard has passed are also written, once and for all,
+    to ``out_dir/rows/final``."""
     users = _training_users(spark, base)
     stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     rows, _, checkpoint = _paths(out_dir)
@@ -177,13 +180,16 @@ def request_counts_by_hour(spark: SparkSession, base: str, log: str | DataFrame,
 
 
 def dedupe_redelivered_records(spark: SparkSession, log: str | DataFrame, out_dir: str,
-                               trigger: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """One row per request, keeping its first delivery and counting deliveries."""
+                               trigger: str | None = None, max_files_per_trigger: int | None = None,
+                               max_delay: dt.timedelta | None = None) -> DataFrame:
+    """One row per request, keeping its first delivery and counting deliveries.
+
+    ``max_delay`` is the caller's promise that no copy is logged later than that after the first
+    delivery; requests are then forgotten when no copy can follow. Without it none ever is."""
     stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
-    rows, _, checkpoint = _paths(out_dir)
-    monitoring.start_first_deliveries(stream, rows, checkpoint, trigger).awaitTermination()
-    return monitoring.read_first_deliveries(spark, rows)
+    out, _, checkpoint = _paths(out_dir)
+    monitoring.start_first_deliveries(stream, out, checkpoint, trigger, max_delay).awaitTermination()
+    return monitoring.read_first_deliveries(spark, out)
 
 
 def serve_replayed_holdout(spark: SparkSession, base: str, out_dir: str | None = None, k: int = 5) -> DataFrame:

@@ -18,6 +18,9 @@ from .slices import time_split
 # Regularization values (outer loop) and iteration counts (inner loop) of the tuning grid.
 GRID_REG_PARAMS = [0.001, 0.005, 0.01, 0.015, 0.02, 0.1]
 GRID_MAX_ITERS = [2, 4, 8, 10]
+# Fits that run at once, at most. A fit has short stages with waits between them, so several
+# share the cluster well; each holds its own factors in memory.
+MAX_PARALLEL_FITS = 8
 
 
 def _models_root(spark: SparkSession, model_root: str | None, name: str) -> str:
@@ -87,9 +90,8 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
     The trials table at ``trials_path`` (a fresh folder by default) marks the ``winner``.
     Returns (trial, reg_param, max_iter, n_scored, n_unscored, rmse, best_rmse, improved).
     The training and test rows are prepared once and cached for all fits; up to
-    ``parallelism`` fits run at once as concurrent Spark jobs. By default that is
-    twice the cluster's task slots divided by the ALS block count, so small inputs
-    (few blocks per fit) run many fits side by side and large ones run few."""
+    ``parallelism`` fits run at once as concurrent Spark jobs; by default one for each
+    task slot, and no more than ``MAX_PARALLEL_FITS``."""
     reg_params = reg_params or GRID_REG_PARAMS
     max_iters = max_iters or GRID_MAX_ITERS
     grid = [(lam, it) for lam in reg_params for it in max_iters]
@@ -102,23 +104,22 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
         model = als.als_estimator(it, lam, rank, seed).fit(train)
         fitted = als.FittedModel(model, user_map, movie_map, als.BLOCKS)
         row = _holdout_report(fitted, test).first()
-        return trial, lam, it, row["n_scored"], row["n_unscored"], row["rmse"], fitted
+        return trial, float(lam), int(it), row["n_scored"], row["n_unscored"], row["rmse"], fitted
 
     try:
-        workers = parallelism or max(1, 2 * spark.sparkContext.defaultParallelism // als.BLOCKS)
-        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
-            results = list(pool.map(lambda a: run(*a),
-                                    [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]))
-        best = None
+        workers = parallelism or min(spark.sparkContext.defaultParallelism, MAX_PARALLEL_FITS)
         root = run_folder or f"{_models_root(spark, model_root, 'grid')}/run-{uuid.uuid4().hex[:12]}"
-        for trial, _, _, _, _, rmse, fitted in results:
-            if rmse is not None and rmse == rmse and (best is None or rmse < best):
-                best = rmse
-                als.save_model(fitted, root, version=trial)
+        best, rows = None, []
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
+            # In trial order, each as soon as it and those before it are done.
+            for *row, rmse, fitted in pool.map(lambda a: run(*a), [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]):
+                if rmse is not None and rmse == rmse and (best is None or rmse < best):
+                    best = rmse
+                    als.save_model(fitted, root, version=row[0])
+                rows.append((*row, rmse))
     finally:
         train.unpersist()
         test.unpersist()
-    rows = [(t, float(lam), int(it), int(ns), int(nu), rmse) for t, lam, it, ns, nu, rmse, _ in results]
     trials = spark.createDataFrame(
         rows, "trial int, reg_param double, max_iter int, n_scored bigint, n_unscored bigint, "
               "rmse double")

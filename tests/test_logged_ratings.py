@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators.factors import latest_version
-from reelrank.plans import quality_sql, stream_jobs
+from reelrank.plans import publish_jobs, quality_sql, stream_jobs
 from reelrank.sources import message_log, tables
 
 from .conftest import assert_same_rows, dataset, duck_for
@@ -62,3 +63,42 @@ def test_new_users_get_the_least_squares_vector_and_are_served(spark, scratch_ro
     assert tables.user_factors(spark, store).count() == before + len(found)
     again = stream_jobs.fold_in_new_users(spark, base, store, log, f"{scratch_root}/fold-in/out")
     assert again.count() == 0
+
+
+def test_a_running_stream_serves_users_folded_in_a_moment_before(spark, scratch_root):
+    # Made-up tables: user 3 has no training rating and no vector when the stream starts.
+    at, day = f"{scratch_root}/live", dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc)
+    base, store, log = f"{at}/base", f"{at}/store", f"{at}/log"
+    ratings = spark.createDataFrame([(u, m, 4.0, 100 + m) for u in (1, 2) for m in (1, 2)], "user_id long, movie_id long, rating double, ts long")
+    movies = spark.createDataFrame([(m, f"Title {m}", "Drama") for m in (1, 2)], "movie_id long, title string, genres string")
+    ratings.write.parquet(f"{base}/ratings")
+    movies.write.parquet(f"{base}/movies")
+    users = spark.createDataFrame([(u, [1.0]) for u in (1, 2)], "user_id long, features array<float>")
+    vectors = spark.createDataFrame([(m, [float(m)]) for m in (1, 2)], "movie_id long, features array<float>")
+
+    def publish(version):
+        publish_jobs.publish_version(spark, store, (version, day + dt.timedelta(hours=version), day, 1, 0.1, 1), users, vectors, ratings, movies)
+
+    def ask(seq):
+        message_log.write_log(spark.createDataFrame([("rating-requests", 0, seq, "3", "3|1|4.0", day, day + dt.timedelta(hours=1 + seq / 10))],
+                                                    message_log.LOG_SCHEMA).coalesce(1), log)
+
+    publish(1)
+    ask(1)
+    query, inputs = stream_jobs.start_request_serving(spark, base, log, f"{at}/out", trigger="1 second", store=store)
+    try:
+        query.processAllAvailable()
+        assert stream_jobs.fold_in_new_users(spark, base, store, log, f"{at}/fold").count() == 1
+        ask(2)
+        query.processAllAvailable()
+        # The user's ratings reach the training slice with the next version, but version 1 still answers.
+        spark.createDataFrame([(3, 1, 4.0, 50)], ratings.schema).write.mode("append").parquet(f"{base}/ratings")
+        publish(2)
+        ask(3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        inputs.release()
+    answers = spark.read.parquet(f"{at}/out/rows").orderBy("seq", "rank").collect()
+    assert [(r["seq"], r["source"], r["model_version"], r["movie_id"]) for r in answers] == [
+        (1, "popular", None, 1), *[(seq, "model", 1, m) for seq in (2, 3) for m in (2, 1)]]

@@ -197,8 +197,50 @@ def test_stateful_streams_give_the_same_answer_batch_by_batch(spark, scratch_roo
     horizon = monitoring.finalized_before(spark, f"{scratch_root}/h4/rows")
     per_shard = records.groupBy("topic", "shard").agg(F.max("logged_at").alias("p"))
     assert horizon == per_shard.agg(F.min("p")).first()[0]
+    final = spark.read.parquet(f"{scratch_root}/h4/rows/final")
+    passed = hourly_one.where(F.col("hour") + F.expr("interval 1 hour") <= F.lit(horizon))
+    assert final.select("batch_id").distinct().count() > 1
+    assert rows(final.drop("batch_id").select(passed.columns)) == rows(passed)
     first_one = stream_jobs.dedupe_redelivered_records(spark, one, f"{scratch_root}/d1")
     first_many = stream_jobs.dedupe_redelivered_records(spark, many, f"{scratch_root}/d4",
                                                         max_files_per_trigger=1)
     assert rows(first_one) == rows(first_many)
     assert first_many.agg(F.sum("n_deliveries")).first()[0] == records.count()
+
+
+def test_final_hours_never_change(spark, scratch_root):
+    # Made-up records: shard 1 is a day behind, then catches up; shard 2 only appears at the end.
+    base, log, out = dataset("sf0.001"), f"{scratch_root}/final-log", f"{scratch_root}/final-out"
+    day, hour = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc), dt.timedelta(hours=1)
+
+    def add(*shards_and_hours):
+        rows = [("rating-requests", shard, at, None, "bad", day, day + at * hour) for shard, at in shards_and_hours]
+        message_log.write_log(spark.createDataFrame(rows, message_log.LOG_SCHEMA).coalesce(1), log)
+        counts = stream_jobs.request_counts_by_hour(spark, base, log, out)
+        path = f"{out}/rows/final"
+        final = spark.read.parquet(path).collect() if os.path.isdir(path) else []
+        return counts.count(), sorted(((r["hour"] - day.replace(tzinfo=None)) // hour, r["n_records"]) for r in final)
+
+    assert add((0, 0), (0, 24), (1, 0)) == (2, [])
+    assert add((1, 2), (1, 3)) == (4, [(0, 2), (2, 1)])
+    assert add((1, 25), (0, 26)) == (6, [(0, 2), (2, 1), (3, 1), (24, 1)])
+    assert add((2, 0), (2, 1)) == (7, [(0, 2), (2, 1), (3, 1), (24, 1)])
+
+
+def test_requests_are_forgotten_when_no_copy_can_follow(spark, scratch_root):
+    # Made-up records: shard 0 runs a week ahead of shard 1; copies come within an hour of the first.
+    day, hour = dt.datetime(2026, 12, 1, tzinfo=dt.timezone.utc), dt.timedelta(hours=1)
+    log, out = f"{scratch_root}/forget-log", f"{scratch_root}/forget-out"
+    batches = [[(0, 0, "a", 0), (0, 1, "b", 168)], [(1, 0, "a", 1), (1, 1, "c", 2)], [(1, 2, "d", 100), (0, 2, "b", 169)],
+               [(1, 3, "b", 168), (1, 4, "e", 400), (0, 3, "f", 400)]]
+    still = []
+    for one in batches:
+        rows = [("rating-requests", shard, seq, "k", value, day, day + at * hour) for shard, seq, value, at in one]
+        message_log.write_log(spark.createDataFrame(rows, message_log.LOG_SCHEMA).coalesce(1), log)
+        found = stream_jobs.dedupe_redelivered_records(spark, log, out, max_delay=hour)
+        last = spark.read.parquet(f"{out}/rows/open").orderBy(F.desc("batch_id")).first()["batch_id"]
+        still.append({r["msg_value"] for r in spark.read.parquet(f"{out}/rows/open/batch_id={last}").collect()})
+    assert still == [{"b"}, {"a", "b", "c"}, {"b", "d"}, {"e", "f"}]
+    got = {(r["msg_value"], r["shard"], r["seq"], r["n_deliveries"]) for r in found.collect()}
+    assert got == {("a", 0, 0, 2), ("b", 0, 1, 3), ("c", 1, 1, 1), ("d", 1, 2, 1), ("e", 1, 4, 1), ("f", 0, 3, 1)}
+    assert spark.read.parquet(f"{out}/rows/rows").where("msg_value = 'b'").count() == 1

@@ -69,6 +69,40 @@ def test_training_error_scores_every_training_row(spark, scratch_root):
     assert row.rmse == pytest.approx(np.sqrt(row.mse))
 
 
+def _scorable(base):
+    """Test rows whose user and movie both occur in training, and the others."""
+    return duck_for(base).execute("WITH " + _SLICES + """ SELECT count(*) FILTER (WHERE known), count(*) FILTER (WHERE NOT known)
+        FROM (SELECT user_id IN (SELECT user_id FROM train) AND movie_id IN (SELECT movie_id FROM train) AS known FROM test)""").fetchone()
+
+
+def test_holdout_error_scores_what_training_covers(spark, scratch_root):
+    base = dataset("sf0.001")
+    row = jobs.als_holdout_error(spark, base, max_iter=5, model_root=f"{scratch_root}/he").first()
+    assert (row.n_scored, row.n_unscored) == _scorable(base)
+    assert row.rmse == pytest.approx(np.sqrt(row.mse))
+
+
+def test_grid_runs_all_trials_in_order_and_saves_those_that_improve(spark, scratch_root):
+    base, at = dataset("sf0.001"), f"{scratch_root}/grid"
+    trials = jobs.tune_als_grid(spark, base, trials_path=f"{at}/trials", run_folder=f"{at}/models").orderBy("trial").collect()
+    assert [(r.trial, r.reg_param, r.max_iter) for r in trials] == [
+        (4 * i + j + 1, lam, n) for i, lam in enumerate([0.001, 0.005, 0.01, 0.015, 0.02, 0.1]) for j, n in enumerate([2, 4, 8, 10])]
+    assert {(r.n_scored, r.n_unscored) for r in trials} == {_scorable(base)}
+    errors = [r.rmse for r in trials]
+    assert [r.best_rmse for r in trials] == [min(errors[:k + 1]) for k in range(24)]
+    improved = [r.trial for r in trials if r.improved]
+    assert improved == [k + 1 for k in range(24) if k == 0 or errors[k] < min(errors[:k])]
+    assert als.list_versions(spark, f"{at}/models") == improved
+    winner = spark.read.parquet(f"{at}/trials").where("winner").collect()
+    assert [r.trial for r in winner] == [errors.index(min(errors)) + 1] == improved[-1:]
+    # The saved winner predicts with the error that the table gives, and a fit of its own agrees.
+    split = jobs.time_split(spark, base)
+    again = als.fit_als(split.train, winner[0].max_iter, winner[0].reg_param)
+    for factors in (als.load_model(spark, f"{at}/models/v{improved[-1]:04d}").factors(), again.factors()):
+        scored = als.predict(factors, split.test.select("user_id", "movie_id", "rating"))
+        assert scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).first()[0] == pytest.approx(min(errors))
+
+
 def test_large_user_ids_are_mapped_and_restored(spark, scratch_root):
     big = 2**40
     rows = [(big + u, m, float(1 + (u + m) % 5), 1000 + u * 10 + m) for u in range(8) for m in range(6)]
