@@ -38,7 +38,15 @@ def boxed(df: DataFrame, *columns: str, without: tuple[str, ...] = ()) -> DataFr
     """``columns`` of ``df``, plus all its columns but ``without`` as one struct ``_row``.
 
     Work on the result cannot touch the columns that ``df`` brought along, whatever their names."""
-    return df.select(*columns, F.struct(*[F.col(f"`{c}`") for c in df.columns if c not in without]).alias("_row"))
+    rest = [c for c in df.columns if c not in without] or df.columns[:1]  # a struct needs a field
+    return df.select(*columns, F.struct(*[F.col(f"`{c}`") for c in rest]).alias("_row"))
+
+
+def unboxed(df: DataFrame, columns: list[str], **new: Column) -> DataFrame:
+    """What ``boxed`` put away, as ``columns`` in their order; those named in ``new`` get new values,
+    and new names come last."""
+    return df.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in columns],
+                     *[value.alias(c) for c, value in new.items() if c not in columns])
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE_CHARS, ascii_lower, boxed, new_folder, table
+from reelrank.llm.common import SPACE_CHARS, ascii_lower, boxed, let, new_folder, table, unboxed
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -87,6 +87,19 @@ class LineIndex:
             level += 1
 
 
+def _without(lines: Column, lost: Column) -> Column:
+    """``lines`` but for those at the rising positions ``lost``, put together from the stretches between them."""
+
+    def stretches(every: Column, at: Column) -> Column:
+        def stretch(i: Column) -> Column:
+            start = F.coalesce(F.get(at, i - 1) + 1, F.lit(0))
+            return F.slice(every, start + 1, F.coalesce(F.get(at, i), F.size(every)) - start)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(at)), stretch))
+
+    return let(lines, lambda every: let(lost, lambda at: stretches(every, at)))
+
+
 def drop_shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     """``docs`` with shared lines removed from ``text``, plus ``n_lines`` and ``n_dropped``
     (which replace columns of these names).
@@ -94,35 +107,34 @@ def drop_shared_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
     A NULL or empty text is one empty line. Rows with one doc_id are one document; rows
     without a doc_id together are one that comes before all others. Other columns stay."""
     spark = docs.sparkSession
-    keyed = docs.select("doc_id", F.explode(F.array_distinct(line_keys(F.col("text")))).alias("k"))
+    # Hashed before the lines are unfolded, or each line would hash its whole text. There is always
+    # a line; "outer" keeps Spark from testing for one, which would work out the keys twice.
+    keyed = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys"))
+             .select("doc_id", "text_hash", F.posexplode_outer("keys").alias("at", "k")))
     cuts = docs.agg(F.percentile_approx("doc_id", [i / batches for i in range(1, batches)], 1000)).first()[0] or []
     number = F.lit(0)
     for cut in sorted(set(cuts)):
         number = number + F.when(F.col("doc_id") > cut, 1).otherwise(0)
     entries_at = new_folder(spark, "line-entries")
-    (keyed.where("k is not null").select("k.h", "k.h2", "doc_id", number.alias("batch"))
+    (keyed.where("k is not null").select("k.h", "k.h2", "doc_id", "text_hash", "at", number.alias("batch"))
      .write.partitionBy("batch").parquet(entries_at))
-    entries = spark.read.schema("h long, h2 int, doc_id long, batch int").parquet(entries_at)
+    entries = spark.read.schema("h long, h2 int, doc_id long, text_hash long, at int, batch int").parquet(entries_at)
     index = LineIndex(spark)
     for one in range(len(set(cuts)), -1, -1):
-        index.add(entries.where(F.col("batch") == one).drop("batch"))
+        index.add(entries.where(F.col("batch") == one).select(*KEY, "doc_id"))
     # Written first: a join with a plain table can be broadcast, or split where one line is very common.
     shared_at = f"{index.folder}/shared"
     index.settled().write.parquet(shared_at)
     shared = spark.read.parquet(shared_at)
     lost = (entries.join(shared, KEY).where(~F.col("doc_id").eqNullSafe(F.col("last_doc")))
-            .groupBy("doc_id").agg(F.collect_set(F.struct(*KEY)).alias("_lost"))
-            .withColumnRenamed("doc_id", "_doc"))
+            .groupBy(F.col("doc_id").alias("lost_id"), F.col("text_hash").alias("lost_hash"))
+            .agg(F.sort_array(F.collect_set("at")).alias("lost")))
+    rows = boxed(docs, "doc_id", "text", without=("text",)).withColumn("text_hash", F.xxhash64("text"))
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    paired = F.arrays_zip(lines.alias("line"), line_keys(F.col("text")).alias("key"))
-    kept = F.transform(F.filter(paired, lambda p: p["key"].isNull() | ~F.array_contains(F.col("_lost"), p["key"])),
-                       lambda p: p["line"])
-    joined = docs.join(lost, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-    return (joined.withColumn("_kept", F.when(F.col("_lost").isNull(), lines).otherwise(kept))
-            .withColumns({"n_lines": F.size(lines).cast("long"),
-                          "n_dropped": (F.size(lines) - F.size("_kept")).cast("long"),
-                          "text": F.array_join("_kept", "\n")})
-            .drop("_kept", "_lost", "_doc"))
+    kept = F.when(F.col("lost").isNull(), F.coalesce(F.col("text"), F.lit(""))).otherwise(F.array_join(_without(lines, F.col("lost")), "\n"))
+    joined = rows.join(lost, F.col("doc_id").eqNullSafe(F.col("lost_id")) & (F.col("text_hash") == F.col("lost_hash")), "left")
+    return unboxed(joined, docs.columns, text=kept, n_lines=F.size(lines).cast("long"),
+                   n_dropped=F.coalesce(F.size("lost"), F.lit(0)).cast("long"))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
@@ -134,7 +146,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     if "n_chars" in docs.columns:
         new["n_chars"] = (F.when(F.col("n_dropped") > 0, F.char_length("text")).otherwise(F.col("_row.n_chars"))
                           .cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in docs.columns])
+    return unboxed(cleaned, docs.columns, **new)
 
 
 def dedupe_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql.functions import pandas_udf
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from reelrank.llm.common import pinned, table
+from reelrank.llm.common import boxed, pinned, table, unboxed
 
 MODEL_FILE = "piece_bpe_32k.model"
 GIANT_CHARS = 100_000
@@ -149,16 +149,16 @@ def read_model(path: str | None = None) -> bytes:
 
 
 def _encode_chunks(giants: DataFrame, model) -> DataFrame:
-    """(_row, token_ids) for the giant texts of ``giants`` (_row, text)."""
+    """(id, token_ids) for the giant texts of ``giants`` (id, text)."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wide = _codec(model.value).longest
         for frame in frames:
-            for row, text in zip(frame["_row"], frame["text"]):
+            for own, text in zip(frame["id"], frame["text"]):
                 text = (" " + text).replace("▁", " ")  # the model writes a space as this sign
                 for k, at in enumerate(range(0, len(text), CHUNK_CHARS)):
                     low = max(0, at - wide)
-                    yield pd.DataFrame({"_row": [row], "chunk": [k], "low": [low], "start": [at],
+                    yield pd.DataFrame({"id": [own], "chunk": [k], "low": [low], "start": [at],
                                         "end": [min(len(text), at + CHUNK_CHARS)],
                                         "text": [text[low:at + CHUNK_CHARS + wide]]})
 
@@ -168,7 +168,7 @@ def _encode_chunks(giants: DataFrame, model) -> DataFrame:
             for c in frame.itertuples():
                 # At the corpus' first character there is no piece before; elsewhere the window has it.
                 pairs = codec.transfer(c.text, c.start - c.low, c.end - c.low)
-                yield pd.DataFrame({"_row": c._1, "chunk": c.chunk, "a": [a + c.low for (a, _), _ in pairs],
+                yield pd.DataFrame({"id": c.id, "chunk": c.chunk, "a": [a + c.low for (a, _), _ in pairs],
                                     "p": [p for (_, p), _ in pairs], "b": [b + c.low for _, (b, _) in pairs],
                                     "q": [q for _, (_, q) in pairs], "end": c.end})
 
@@ -177,25 +177,28 @@ def _encode_chunks(giants: DataFrame, model) -> DataFrame:
         steps = [[((a, p), (b, q)) for a, p, b, q in zip(g["a"], g["p"], g["b"], g["q"]) if b <= size]
                  for _, g in frame.groupby("chunk", sort=True)]
         found = cuts(steps)
-        return pd.DataFrame({"_row": frame["_row"].iloc[0], "chunk": range(len(steps)), "a": found[:-1], "b": found[1:]})
+        return pd.DataFrame({"id": frame["id"].iloc[0], "chunk": range(len(steps)), "a": found[:-1], "b": found[1:]})
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = _codec(model.value).part
         for frame in frames:
             ids = [part.encode(t[a - low:b - low]) for t, a, b, low in zip(frame["text"], frame["a"], frame["b"], frame["low"])]
-            yield pd.DataFrame({"_row": frame["_row"], "chunk": frame["chunk"], "ids": ids})
+            yield pd.DataFrame({"id": frame["id"], "chunk": frame["chunk"], "ids": ids})
 
-    chunks = pinned(giants.mapInPandas(cut, "_row long, chunk long, low long, start long, end long, text string")
-                    .repartition("_row", "chunk"))
-    moves = chunks.mapInPandas(transfers, "_row long, chunk long, a long, p string, b long, q string, end long")
-    bounds = moves.groupBy("_row").applyInPandas(scan, "_row long, chunk long, a long, b long")
-    return (chunks.join(bounds, ["_row", "chunk"]).mapInPandas(encode, "_row long, chunk long, ids array<int>")
-            .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
-            .select("_row", F.flatten("parts.ids").alias("token_ids")))
+    chunks = pinned(giants.mapInPandas(cut, "id long, chunk long, low long, start long, end long, text string")
+                    .repartition("id", "chunk"))
+    moves = chunks.mapInPandas(transfers, "id long, chunk long, a long, p string, b long, q string, end long")
+    bounds = moves.groupBy("id").applyInPandas(scan, "id long, chunk long, a long, b long")
+    return (chunks.join(bounds, ["id", "chunk"]).mapInPandas(encode, "id long, chunk long, ids array<int>")
+            .groupBy("id").agg(F.array_sort(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
+            .select("id", F.flatten("parts.ids").alias("token_ids")))
 
 
-def encode_texts(docs: DataFrame, model_path: str | None = None, giant_chars: int = GIANT_CHARS) -> DataFrame:
-    """``docs`` plus ``token_ids``. NULL and empty texts have no ids; repeated rows are encoded alike."""
+def encode_texts(docs: DataFrame, model_path: str | None = None, giant_chars: int = GIANT_CHARS,
+                 order: str | None = None) -> DataFrame:
+    """``docs`` plus ``token_ids``, which replaces a column of this name; sorted by the column ``order``, if given.
+
+    NULL and empty texts have no ids; repeated rows are encoded alike."""
     model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
 
     @pandas_udf("array<int>")
@@ -205,9 +208,16 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, giant_chars: in
             yield pd.Series([np.array(codec.encode(t or ""), dtype=np.int32) for t in some], dtype=object)
 
     giant = F.coalesce(F.char_length("text") > giant_chars, F.lit(False))
-    short = docs.where(~giant).withColumn("token_ids", encoded("text"))
-    long = pinned(docs.where(giant).withColumn("_row", F.monotonically_increasing_id()))
-    return short.unionByName(long.join(_encode_chunks(long.select("_row", "text"), model), "_row").drop("_row"))
+    rows = boxed(docs, "text", without=("text",))
+    long = pinned(rows.where(giant).withColumn("id", F.monotonically_increasing_id()))
+    ids = pinned(_encode_chunks(long.select("id", "text"), model))
+    # Giant texts bring their ids along; all others are encoded where they end up.
+    every = (rows.where(~giant).withColumn("given", F.lit(None).cast("array<int>"))
+             .unionByName(long.join(ids, "id").select("text", "_row", F.col("token_ids").alias("given"))))
+    if order:
+        every = every.repartitionByRange(f"_row.{order}").sortWithinPartitions(f"_row.{order}")
+    own = encoded(F.when(F.col("given").isNull(), F.col("text")))
+    return unboxed(every, docs.columns, text=F.col("text"), token_ids=F.coalesce("given", own))
 
 
 def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

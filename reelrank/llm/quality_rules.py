@@ -24,7 +24,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm.common import SPACE_CHARS, SPACE_CLASS, boxed, let, pinned, table, words
+from reelrank.llm.common import SPACE_CHARS, SPACE_CLASS, boxed, let, new_folder, pinned, table, unboxed, words
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -162,9 +162,15 @@ def _measure(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass; columns unchanged, repeated rows each judged alike."""
-    cutoffs = learn_cutoffs(_measure(docs), labels)
-    return judge(with_signals(boxed(docs, "text", "lang")), cutoffs).where("kept").select("_row.*")
+    """The rows of ``docs`` that pass; columns unchanged, repeated rows each judged alike.
+
+    The rows are written once with their signals, as measuring them costs far more than reading them."""
+    path = new_folder(docs.sparkSession, "measured")
+    rows = boxed(docs, "doc_id", "lang", "text", without=("text",))
+    with_signals(rows).withColumn("text_hash", F.xxhash64("text")).write.option("compression", "zstd").parquet(path)
+    measured = docs.sparkSession.read.parquet(path)
+    cutoffs = learn_cutoffs(measured, labels)
+    return unboxed(judge(measured, cutoffs).where("kept"), docs.columns, text=F.col("text"))
 
 
 def judge_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from reelrank.llm.common import pinned, table
+from reelrank.llm.common import boxed, pinned, table, unboxed
 from reelrank.llm.components import component_roots
 
 SHINGLE_WORDS = 4
@@ -190,12 +190,14 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row left of every group of near-duplicates: that of the smallest doc_id."""
+    # Both the join and the removal of repeated rows go by these columns, so the texts move once.
+    key = [F.coalesce("doc_id", F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"), "text_hash"]
     chosen = (find_near_duplicates(docs, shingle_words, max_bits)
-              .where(F.col("first").eqNullSafe(F.struct("doc_id", "text_hash")))
-              .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct())
-    return (docs.withColumn("_text_hash", F.xxhash64("text"))
-            .join(chosen, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-            .dropDuplicates(["doc_id", "_text_hash"]).select(*docs.columns))
+              .where(F.col("first").eqNullSafe(F.struct("doc_id", "text_hash"))).select(*key).distinct())
+    rows = boxed(docs, "doc_id", "text", without=("text",)).withColumn("text_hash", F.xxhash64("text"))
+    kept = (rows.select("text", "_row", *key).join(chosen, ["id", "no_id", "text_hash"], "left_semi")
+            .dropDuplicates(["id", "no_id", "text_hash"]))
+    return unboxed(kept, docs.columns, text=F.col("text"))
 
 
 def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,9 @@ MAX_BROADCAST_ROWS = 2_000_000
 # Scores computed per numpy block inside a task (users x movies).
 _BLOCK_CELLS = 4_000_000
 
+# Movies scored at a time, longest vectors first, before the search looks whether to go on.
+SHELF = 1024
+
 RECOMMENDATION_SCHEMA = T.StructType([
     T.StructField("model_version", T.IntegerType()),
     T.StructField("user_id", T.LongType()),
@@ -108,6 +112,38 @@ def _top_k_block(movie_ids: np.ndarray, movie_mat: np.ndarray, user_mat: np.ndar
     return np.take_along_axis(pos, order, axis=1), np.take_along_axis(picked, order, axis=1)
 
 
+def _shelves(movie_ids: np.ndarray, movie_mat: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """The movies in groups of falling vector length, each by id, with the group's greatest length."""
+    length = np.linalg.norm(movie_mat, axis=1)
+    order = np.argsort(-length, kind="stable")
+    groups = [np.sort(order[at:at + SHELF]) for at in range(0, len(order), SHELF)]
+    return [(movie_ids[g], movie_mat[g], float(length[g].max())) for g in groups]
+
+
+def _top_k_search(shelves: list[tuple[np.ndarray, np.ndarray, float]], user_mat: np.ndarray,
+                  k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Exact top-k (movie ids, scores) per user row, and the number of pairs scored.
+
+    A score is at most the product of both lengths, so a user is done once the next, shorter
+    movies cannot reach the k-th best score so far."""
+    k = min(k, sum(len(ids) for ids, _, _ in shelves))
+    found = np.full((len(user_mat), k), np.iinfo(np.int64).max)
+    best = np.full((len(user_mat), k), -np.inf)
+    length, pairs = np.linalg.norm(user_mat, axis=1), 0
+    for ids, vectors, longest in shelves:
+        bound = length * longest
+        # Rounding may lift a score slightly above the bound.
+        on = np.flatnonzero(~(bound * (1 + 1e-9) + 1e-12 < best[:, -1]))
+        if not len(on):
+            break
+        pos, score = _top_k_block(ids, vectors, user_mat[on], k)
+        all_ids, all_scores = np.hstack([found[on], ids[pos]]), np.hstack([best[on], score])
+        order = np.lexsort((all_ids, -all_scores), axis=-1)[:, :k]
+        found[on], best[on] = np.take_along_axis(all_ids, order, axis=1), np.take_along_axis(all_scores, order, axis=1)
+        pairs += len(on) * len(ids)
+    return found, best, pairs
+
+
 def _top_k_fast(movie_ids: np.ndarray, movie_mat32: np.ndarray, movie_mat: np.ndarray,
                 user_mat: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Approximate top-k: candidates chosen with single-precision scores, then reported
@@ -119,13 +155,16 @@ def _top_k_fast(movie_ids: np.ndarray, movie_mat32: np.ndarray, movie_mat: np.nd
 
 
 def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False,
-                     decimals: int | None = None):
-    """mapInPandas body: score each batch of users against the broadcast movie block."""
+                     decimals: int | None = None, scored: Accumulator | None = None):
+    """mapInPandas body: score each batch of users against the broadcast movie block.
+
+    ``scored`` adds up the (user, movie) pairs that an exact search without rounding had to score."""
 
     def run(batches):
         movie_ids = movie_ids_b.value
         movie_mat = movie_mat_b.value
         movie_mat32 = movie_mat.astype(np.float32) if approximate else None
+        shelves = _shelves(movie_ids, movie_mat) if len(movie_ids) and not approximate and decimals is None else None
         rows_per_block = max(1, _BLOCK_CELLS // max(1, len(movie_ids)))
         for pdf in batches:
             if pdf.empty or len(movie_ids) == 0:
@@ -133,17 +172,23 @@ def score_partitions(movie_ids_b, movie_mat_b, k: int, approximate: bool = False
             users = np.stack(pdf["features"].to_numpy()).astype(np.float64)
             for start in range(0, len(pdf), rows_per_block):
                 stop = min(start + rows_per_block, len(pdf))
-                if approximate:
+                if shelves:
+                    found, score, pairs = _top_k_search(shelves, users[start:stop], k)
+                    if scored is not None:
+                        scored.add(pairs)
+                elif approximate:
                     pos, score = _top_k_fast(movie_ids, movie_mat32, movie_mat,
                                              users[start:stop], k)
+                    found = movie_ids[pos]
                 else:
                     pos, score = _top_k_block(movie_ids, movie_mat, users[start:stop], k, decimals)
-                kk = pos.shape[1]
+                    found = movie_ids[pos]
+                kk = found.shape[1]
                 yield pd.DataFrame({
                     "model_version": np.repeat(pdf["model_version"].to_numpy()[start:stop], kk),
                     "user_id": np.repeat(pdf["user_id"].to_numpy()[start:stop], kk),
                     "rank": np.tile(np.arange(1, kk + 1, dtype=np.int32), stop - start),
-                    "movie_id": movie_ids[pos].reshape(-1),
+                    "movie_id": found.reshape(-1),
                     "score": score.reshape(-1),
                 })
 
@@ -168,14 +213,16 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
-                    approximate: bool = False, decimals: int | None = None) -> DataFrame:
+                    approximate: bool = False, decimals: int | None = None,
+                    scored: Accumulator | None = None) -> DataFrame:
     """(model_version, user_id, rank, movie_id, score): each user's k best movies of one version.
 
     ``users`` is (model_version, user_id, features) and ``movies`` is (movie_id, features),
     both of the same version. Rated movies are not excluded. The movie vectors are
-    broadcast (after a size check) and each task scores its users with a blocked
-    matrix product, so the work is spread over the users' partitions and no
-    user-movie pair table is ever materialised. Catalogs above the broadcast limit
+    broadcast (after a size check) and each task scores its users with blocked
+    matrix products, longest movie vectors first, until no other movie can reach a user's
+    list. So the work is spread over the users' partitions and no
+    user-movie pair table is ever materialised; ``scored`` counts the pairs that were scored. Catalogs above the broadcast limit
     are scored block by block and the per-block lists merged per user. With
     ``approximate``, candidates are picked in single precision (half the memory
     traffic) and rescored exactly. With ``decimals``, exact scores are rounded before
@@ -191,7 +238,7 @@ def recommend_top_k(users: DataFrame, movies: DataFrame, k: int = 5,
             block = movies.where(F.pmod(F.xxhash64("movie_id"), F.lit(n_blocks)) == b)
         ids, mat = load_movie_block(block)
         ids_b, mat_b = spark.sparkContext.broadcast(ids), spark.sparkContext.broadcast(mat)
-        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k, approximate, decimals),
+        parts.append(user_rows.mapInPandas(score_partitions(ids_b, mat_b, k, approximate, decimals, scored),
                                            RECOMMENDATION_SCHEMA))
     if n_blocks == 1:
         return parts[0]

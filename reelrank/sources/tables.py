@@ -2,8 +2,9 @@
 
 Tables live as Parquet folders or files under a base path, one per name
 (``ratings``, ``movies``, ``tags``, ``links``, ``rating_messages``,
-``user_factors``, ``movie_factors``, ``model_versions``). Every reader takes
-the base path as an argument; nothing here knows where data lives.
+``user_factors``, ``movie_factors``, ``model_versions``), or in a database of the catalog,
+named ``catalog:db`` in place of a path. Every reader takes the base as an argument; nothing
+here knows where data lives.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from ..functions.columns import usable_rating
 from ..session import storage_root
 
 
+CATALOG = "catalog:"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on whatever file system it names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +34,9 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` under the folder ``base``; ``catalog:db`` as ``base`` reads it from the catalog."""
+    if base.startswith(CATALOG):
+        return scan_table(spark, f"{base.removeprefix(CATALOG)}.{name}")
     return spark.read.parquet(table_path(base, name))
 
 
@@ -76,11 +83,17 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Replace catalog table ``name`` with ``df``; ``path`` makes it an external table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    """Replace catalog table ``name`` with ``df`` without a moment in which readers miss it.
+
+    The rows go to a folder of their own under ``path`` (by default the shared storage folder).
+    The catalog then points to that folder in a single step: queries that have begun go on
+    reading the earlier folder, later ones read the new one, and columns may change. Earlier
+    folders stay until the caller removes them. A name that is taken by a table made in another
+    way raises an error."""
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}" if path else fresh_path(spark, name)
+    df.write.parquet(folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
 
 
 def scan_table(spark: SparkSession, name: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from reelrank.operators import factors
 from reelrank.operators.factors import _top_k_block
 from reelrank.plans import model_jobs as jobs
 from reelrank.plans import model_sql as sql
 from reelrank.plans import stream_jobs
+from reelrank.sources import tables
 
 from .conftest import assert_same_rows, dataset, duck_for
 
@@ -69,3 +71,36 @@ def test_approx_recommendations_meet_the_recall_bound(spark, data):
         total += len(rows)
         top_ok += min(rows)[2] >= fifth
     assert hits / total >= 0.9 and top_ok / len(got) >= 0.99
+
+
+def test_search_by_length_finds_the_exact_lists_and_scores_few_pairs(spark, monkeypatch):
+    # Made-up vectors: a few long movie vectors, many short ones, and ties.
+    monkeypatch.setattr(factors, "SHELF", 50)
+    rng = np.random.default_rng(2)
+    movies = (rng.normal(size=(2000, 6)) * rng.pareto(3, size=(2000, 1))).round(1)
+    users = np.vstack([rng.normal(size=(300, 6)).round(1), np.zeros((1, 6))])
+    ids = np.sort(rng.permutation(10_000)[:2000])
+    frames = [spark.createDataFrame([(i, v.tolist(), 1) for i, v in zip(keys, rows)], f"{name} long, features array<double>, model_version int")
+              for keys, rows, name in ((range(301), users, "user_id"), (ids.tolist(), movies, "movie_id"))]
+    scored = spark.sparkContext.accumulator(0)
+    got = factors.recommend_top_k(*frames, 5, scored=scored).orderBy("user_id", "rank").collect()
+    assert 0 < scored.value < 0.5 * 301 * 2000
+    pos, score = _top_k_block(ids, movies, users, 5)
+    assert [r["movie_id"] for r in got] == ids[pos].reshape(-1).tolist()
+    assert np.allclose([r["score"] for r in got], score.reshape(-1))
+
+
+def test_only_versions_without_a_score_are_scored(spark, scratch_root, monkeypatch):
+    base, store, scores = dataset("sf0.001"), f"{scratch_root}/trials-base", f"{scratch_root}/scores"
+    for name in ("ratings", "user_factors", "movie_factors"):
+        tables.read_table(spark, base, name).write.parquet(f"{store}/{name}")
+    registry = tables.model_versions(spark, base)
+    registry.where("model_version < 3").write.parquet(f"{store}/model_versions")
+    asked, score = [], jobs._score_versions
+    monkeypatch.setattr(jobs, "_score_versions", lambda *args: asked.append(args[-1]) or score(*args))
+    for _ in range(2):
+        assert jobs.model_version_trials(spark, store, scores).count() == 2
+    registry.where("model_version = 3").write.mode("append").parquet(f"{store}/model_versions")
+    trials = jobs.model_version_trials(spark, store, scores)
+    assert asked == [[1, 2], [3]]
+    assert_same_rows(trials, duck_for(base), sql.MODEL_VERSION_TRIALS_SQL)

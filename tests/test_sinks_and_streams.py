@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 import time
 
 from pyspark.sql import functions as F
 
-from reelrank.plans import model_jobs, publish_jobs, stream_jobs
+from reelrank.plans import ingest_jobs, model_jobs, publish_jobs, ratings_jobs, stream_jobs
 from reelrank.plans.slices import time_split
 from reelrank.sources import message_log, tables
 from reelrank.streaming import monitoring
@@ -29,6 +30,33 @@ def test_publish_table_and_query_view_replace_contents(spark):
     assert [r.title for r in out.collect()] == ["b"]
 
 
+def test_readers_always_find_a_full_table_while_it_is_replaced(spark):
+    tables.publish_table(spark.range(1000), "reelrank_test_replaced")
+    sizes, stop = [], threading.Event()
+
+    def read():
+        while not stop.is_set():
+            sizes.append(tables.scan_table(spark, "reelrank_test_replaced").count())
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    before = tables.scan_table(spark, "reelrank_test_replaced")
+    for n in range(2, 6):
+        tables.publish_table(spark.range(1000 * n).withColumn(f"added_{n}", F.lit(n)), "reelrank_test_replaced")
+    stop.set()
+    reader.join()
+    assert len(sizes) > 3 and set(sizes) <= {1000 * n for n in range(1, 6)} and sizes == sorted(sizes)
+    assert before.count() == 1000 and spark.table("reelrank_test_replaced").columns == ["id", "added_5"]
+
+
+def test_jobs_run_on_published_catalog_tables(spark):
+    base = dataset("sf0.001")
+    counts = {r["name"]: r["n_rows"] for r in ingest_jobs.publish_to_catalog(spark, base).collect()}
+    assert counts == {name: tables.read_table(spark, base, name).count() for name in ("ratings", "movies", "tags", "links")}
+    popular = [ratings_jobs.publish_popular_titles(spark, b).collect() for b in (base, "catalog:default")]
+    assert popular[0] == popular[1] and popular[0]
+
+
 def test_jdbc_export_appends_and_overwrites(spark, scratch_root):
     base = dataset("sf0.01")
     url = f"jdbc:derby:{scratch_root}/derby-recs;create=true"
