@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,20 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class Shared:
+    """A broadcast value with its classes, so executors need no installed copy of this package."""
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def __getstate__(self) -> dict:
+        return {"_pickled": self._pickled}
+
+    @functools.cached_property
+    def value(self) -> object:
+        return cloudpickle.loads(self._pickled.value)
+
+
 def boxed(df: DataFrame, *columns: str, without: tuple[str, ...] = ()) -> DataFrame:
     """``columns`` of ``df``, plus all its columns but ``without`` as one struct ``_row``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from reelrank.llm.common import boxed, table
+from reelrank.llm.common import Shared, boxed, table
 from reelrank.llm.running import with_positions
 
 STRETCH = 4096       # slots worked out at a time, at least
@@ -129,7 +129,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
         return docs.withColumns({"block": F.lit(0).cast("long"), "slot": F.lit(0).cast("long"),
                                  "place": F.lit(0), "on_target": F.lit(True)})
     schedule = Schedule(weights)
-    shared = docs.sparkSession.sparkContext.broadcast(schedule)
+    shared = Shared(docs.sparkSession, schedule)
 
     @pandas_udf("long")
     def slot(sources: pd.Series, blocks: pd.Series) -> pd.Series:

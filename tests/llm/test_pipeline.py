@@ -30,3 +30,20 @@ def test_token_ids_keep_the_order_of_the_mix(spark, tmp_path):
     coded = corpus_pipeline.encode_texts(spark, read, "").collect()
     assert [r["doc_id"] for r in coded] == want
     assert [r["doc_id"] for r in sorted(coded, key=lambda r: r["mix_place"])] == want
+
+
+def _run(spark, folder, rows):
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, _row string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return corpus_pipeline.run(spark, str(folder))
+
+
+def test_pipeline_takes_odd_rows_and_empty_tables(spark, tmp_path):
+    # Made-up documents: missing values in every column, a repeated row and an extra column.
+    text = "these are more than ten words of one text that nobody has written before"
+    rows = [(0, text, "en", "a", 73, "x"), (0, text, "en", "a", 73, "x"), (1, None, None, None, None, None), (2, "", "en", "a", 0, "x"),
+            (None, "a text without an id, a language or a source that still has enough words to stay", None, None, None, None)]
+    got = _run(spark, tmp_path / "odd", rows)
+    assert got.columns == ["doc_id", "text", "lang", "source", "n_chars", "_row", "mix_place", "token_ids"]
+    assert {(r["doc_id"], r["_row"]) for r in got.collect()} == {(0, "x"), (None, None)} and got.count() == 2
+    assert _run(spark, tmp_path / "empty", []).count() == 0

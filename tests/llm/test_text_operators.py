@@ -189,3 +189,26 @@ def test_scan_over_chunks_gives_the_ids_of_the_whole(chunk):
         ends = pieces.cuts(steps)
         got = [i for a, b in zip(ends, ends[1:]) for i in codec.part.encode(spaced[a:b])]
         assert got == codec.whole.encode(text) == codec.encode(text)
+
+
+def test_columns_of_any_name_come_through_unchanged(spark):
+    names = ["_row", "_doc", "_text_hash", "text_hash", "id", "given", "lost", "kept", "signals", "position", "token_ids"]
+    texts = ["some words of a text that is long enough to be kept here", "a line that three documents share\nown one", None, ""]
+    texts += [f"a line that three documents share\nand number {i} with words of its own to tell it apart" for i in range(4)]
+    docs = spark.createDataFrame([(i, t, "en", *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(0, 1)], "doc_id long, quality int")
+    for changed in (quality_rules.keep_good(docs, labels), line_dedup.clean_documents(docs), simhash.keep_one_of_each(docs),
+                    pieces.encode_texts(docs), pieces.encode_texts(docs, giant_chars=20, order="doc_id")):
+        rows = changed.collect()
+        assert rows and changed.columns == docs.columns
+        assert all(r[n] == f"{n}{r['doc_id']}" for r in rows for n in names if n != "token_ids")
+
+
+def test_texts_with_very_many_shared_lines(spark):
+    # Made-up lines; all but the first of each text are shared.
+    lines = [f"shared line number {i} of a very long text" for i in range(100_000)]
+    docs = spark.createDataFrame([(i, "\n".join([f"text {i}", *lines])) for i in range(3)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in line_dedup.drop_shared_lines(docs).collect()}
+    assert [got[i]["text"] for i in range(2)] == ["text 0", "text 1"] and got[2]["text"].endswith(lines[-1])
+    assert [got[i]["n_dropped"] for i in range(3)] == [100_000, 100_000, 0]
