@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import line_dedup, mixing, pieces, quality_rules, simhash
-from reelrank.llm.common import new_folder, pinned, table
+from reelrank.llm.common import new_folder, table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -42,8 +42,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     the row's index in it are its place. The result is in that order too."""
     part = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
     placed = docs.withColumn("mix_place", F.shiftleft(part, 40) + F.col("_metadata.row_index"))
-    # Pinned, as finding the ranges reads the rows once more.
-    return pinned(pieces.encode_texts(placed)).repartitionByRange("mix_place").sortWithinPartitions("mix_place")
+    return pieces.encode_texts(placed, order="mix_place")
 
 
 STAGES = [
