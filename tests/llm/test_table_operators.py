@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -148,17 +149,46 @@ def test_every_row_gets_one_place_in_the_mix(spark):
         mixing.mix_sources(docs, {"a": 1.0})
 
 
-def test_block_max_search_equals_a_full_scan():
-    rng = np.random.default_rng(5)
-    idf = {f"t{i}": float(1 + rng.random()) for i in range(40)}
-    sample = [(d, int(d % 3 == 0), {f"t{i}": int(rng.integers(1, 5)) for i in rng.choice(40, 4)}) for d in range(700)]
-    index = toxicity.Index(idf, sample)
-    weighed = {d: index.weigh(c) for d, _, c in sample}
-    for _ in range(60):
-        query = index.weigh({f"t{i}": 1 for i in rng.choice(40, 3)})
+def _plain_cosines(examples, df, documents, query):
+    """(cosine, doc_id) of every example that shares a term with ``query``, over whole TF-IDF vectors."""
+    sizes = Counter(label for _, label, _ in examples)
+    terms = {t for _, _, c in examples for t in c}
+
+    def evidence(seen, n, share):
+        return sum(x * math.log(x / (n * part)) for x, part in ((seen, share), (n - seen, 1 - share)) if x)
+
+    def weight(term):
+        if term not in terms:
+            return math.log(documents + 1)
+        seen = [sum(label == kind and term in c for _, label, c in examples) for kind in (0, 1)]
+        share = sum(seen) / len(examples)
+        ratio = 2 * sum(evidence(seen[kind], sizes[kind], share) for kind in (0, 1))
+        return math.log((documents + 1) / (df[term] + 1)) * (1 + max(0, ratio - toxicity.ALLOWANCE * math.log(len(terms))))
+
+    weights = {t: weight(t) for t in terms | set(query)}
+    vectors = {d: {t: (1 + math.log(n)) * weights[t] for t, n in c.items()} for d, _, c in [*examples, (None, None, query)]}
+    length = {d: math.sqrt(sum(w * w for w in v.values())) for d, v in vectors.items()}
+    asked = vectors.pop(None)
+    dots = {d: sum(w * v.get(t, 0.0) for t, w in asked.items()) / (length[d] * length[None]) for d, v in vectors.items()}
+    return sorted((-dot, d) for d, dot in dots.items() if dot > 0)
+
+
+def test_index_finds_the_nearest_examples_over_whole_vectors():
+    rng = np.random.default_rng(8)
+    # Made-up term counts; term 0 is in most toxic examples and in few others.
+    examples = [(d, int(d % 3 == 0), {f"t{i}": int(rng.integers(1, 5)) for i in
+                                      {*rng.choice(np.arange(1, 200), 6).tolist(), *([0] if rng.random() < (0.7 if d % 3 == 0 else 0.05) else [])}})
+                for d in range(700)]
+    df = Counter(t for _, _, c in examples for t in c for _ in range(3))
+    index = toxicity.Index(df, 5000, examples)
+    for n in range(25):
+        query = {f"t{i}": int(rng.integers(1, 4)) for i in rng.choice(220, 5)} | ({"t0": 1} if n % 2 else {})
         places, scores = index.nearest(query)
-        cosines = sorted(((-sum(w * v.get(t, 0.0) for t, w in query.items()), d) for d, v in weighed.items()))[:15]
-        assert scores.tolist() == pytest.approx([-c for c, _ in cosines])
+        want = _plain_cosines(examples, df, 5000, query)[:15]
+        assert scores.tolist() == pytest.approx([-c for c, _ in want])
+        assert {d for c, d in want if -c > -want[-1][0] + 1e-9} <= set(index.doc_ids[places].tolist())
+    places, scores = index.nearest({"unknown": 3})
+    assert not len(places) and index.vote("nothing that they say")[0] == -1
 
 
 def test_toxic_documents_of_the_test_fold_are_found(spark):
