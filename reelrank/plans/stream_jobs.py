@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -192,6 +192,30 @@ def dedupe_redelivered_records(spark: SparkSession, log: str | DataFrame, out_di
     return monitoring.read_first_deliveries(spark, out)
 
 
+def trending_movies(spark: SparkSession, base: str, log: str | DataFrame, out_dir: str, k: int = 5,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """(day, rank, movie_id, title, n_requests, growth): each day's ``k`` movies whose requests rose
+    most against a seventh of those of the seven days before.
+
+    A request counts once, on the UTC date it was created, however late or often it is delivered.
+    Running the job again reads what has arrived since and corrects earlier days; the lists are
+    also written to ``out_dir/lists``."""
+    sent = dedupe_redelivered_records(spark, log, out_dir, max_files_per_trigger=max_files_per_trigger)
+    day = F.to_date("created_at")
+    counts = (rq.decode(sent).where("_req is not null").groupBy(day.alias("day"), F.col("_req.movie_id").alias("movie_id"))
+              .agg(F.count(F.lit(1)).alias("n_requests")))
+    week = Window.partitionBy("movie_id").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    # Seven times the growth is a whole number, so movies compare exactly.
+    grown = counts.withColumn("sevenfold", 7 * F.col("n_requests") - F.coalesce(F.sum("n_requests").over(week), F.lit(0)))
+    best = Window.partitionBy("day").orderBy(F.desc("sevenfold"), "movie_id")
+    lists = (grown.where("sevenfold > 0").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+             .withColumn("growth", F.col("sevenfold") / 7))
+    path = f"{out_dir.rstrip('/')}/lists"
+    tables.write_parquet(factors.attach_titles(lists, tables.movies(spark, base)).select(
+        "day", "rank", "movie_id", "title", "n_requests", "growth"), path)
+    return spark.read.parquet(path)
+
+
 def serve_replayed_holdout(spark: SparkSession, base: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
     """The test slice replayed as requests and answered by the serving stream, one row per
     (position in the replay, rank).
