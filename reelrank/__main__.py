@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from reelrank.plans import model_jobs, quality_jobs, ratings_jobs, training_jobs
+from reelrank.plans import catalog_jobs, history_jobs, model_jobs, quality_jobs, ratings_jobs, training_jobs
 from reelrank.session import configure
 
-MODULES = [ratings_jobs, model_jobs, quality_jobs, training_jobs]
+MODULES = [ratings_jobs, model_jobs, quality_jobs, training_jobs, catalog_jobs, history_jobs]
 
 
 def batch_jobs() -> dict:

@@ -62,6 +62,21 @@ def usable_rating() -> Column:
     return F.col("movie_id").isNotNull() & F.col("rating").isNotNull() & F.col("ts").isNotNull()
 
 
+def month_number(ts: Column | str) -> Column:
+    """The UTC calendar month of epoch seconds as a number like 202403, which never falls as ts
+    rises: 0 for times up to 1970's first second, 999999 for those that are no epoch seconds."""
+    ts = col_or_name(ts)
+    date = F.date_from_unix_date(F.floor(ts / 86400).cast("int"))
+    return (F.when(ts <= 0, 0).when(ts >= F.lit(10**10), 999999)
+            .otherwise(F.year(date) * 100 + F.month(date)).cast("int"))
+
+
+def genre_list(genres: Column | str) -> Column:
+    """The distinct genres named between the bars of ``genres``, in lower case; none for '(no genres)'."""
+    names = F.transform(F.split(col_or_name(genres), r"[|]"), lambda g: F.lower(trim_control(g)))
+    return F.array_distinct(F.filter(names, lambda g: ~g.isin("", "(no genres)")))
+
+
 def format_rating(c: Column | str) -> Column:
     """Shortest decimal text that reads back as the same double, with a digit after the point.
 

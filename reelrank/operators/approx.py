@@ -5,32 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Size of a distinct-count sketch: 2**14 registers, a standard error of 0.8 % at most.
+SKETCH_BITS = 14
 
 # Rank accuracy of the quantile sketch: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_raters(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """(movie_id, n_users_est): estimated distinct users per movie.
+def audience(ratings: DataFrame, *keys: str) -> DataFrame:
+    """Per key: n_ratings, and ``raters``, a sketch of its distinct users.
 
-    Each task folds its rows into one fixed-size sketch per movie, so only
-    sketches are shuffled, however many ratings a popular movie holds."""
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_est"))
+    Each task folds its rows into one sketch per key, which stays small for keys with few users,
+    so only sketches are shuffled. Sketches of any sets of ratings can be merged later."""
+    return ratings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_ratings"),
+                                      F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("raters"))
 
 
-def heavy_movies(ratings: DataFrame, share: float = 0.0075) -> DataFrame:
-    """(movie_id, n_est): movies holding at least ``share`` of all rows, in one scan.
+def merge_audiences(parts: DataFrame, *keys: str) -> DataFrame:
+    """Per key: n_ratings and n_users_est over all ``parts``; a user in several parts counts once."""
+    return parts.groupBy(*keys).agg(
+        F.sum("n_ratings").alias("n_ratings"),
+        F.hll_sketch_estimate(F.hll_union_agg("raters")).cast("bigint").alias("n_users_est"))
 
-    Counts combine map-side; the per-movie totals (bounded by the catalog) give the
-    row total without a second scan of the ratings."""
-    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_est"))
-    total = F.sum("n_est").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("n_est") >= F.lit(share) * F.col("_n"))
-            .select("movie_id", "n_est"))
+
+def heavy_movies(counts: DataFrame, share: float = 0.0075) -> DataFrame:
+    """(movie_id, n_est): movies with at least ``share`` of all ratings, from (movie_id, n_ratings)
+    of any number of batches.
+
+    The per-movie totals, bounded by the catalog, give the total without another scan."""
+    totals = counts.groupBy("movie_id").agg(F.sum("n_ratings").alias("n_est"))
+    return (totals.withColumn("_n", F.sum("n_est").over(Window.partitionBy()))
+            .where(F.col("n_est") >= F.lit(share) * F.col("_n")).select("movie_id", "n_est"))
 
 
 def split_cutoff(ratings: DataFrame, fraction: float = 0.6,

@@ -118,12 +118,30 @@ def parse_messages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_distinct_raters(spark: SparkSession, base: str) -> DataFrame:
-    return approx.distinct_raters(tables.usable_ratings(spark, base))
+def add_movie_audience(batch: DataFrame, table_path: str, batch_id: str) -> None:
+    """Add a batch of ratings to the table at ``table_path``: per movie, their number and a sketch
+    of their users. Only the batch is read, and a rerun replaces its own part."""
+    part = approx.audience(batch.where(usable_rating()), "movie_id").withColumn("batch", F.lit(str(batch_id)))
+    part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path)
+
+
+def _movie_audience(spark: SparkSession, base: str, table_path: str | None, batch_id: str) -> DataFrame:
+    path = table_path or tables.fresh_path(spark, "movie-audience")
+    add_movie_audience(tables.ratings(spark, base), path, batch_id)
+    return spark.read.schema("movie_id bigint, n_ratings bigint, raters binary").parquet(path)
+
+
+def approx_distinct_raters(spark: SparkSession, base: str, table_path: str | None = None,
+                           batch_id: str = "all") -> DataFrame:
+    """(movie_id, n_users_est): about how many users rated each movie, over the ratings of ``base``
+    and all other batches in the table at ``table_path`` (a fresh one by default)."""
+    return approx.merge_audiences(_movie_audience(spark, base, table_path, batch_id), "movie_id").drop("n_ratings")
 
 
 def approx_top_movies(spark: SparkSession, base: str) -> DataFrame:
-    return approx.heavy_movies(tables.usable_ratings(spark, base))
+    """The movies that hold a large share of all ratings, in one scan."""
+    counts = tables.usable_ratings(spark, base).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return approx.heavy_movies(counts)
 
 
 def approx_split_cutoff(spark: SparkSession, base: str, fraction: float = 0.6) -> DataFrame:

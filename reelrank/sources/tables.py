@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..functions.columns import usable_rating
+from ..functions.columns import month_number, usable_rating
 from ..session import storage_root
 
 
@@ -40,13 +41,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def ratings(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "ratings").select("user_id", "movie_id", "rating", "ts")
+def ratings(spark: SparkSession, base: str, since: int | None = None, until: int | None = None) -> DataFrame:
+    """All ratings, or those with ``since`` <= ts <= ``until``.
 
+    Of a table stored by month (see ``write_by_month``), only the files of those months are read."""
+    found = read_table(spark, base, "ratings")
+    by_month = "month" in found.columns
+    if since is not None:
+        found = found.where(F.col("ts") >= since)
+        found = found.where(F.col("month") >= month_number(F.lit(since))) if by_month else found
+    if until is not None:
+        found = found.where(F.col("ts") <= until)
+        found = found.where(F.col("month") <= month_number(F.lit(until))) if by_month else found
+    return found.select("user_id", "movie_id", "rating", "ts")
 
-def usable_ratings(spark: SparkSession, base: str) -> DataFrame:
+
+def usable_ratings(spark: SparkSession, base: str, since: int | None = None, until: int | None = None) -> DataFrame:
     """Rating rows with movie, rating and ts present; repeats kept, no range check."""
-    return ratings(spark, base).where(usable_rating())
+    return ratings(spark, base, since, until).where(usable_rating())
 
 
 def movies(spark: SparkSession, base: str) -> DataFrame:
@@ -82,6 +94,16 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_by_month(ratings: DataFrame, path: str) -> None:
+    """Replace the Parquet folder at ``path`` with ``ratings``, one subfolder per month of ts.
+
+    Rows are in time order within each file, so that readers of a shorter stretch skip most of a
+    month too. A busy month, or a second that holds many equal rows, is spread over several files."""
+    dated = ratings.withColumns({"month": month_number("ts"), "_tie": F.monotonically_increasing_id()})
+    (dated.repartitionByRange("month", "ts", "_tie").sortWithinPartitions("month", "ts").drop("_tie")
+     .write.mode("overwrite").partitionBy("month").parquet(path))
+
+
 def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Replace catalog table ``name`` with ``df`` without a moment in which readers miss it.
 
