@@ -25,7 +25,8 @@ def add_genre_audience(spark: SparkSession, base: str, table_path: str, month: d
     """Store, per genre and month, the number of ratings and a sketch of their users.
 
     With ``month``, any date in it, only that month's ratings are read and only its part of the
-    table at ``table_path`` is replaced. Ratings of movies without a genre are kept under NULL."""
+    table at ``table_path`` is replaced; without it, the whole table is. Ratings of movies without
+    a genre are kept under NULL."""
     since = until = None
     if month:
         since = calendar.timegm((month.year, month.month, 1, 0, 0, 0))
@@ -34,7 +35,7 @@ def add_genre_audience(spark: SparkSession, base: str, table_path: str, month: d
     rated = (_valid_ratings(spark, base, since, until).withColumn("month", month_number("ts"))
              .join(checked_broadcast(genres, MAX_BROADCAST_MOVIES), "movie_id"))
     (approx.audience(rated, "genre", "month").repartition("month").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_path))
+     .option("partitionOverwriteMode", "dynamic" if month else "static").partitionBy("month").parquet(table_path))
 
 
 def yearly_audience_by_genre(spark: SparkSession, base: str, table_path: str | None = None,

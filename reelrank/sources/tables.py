@@ -115,6 +115,11 @@ def publish_table(df: DataFrame, name: str, path: str | None = None) -> None:
     spark = df.sparkSession
     folder = f"{path.rstrip('/')}/{uuid.uuid4().hex}" if path else fresh_path(spark, name)
     df.write.parquet(folder)
+    point_to(spark, name, folder)
+
+
+def point_to(spark: SparkSession, name: str, folder: str) -> None:
+    """Let catalog table ``name`` be the Parquet files in ``folder`` from now on."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
 
 
