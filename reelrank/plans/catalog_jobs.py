@@ -1,4 +1,4 @@
-"""Jobs that serve a movie's own page: movies like it, and its profile."""
+"""Jobs that serve a movie's own page: movies like it, movies its fans like too, and its profile."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ from ..sources import tables
 SIMILARITY_DECIMALS = 9
 TOP_TAGS = 5
 
+# Movies of one user that are paired in one piece of work.
+PAIRED_AT_ONCE = 100
+
 
 def similar_movies(spark: SparkSession, base: str, version: int | None = None, k: int = 5) -> DataFrame:
     """(movie_id, rank, similar_id, title, similarity): the k movies whose vectors in the published
@@ -40,6 +43,52 @@ def similar_movies(spark: SparkSession, base: str, version: int | None = None, k
         F.col("score").alias("similarity"))
 
 
+def shared_fans(liked: DataFrame) -> DataFrame:
+    """(movie_id, also_id, n_both): how many users like both, for pairs with movie_id < also_id that
+    any user likes, from (user_id, movie_id) without repeats.
+
+    A user's list, at most the catalog, is dealt out in pieces, so that one who likes thousands of
+    movies keeps many tasks busy. Each task adds up its pairs before any is shuffled."""
+    lists = liked.groupBy("user_id").agg(F.sort_array(F.collect_list("movie_id")).alias("movies"))
+    piece = F.explode(F.sequence(F.lit(1), F.size("movies"), F.lit(PAIRED_AT_ONCE))).alias("start")
+    # The rest of the sorted list from the piece on holds every partner that is not yet paired.
+    dealt = (lists.where(F.size("movies") > 1).select("user_id", piece, "movies")
+             .select("user_id", "start", F.slice("movies", F.col("start"), F.size("movies")).alias("rest"))
+             .repartition("user_id", "start"))
+    first = dealt.select(F.explode(F.slice("rest", 1, PAIRED_AT_ONCE)).alias("movie_id"), "rest")
+    pairs = first.select("movie_id", F.explode("rest").alias("also_id")).where("movie_id < also_id")
+    return pairs.groupBy("movie_id", "also_id").agg(F.count(F.lit(1)).alias("n_both"))
+
+
+def also_liked(spark: SparkSession, base: str, min_rating: float = 4.0, k: int = 5) -> DataFrame:
+    """(movie_id, rank, also_id, title, n_both, excess): for each movie, the k others that its fans like
+    most beyond chance.
+
+    A user likes a movie whose current valid rating is ``min_rating`` or more. ``excess`` is the number
+    of shared fans less what chance would give; only movies above 0 are listed, ties by movie_id."""
+    movies = tables.movies(spark, base)
+    valid = quality.rating_status(tables.ratings(spark, base), movies).where("status = 'ok'")
+    path = tables.fresh_path(spark, "liked")  # read three times
+    tables.write_parquet(quality.latest_per_pair(valid).where(F.col("rating") >= min_rating).select("user_id", "movie_id"), path)
+    liked = spark.read.parquet(path)
+    everyone = liked.select("user_id").distinct().count()
+    fans = liked.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    fans = factors.checked_broadcast(fans, factors.MAX_BROADCAST_MOVIES)
+    # Multiplied by the number of users, the excess is whole, so movies compare exactly.
+    whole = F.col("n_both").cast("decimal(19,0)") * everyone - F.col("n").cast("decimal(19,0)") * F.col("also_n")
+    above = (shared_fans(liked).join(fans, "movie_id")
+             .join(fans.select(F.col("movie_id").alias("also_id"), F.col("n").alias("also_n")), "also_id")
+             .withColumn("whole", whole).where("whole > 0"))
+    both_ways = above.select("movie_id", "also_id", "n_both", "whole").unionByName(
+        above.select(F.col("also_id").alias("movie_id"), F.col("movie_id").alias("also_id"), "n_both", "whole"))
+    best = Window.partitionBy("movie_id").orderBy(F.desc("whole"), "also_id")
+    listed = both_ways.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+    titles = movies.select(F.col("movie_id").alias("also_id"), "title")
+    return (listed.join(factors.checked_broadcast(titles, factors.MAX_BROADCAST_MOVIES), "also_id")
+            .select("movie_id", "rank", "also_id", "title", "n_both",
+                    (F.col("whole").cast("double") / everyone).alias("excess")))
+
+
 @pandas_udf(T.StringType())
 def _composed(text: pd.Series) -> pd.Series:
     """Unicode form NFC, which Spark has no function for."""

@@ -19,6 +19,24 @@ ranked AS (
 SELECT r.movie_id, r.rank, r.similar_id, m.title, r.similarity
 FROM ranked r LEFT JOIN movies m ON m.movie_id = r.similar_id"""
 
+ALSO_LIKED_SQL = "WITH labelled AS (" + VALIDATE_RATINGS_SQL + """),
+liked AS (
+    SELECT user_id, movie_id FROM labelled WHERE status = 'ok' GROUP BY user_id, movie_id
+    HAVING arg_max(rating, (ts, rating)) >= 4.0),
+fans AS (SELECT movie_id, count(*) AS n FROM liked GROUP BY movie_id),
+everyone AS (SELECT count(DISTINCT user_id) AS n FROM liked),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS also_id, count(*) AS n_both
+    FROM liked a JOIN liked b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL),
+above AS (
+    SELECT p.*, p.n_both * e.n - f.n * g.n AS whole, e.n AS everyone
+    FROM pairs p JOIN fans f ON f.movie_id = p.movie_id JOIN fans g ON g.movie_id = p.also_id CROSS JOIN everyone e),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY whole DESC, also_id) AS INTEGER) AS rank
+    FROM above WHERE whole > 0 QUALIFY rank <= 5)
+SELECT r.movie_id, r.rank, r.also_id, m.title, r.n_both, r.whole / r.everyone AS excess
+FROM ranked r JOIN movies m ON m.movie_id = r.also_id"""
+
 _TRIM = r"regexp_replace({}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
 
 MOVIE_PROFILES_SQL = "WITH labelled AS (" + VALIDATE_RATINGS_SQL + """),
