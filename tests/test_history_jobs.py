@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.operators import history
 from reelrank.plans import history_jobs as jobs
 from reelrank.plans import history_sql as sql
 from reelrank.plans import quality_jobs
@@ -37,6 +38,21 @@ def test_ranking_features_match_sql(spark, data):
     assert_same_rows(jobs.build_ranking_features(spark, base), duck_for(base), sql.BUILD_RANKING_FEATURES_SQL)
 
 
+def test_ranking_features_of_busy_users_and_movies_match_sql(spark, monkeypatch):
+    monkeypatch.setattr(history, "MAX_HISTORY", 60)
+    base = dataset("sf0.01")
+    rated = tables.ratings(spark, base)
+    assert history.busy(rated, "movie_id") and history.busy(rated, "user_id")
+    assert_same_rows(jobs.build_ranking_features(spark, base), duck_for(base), sql.BUILD_RANKING_FEATURES_SQL)
+
+
+def test_ranking_features_shuffle_the_ratings_twice(spark):
+    """Once by movie and once by user; a third exchange gathers the catalog."""
+    base = dataset("sf0.01")
+    plan = history.ranking_features(tables.ratings(spark, base), tables.movies(spark, base))._jdf.queryExecution().executedPlan().toString()
+    assert 2 <= plan.count("Exchange hashpartitioning") <= 3
+
+
 @pytest.fixture(scope="module")
 def monthly(spark, scratch_root):
     """Tables whose ratings are stored by month."""
