@@ -88,6 +88,10 @@ def test_search_by_length_finds_the_exact_lists_and_scores_few_pairs(spark, monk
     pos, score = _top_k_block(ids, movies, users, 5)
     assert [r["movie_id"] for r in got] == ids[pos].reshape(-1).tolist()
     assert np.allclose([r["score"] for r in got], score.reshape(-1))
+    # In single precision only near-tied movies may change places, and as few pairs are scored.
+    exact, near = scored.value, factors.recommend_top_k(*frames, 5, approximate=True, scored=scored).orderBy("user_id", "rank").collect()
+    assert np.allclose([r["score"] for r in near], score.reshape(-1), atol=1e-5)
+    assert exact < scored.value < 2.1 * exact
 
 
 def test_only_versions_without_a_score_are_scored(spark, scratch_root, monkeypatch):
