@@ -12,13 +12,15 @@ joins pairs with that table, which is how published models are served too.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .als_rounds import Rounds
 from .factors import predict_pairs
 from .indexing import INT32_MAX, extend_index
 
@@ -97,6 +99,56 @@ def fit_als(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1, se
     return FittedModel(model, user_map, movie_map, blocks)
 
 
+def _model_of(start: ALSModel, rank: int, users: DataFrame, movies: DataFrame) -> ALSModel:
+    """A model like ``start`` with other vectors."""
+    java = start.userFactors.sparkSession._jvm.org.apache.spark.ml.recommendation.ALSModel(
+        start.uid, rank, users._jdf, movies._jdf)
+    java.setParent(start._java_obj.parent())
+    return ALSModel(java).setUserCol("user").setItemCol("item").setColdStartStrategy("nan")
+
+
+@dataclass
+class FittedGrid:
+    """Models fitted together, one for each (regularization, iterations) of ``grid``.
+
+    ``joint`` has the vectors of all models end to end, persisted until ``release``."""
+
+    grid: list[tuple[float, int]]
+    rank: int
+    joint: FittedModel
+    rounds: Rounds
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` for each model, with its place in the grid as ``trial`` (from 0) and its prediction."""
+        scored = predict(self.joint.factors(), pairs, self.rank, len(self.grid))
+        return scored.select(*pairs.columns, F.posexplode("prediction").alias("trial", "prediction"))
+
+    def model(self, trial: int) -> FittedModel:
+        def own(vectors: DataFrame) -> DataFrame:
+            return vectors.select("id", F.slice("features", trial * self.rank + 1, self.rank).alias("features"))
+
+        joint = self.joint.model
+        return replace(self.joint, model=_model_of(joint, self.rank, own(joint.userFactors), own(joint.itemFactors)))
+
+    def release(self) -> None:
+        self.joint.model.userFactors.unpersist()
+        self.joint.model.itemFactors.unpersist()
+        self.rounds.release()
+
+
+def fit_grid(train: DataFrame, reg_params: list[float], max_iters: list[int], rank: int = 1, seed: int = 42,
+             blocks: int = BLOCKS) -> FittedGrid:
+    """The models that ``fit_als`` fits for every regularization and number of iterations, in one
+    run over (user_id, movie_id, rating) rows: see ``als_rounds``."""
+    data, user_map, movie_map = to_model_ids(train)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    start = als_estimator(0, reg_params[0], rank, seed, blocks).fit(data)
+    rounds = Rounds(data, reg_params, rank)
+    users, movies = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in rounds.run(start.userFactors, max_iters))
+    joint = FittedModel(_model_of(start, rank, users, movies), user_map, movie_map, blocks)
+    return FittedGrid([(lam, n) for n in max_iters for lam in reg_params], rank, joint, rounds)
+
+
 def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1,
                  seed: int = 42, blocks: int = BLOCKS) -> tuple[PipelineModel, FittedModel]:
     """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``."""
@@ -118,11 +170,13 @@ def save_pipeline(pipeline: PipelineModel, fitted: FittedModel, root: str) -> st
     return path
 
 
-def predict(factors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` plus prediction (double): NULL when the user or movie has no vector."""
+def predict(factors: DataFrame, pairs: DataFrame, rank: int | None = None, models: int = 1) -> DataFrame:
+    """``pairs`` plus prediction (double): NULL when the user or movie has no vector.
+
+    ``rank`` and ``models`` are for vectors of several models end to end, see ``predict_pairs``."""
     side = {name: factors.where(F.col("side") == name).select(F.col("id").alias(f"{name}_id"), "features")
             for name in ("user", "movie")}
-    return predict_pairs(pairs, side["user"], side["movie"]).select(*pairs.columns, "prediction")
+    return predict_pairs(pairs, side["user"], side["movie"], rank, models).select(*pairs.columns, "prediction")
 
 
 # ------------------------------------------------------------------- model folders

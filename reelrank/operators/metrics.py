@@ -7,20 +7,21 @@ from pyspark.sql import functions as F
 
 
 def rating_error(scored: DataFrame, rating: str = "rating",
-                 prediction: str = "prediction") -> DataFrame:
-    """(n_scored, n_unscored, mse, rmse) over rows with a rating and a prediction.
+                 prediction: str = "prediction", by: tuple[str, ...] = ()) -> DataFrame:
+    """(n_scored, n_unscored, mse, rmse) over rows with a rating and a prediction, for each
+    group of ``by``.
 
     A NULL or NaN prediction marks an unscored row: it is counted, never treated
     as an error of zero. mse and rmse are NULL when nothing is scored."""
     pred = F.col(prediction).cast("double")
     ok = pred.isNotNull() & ~F.isnan(pred)
     err = F.when(ok, F.pow(F.col(rating) - pred, 2))
-    out = scored.agg(
+    out = scored.groupBy(*by).agg(
         F.count(F.when(ok, 1)).alias("n_scored"),
         F.count(F.when(~ok | pred.isNull(), 1)).alias("n_unscored"),
         F.avg(err).alias("mse"),
     )
-    return out.select("n_scored", "n_unscored", "mse", F.sqrt("mse").alias("rmse"))
+    return out.select(*by, "n_scored", "n_unscored", "mse", F.sqrt("mse").alias("rmse"))
 
 
 def baseline_mean_error(train: DataFrame, test: DataFrame) -> DataFrame:

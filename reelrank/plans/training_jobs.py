@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from .slices import time_split
 # Regularization values (outer loop) and iteration counts (inner loop) of the tuning grid.
 GRID_REG_PARAMS = [0.001, 0.005, 0.01, 0.015, 0.02, 0.1]
 GRID_MAX_ITERS = [2, 4, 8, 10]
-# Fits that run at once, at most. A fit has short stages with waits between them, so several
-# share the cluster well; each holds its own factors in memory.
-MAX_PARALLEL_FITS = 8
 
 
 def _models_root(spark: SparkSession, model_root: str | None, name: str) -> str:
@@ -80,8 +75,7 @@ def als_training_error(spark: SparkSession, base: str, max_iter: int = 20, reg_p
 
 def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None = None,
                   max_iters: list[int] | None = None, rank: int = 1, seed: int = 42,
-                  parallelism: int | None = None, model_root: str | None = None,
-                  trials_path: str | None = None, run_folder: str | None = None,
+                  model_root: str | None = None, trials_path: str | None = None, run_folder: str | None = None,
                   split: Split | None = None) -> DataFrame:
     """Fit one ALS model per (reg_param, max_iter) trial, score each on the test slice,
     and keep every model that improves on the best so far in its own folder
@@ -89,37 +83,25 @@ def tune_als_grid(spark: SparkSession, base: str, reg_params: list[float] | None
 
     The trials table at ``trials_path`` (a fresh folder by default) marks the ``winner``.
     Returns (trial, reg_param, max_iter, n_scored, n_unscored, rmse, best_rmse, improved).
-    The training and test rows are prepared once and cached for all fits; up to
-    ``parallelism`` fits run at once as concurrent Spark jobs; by default one for each
-    task slot, and no more than ``MAX_PARALLEL_FITS``."""
+    All trials are fitted in one run and scored in one pass over the test rows."""
     reg_params = reg_params or GRID_REG_PARAMS
     max_iters = max_iters or GRID_MAX_ITERS
-    grid = [(lam, it) for lam in reg_params for it in max_iters]
     split = split or time_split(spark, base)
-    train, user_map, movie_map = als.to_model_ids(split.train)
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
-    test = split.test.select("user_id", "movie_id", "rating").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(trial: int, lam: float, it: int):
-        model = als.als_estimator(it, lam, rank, seed).fit(train)
-        fitted = als.FittedModel(model, user_map, movie_map, als.BLOCKS)
-        row = _holdout_report(fitted, test).first()
-        return trial, float(lam), int(it), row["n_scored"], row["n_unscored"], row["rmse"], fitted
-
+    fitted = als.fit_grid(split.train, reg_params, max_iters, rank, seed)
     try:
-        workers = parallelism or min(spark.sparkContext.defaultParallelism, MAX_PARALLEL_FITS)
+        scored = fitted.predict(split.test.select("user_id", "movie_id", "rating"))
+        errors = {r["trial"]: r for r in metrics.rating_error(scored, by=("trial",)).collect()}
         root = run_folder or f"{_models_root(spark, model_root, 'grid')}/run-{uuid.uuid4().hex[:12]}"
         best, rows = None, []
-        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(grid)))) as pool:
-            # In trial order, each as soon as it and those before it are done.
-            for *row, rmse, fitted in pool.map(lambda a: run(*a), [(i + 1, lam, it) for i, (lam, it) in enumerate(grid)]):
-                if rmse is not None and rmse == rmse and (best is None or rmse < best):
-                    best = rmse
-                    als.save_model(fitted, root, version=row[0])
-                rows.append((*row, rmse))
+        for trial, (lam, it) in enumerate([(lam, it) for lam in reg_params for it in max_iters], 1):
+            place = fitted.grid.index((lam, it))
+            n_scored, n_unscored, _, rmse = errors[place][1:] if errors else (0, 0, None, None)
+            if rmse is not None and rmse == rmse and (best is None or rmse < best):
+                best = rmse
+                als.save_model(fitted.model(place), root, version=trial)
+            rows.append((trial, float(lam), int(it), n_scored, n_unscored, rmse))
     finally:
-        train.unpersist()
-        test.unpersist()
+        fitted.release()
     trials = spark.createDataFrame(
         rows, "trial int, reg_param double, max_iter int, n_scored bigint, n_unscored bigint, "
               "rmse double")

@@ -176,3 +176,19 @@ def test_warm_start_matches_numpy(spark, data):
     assert set(got) == set(want)
     for key, x in want.items():
         assert np.allclose(got[key], x, rtol=1e-4, atol=1e-6), key
+
+
+@pytest.mark.parametrize("rank", [1, 2])
+def test_models_fitted_together_are_those_of_separate_fits(spark, rank):
+    # Made-up ratings with negative ids, repeats and a user who rated most.
+    rows = [(u % 40 - 5, m % 23 - 3, float((u * m) % 5 + 1)) for u in range(50) for m in range(30) if (u * 7 + m) % 4 == 0 or u == 8]
+    train = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    fitted = als.fit_grid(train, [0.1, 0.5], [1, 12], rank)
+    assert fitted.grid == [(0.1, 1), (0.5, 1), (0.1, 12), (0.5, 12)]
+    scored = {(r.trial, r.user_id, r.movie_id): r.prediction for r in fitted.predict(train).collect()}
+    for trial, (lam, rounds) in enumerate(fitted.grid):
+        alone = als.predict(als.fit_als(train, rounds, lam, rank).factors(), train).collect()
+        own = als.predict(fitted.model(trial).factors(), train).collect()
+        for rows_of in (alone, own):
+            assert all(scored[trial, r.user_id, r.movie_id] == pytest.approx(r.prediction, rel=1e-3, abs=1e-3) for r in rows_of)
+    fitted.release()
