@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,10 +151,16 @@ def fit_grid(train: DataFrame, reg_params: list[float], max_iters: list[int], ra
 
 def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int = 1,
                  seed: int = 42, blocks: int = BLOCKS) -> tuple[PipelineModel, FittedModel]:
-    """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``."""
-    data, user_map, movie_map = to_model_ids(train)
-    pipeline = Pipeline(stages=[als_estimator(max_iter, reg_param, rank, seed, blocks)]).fit(data)
-    return pipeline, FittedModel(pipeline.stages[0], user_map, movie_map, blocks)
+    """A one-stage ML pipeline (ALS over columns user, item, rating) fitted on ``train``.
+
+    Its many rounds go over ratings that are dealt out once, see ``als_rounds``."""
+    fitted = fit_grid(train, [reg_param], [max_iter], rank, seed, blocks)
+    try:
+        for vectors in (fitted.joint.model.userFactors, fitted.joint.model.itemFactors):
+            vectors.count()  # persisted like those of any fitted model
+    finally:
+        fitted.rounds.release()
+    return PipelineModel([fitted.joint.model]), fitted.joint
 
 
 def save_pipeline(pipeline: PipelineModel, fitted: FittedModel, root: str) -> str:

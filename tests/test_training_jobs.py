@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reelrank.operators import als
@@ -192,3 +193,14 @@ def test_models_fitted_together_are_those_of_separate_fits(spark, rank):
         for rows_of in (alone, own):
             assert all(scored[trial, r.user_id, r.movie_id] == pytest.approx(r.prediction, rel=1e-3, abs=1e-3) for r in rows_of)
     fitted.release()
+
+
+def test_saved_pipeline_predicts_like_the_fit(spark, scratch_root):
+    train = jobs.time_split(spark, dataset("sf0.001")).train
+    pipeline, fitted = als.fit_pipeline(train, 11, 1.0)
+    path = als.save_pipeline(pipeline, fitted, f"{scratch_root}/pipe")
+    data = train.select(F.col("user_id").alias("user"), F.col("movie_id").alias("item"))
+    loaded = {(r.user, r.item): r.prediction for r in PipelineModel.load(f"{path}/pipeline").transform(data).collect()}
+    alone = als.fit_als(train, 11, 1.0)
+    for r in als.predict(alone.factors(), train.select("user_id", "movie_id")).collect():
+        assert loaded[r.user_id, r.movie_id] == pytest.approx(r.prediction, rel=1e-4)
