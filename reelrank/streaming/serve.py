@@ -27,6 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,17 +104,11 @@ class ServingInputs:
         folded = tables.of_published(self.spark, self.store, "folded_users", version)
         return vectors if folded is None else vectors.unionByName(folded.select("user_id", "features"))
 
-    def movie_block(self, version: int):
+    def movie_blocks(self, version: int) -> list[Broadcast]:
         """Broadcast movie vectors of ``version``, loaded on first use only."""
         key = (version, "movies")
         if key not in self._blocks:
-            movies = factors.of_version(tables.movie_factors(self.spark, self.store), version)
-            if movies.count() > factors.MAX_BROADCAST_MOVIES:
-                self._blocks[key] = None
-            else:
-                ids, mat = factors.load_movie_block(movies)
-                sc = self.spark.sparkContext
-                self._blocks[key] = (sc.broadcast(ids), sc.broadcast(mat))
+            self._blocks[key] = factors.load_movies(factors.of_version(tables.movie_factors(self.spark, self.store), version))
         return self._blocks[key]
 
     def popular_list(self, versions: list[int]) -> Column:
@@ -136,9 +131,9 @@ class ServingInputs:
             block = self._blocks.pop(key)
             if isinstance(block, DataFrame):
                 block.unpersist()
-            elif isinstance(block, tuple):
-                block[0].unpersist()
-                block[1].unpersist()
+            elif key[1] == "movies":
+                for part in block:
+                    part.unpersist()
 
     def release(self) -> None:
         self.keep_only(set())
@@ -161,13 +156,7 @@ def _recommend(inputs: ServingInputs, asked: DataFrame, versions: list[int]) ->
         # A user given a vector later may since have become a known user as well.
         users = (asked.where(F.col("model_version") == v).select("user_id").join(inputs.user_vectors(v), "user_id")
                  .dropDuplicates(["user_id"]).select(F.lit(v).cast("int").alias("model_version"), "user_id", "features"))
-        block = inputs.movie_block(v)
-        if block is None:
-            movies = factors.of_version(tables.movie_factors(inputs.spark, inputs.store), v)
-            recs = factors.recommend_top_k(users, movies, inputs.k)
-        else:
-            recs = factors.spread(users).mapInPandas(
-                factors.score_partitions(block[0], block[1], inputs.k), factors.RECOMMENDATION_SCHEMA)
+        recs = factors.recommend_top_k(users, inputs.movie_blocks(v), inputs.k)
         out = out.unionByName(recs)
     return out.groupBy("model_version", "user_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "movie_id", "score"))).cast(_LIST).alias("own"))

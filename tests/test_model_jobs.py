@@ -94,6 +94,36 @@ def test_search_by_length_finds_the_exact_lists_and_scores_few_pairs(spark, monk
     assert exact < scored.value < 2.1 * exact
 
 
+def _made_up_frames(spark, users, movies):
+    return [spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(rows)], f"{name} long, features array<float>, model_version int")
+            for rows, name in ((users, "user_id"), (movies, "movie_id"))]
+
+
+def test_search_scores_few_pairs_when_all_vectors_have_the_same_length(spark):
+    # Made-up vectors on the unit sphere: their length says nothing about who is worth scoring.
+    rng = np.random.default_rng(4)
+    movies, users = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (rng.normal(size=(20_000, 4)), rng.normal(size=(200, 4))))
+    frames, scored = _made_up_frames(spark, users, movies), spark.sparkContext.accumulator(0)
+    got = factors.recommend_top_k(*frames, 5, scored=scored).orderBy("user_id", "rank").collect()
+    single = [v.astype(np.float32).astype(np.float64) for v in (movies, users)]
+    pos, score = _top_k_block(np.arange(20_000), *single, 5)
+    assert [r["movie_id"] for r in got] == pos.reshape(-1).tolist()
+    assert np.allclose([r["score"] for r in got], score.reshape(-1))
+    assert 0 < scored.value < 0.25 * 200 * 20_000
+
+
+def test_lists_over_several_blocks_need_no_merge_until_a_task_has_too_many(spark, monkeypatch):
+    rng = np.random.default_rng(5)  # Made-up whole numbers, so that many scores tie.
+    frames = _made_up_frames(spark, rng.integers(-2, 3, (40, 3)) * 1.0, rng.integers(-2, 3, (600, 3)) * 1.0)
+    one = sorted(map(tuple, factors.recommend_top_k(*frames, 5).collect()))
+    monkeypatch.setattr(factors, "MAX_BROADCAST_MOVIES", 100)
+    several = factors.recommend_top_k(*frames, 5)
+    assert "Window" not in several._jdf.queryExecution().toString()
+    assert sorted(map(tuple, several.collect())) == one
+    monkeypatch.setattr(factors, "BLOCKS_AT_ONCE", 2)
+    assert sorted(map(tuple, factors.recommend_top_k(*frames, 5).collect())) == one
+
+
 def test_only_versions_without_a_score_are_scored(spark, scratch_root, monkeypatch):
     base, store, scores = dataset("sf0.001"), f"{scratch_root}/trials-base", f"{scratch_root}/scores"
     for name in ("ratings", "user_factors", "movie_factors"):
