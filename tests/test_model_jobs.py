@@ -138,3 +138,16 @@ def test_only_versions_without_a_score_are_scored(spark, scratch_root, monkeypat
     trials = jobs.model_version_trials(spark, store, scores)
     assert asked == [[1, 2], [3]]
     assert_same_rows(trials, duck_for(base), sql.MODEL_VERSION_TRIALS_SQL)
+
+
+def test_search_scores_few_of_many_unlike_movies():
+    rng = np.random.default_rng(3)
+    vectors, users = rng.uniform(-1, 1, (60_000, 8)), rng.uniform(-1, 1, (200, 8))
+    vectors[30_000:30_050], users[7] = vectors[5], 0  # ties go to the smallest ids
+    found, best = np.full((200, 5), np.iinfo(np.int64).max), np.full((200, 5), -np.inf)
+    ids = np.arange(60_000) * 3
+    pairs = factors._top_k_search(factors._grouped(ids, vectors), users, found, best)
+    scores = np.einsum("ij,kj->ik", users, vectors)
+    order = np.argsort(-scores.round(12), axis=1, kind="stable")[:, :5]
+    assert (found == ids[order]).all() and np.allclose(best, np.take_along_axis(scores, order, axis=1))
+    assert pairs < 0.05 * scores.size
