@@ -111,7 +111,7 @@ def _model_of(start: ALSModel, rank: int, users: DataFrame, movies: DataFrame) -
 class FittedGrid:
     """Models fitted together, one for each (regularization, iterations) of ``grid``.
 
-    ``joint`` has the vectors of all models end to end, persisted until ``release``."""
+    ``joint`` has the vectors of all models end to end, kept by ``rounds`` until ``release``."""
 
     grid: list[tuple[float, int]]
     rank: int
@@ -119,8 +119,16 @@ class FittedGrid:
     rounds: Rounds
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` for each model, with its place in the grid as ``trial`` (from 0) and its prediction."""
-        scored = predict(self.joint.factors(), pairs, self.rank, len(self.grid))
+        """``pairs`` for each model, with its place in the grid as ``trial`` (from 0) and its prediction.
+
+        ``pairs`` has user_id, movie_id and other columns of numbers, none of them NULL."""
+        keys, rows = [], pairs
+        for name, ids in (("user_id", self.joint.user_map), ("movie_id", self.joint.movie_map)):
+            keys.append(name if ids is None else f"_{name}")
+            if ids is not None:
+                index = F.coalesce(F.col("idx").cast("bigint"), F.lit(INT32_MAX + 1))  # no vector has that
+                rows = rows.join(ids, name, "left").withColumn(keys[-1], index).drop("idx")
+        scored = self.rounds.predict(rows.select(*keys, *[c for c in rows.columns if c not in keys]))
         return scored.select(*pairs.columns, F.posexplode("prediction").alias("trial", "prediction"))
 
     def model(self, trial: int) -> FittedModel:
@@ -131,8 +139,6 @@ class FittedGrid:
         return replace(self.joint, model=_model_of(joint, self.rank, own(joint.userFactors), own(joint.itemFactors)))
 
     def release(self) -> None:
-        self.joint.model.userFactors.unpersist()
-        self.joint.model.itemFactors.unpersist()
         self.rounds.release()
 
 
@@ -142,9 +148,11 @@ def fit_grid(train: DataFrame, reg_params: list[float], max_iters: list[int], ra
     run over (user_id, movie_id, rating) rows: see ``als_rounds``."""
     data, user_map, movie_map = to_model_ids(train)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    start = als_estimator(0, reg_params[0], rank, seed, blocks).fit(data)
+    # The random start follows from the users alone, so one row for each will do.
+    users = data.groupBy("user").agg(F.min("item").alias("item"), F.lit(1.0).alias("rating"))
+    start = als_estimator(0, reg_params[0], rank, seed, blocks).fit(users)
     rounds = Rounds(data, reg_params, rank)
-    users, movies = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in rounds.run(start.userFactors, max_iters))
+    users, movies = rounds.run(start.userFactors, max_iters)
     joint = FittedModel(_model_of(start, rank, users, movies), user_map, movie_map, blocks)
     return FittedGrid([(lam, n) for n in max_iters for lam in reg_params], rank, joint, rounds)
 
@@ -157,7 +165,7 @@ def fit_pipeline(train: DataFrame, max_iter: int, reg_param: float, rank: int =
     fitted = fit_grid(train, [reg_param], [max_iter], rank, seed, blocks)
     try:
         for vectors in (fitted.joint.model.userFactors, fitted.joint.model.itemFactors):
-            vectors.count()  # persisted like those of any fitted model
+            vectors.persist(StorageLevel.MEMORY_AND_DISK).count()  # like those of any fitted model
     finally:
         fitted.rounds.release()
     return PipelineModel([fitted.joint.model]), fitted.joint

@@ -27,6 +27,9 @@ PART_RATINGS = 16_000_000
 # Ratings, times models, worked on at a time inside a part.
 SLICE_RATINGS = 1_500_000
 
+# Scored pairs, times models, handed on at a time.
+SCORED_AT_ONCE = 2_000_000
+
 # Rounds after which the vectors are checkpointed, which lets go of earlier shuffles.
 CHECKPOINT_ROUNDS = 10
 
@@ -106,6 +109,21 @@ def _slices(starts: np.ndarray, models: int):
         at = to
 
 
+def _find(ids: np.ndarray, vectors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether there is a vector for each id ``wanted``, and the vectors (any for the others)."""
+    if not len(ids):
+        return np.zeros(len(wanted), bool), np.zeros((len(wanted), *vectors.shape[1:]), vectors.dtype)
+    place = np.minimum(np.searchsorted(ids, wanted), len(ids) - 1)
+    return ids[place] == wanted, vectors[place]
+
+
+def _joined(packed: list[tuple[bytes, bytes]], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, ascending, and their vectors from records of both."""
+    ids, vectors = (np.frombuffer(b"".join(r[i] for r in packed), t) for i, t in enumerate((np.int32, np.float32)))
+    order = np.argsort(ids)
+    return ids[order], vectors.reshape(len(ids), width)[order]
+
+
 @dataclass
 class Rounds:
     """Ratings dealt out for alternating rounds; ``lams`` has one regularization for each model."""
@@ -113,6 +131,7 @@ class Rounds:
     train: DataFrame
     lams: list[float]
     rank: int = 1
+    vectors: tuple[RDD, ...] = ()
 
     def __post_init__(self) -> None:
         context = self.train.sparkSession.sparkContext
@@ -143,6 +162,8 @@ class Rounds:
         self.train.unpersist()
         self.users.unpersist()
         self.movies.unpersist()
+        for vectors in self.vectors:
+            vectors.unpersist()
 
     def _on_users(self, sent: list[RDD], first: bool = False, send: bool = True) -> RDD:
         """Solves the users from the movie vectors ``sent`` (``first``: takes the user vectors sent).
@@ -186,7 +207,7 @@ class Rounds:
                 for m in range(parts):
                     yield m, (index, sums[movies % parts == m])
 
-        return self._beside(self.users, sent).mapPartitionsWithIndex(run)
+        return self._beside(self.users, sent).mapPartitionsWithIndex(run, not send)
 
     def _on_movies(self, sums: list[RDD], send: bool = True) -> RDD:
         """Solves the movies from their ``sums``; sends the users' parts the vectors, or gives them."""
@@ -207,7 +228,7 @@ class Rounds:
             for p, place in places.items():
                 yield p, (index, solved[place])
 
-        return self._beside(self.movies, sums).mapPartitionsWithIndex(run)
+        return self._beside(self.movies, sums).mapPartitionsWithIndex(run, not send)
 
     def _beside(self, settled: RDD, sent: list[RDD]) -> RDD:
         """Each part's own record, then what was sent to it, with its place in ``sent``."""
@@ -243,6 +264,66 @@ class Rounds:
                 sent.checkpoint()
                 sent.count()
             turns = {n: t for n, t in turns.items() if n in after}
-        models = len(after) * len(self.lams)
-        return (self._table(self._on_users([turns[n][1] for n in after], send=False), models),
-                self._table(self._on_movies([turns[n][0] for n in after], send=False), models))
+        self.models = len(after) * len(self.lams)
+        self.vectors = tuple(v.persist(StorageLevel.MEMORY_AND_DISK) for v in (
+            self._on_users([turns[n][1] for n in after], send=False), self._on_movies([turns[n][0] for n in after], send=False)))
+        return self._table(self.vectors[0], self.models), self._table(self.vectors[1], self.models)
+
+    def predict(self, pairs: DataFrame) -> DataFrame:
+        """``pairs`` plus prediction: an array with the value of each model, NULL where the user or the
+        movie has no vector.
+
+        The first two columns are the user and the movie, and all columns are numbers without NULL.
+        Pairs go to their user's part, which gets the vectors of all its movies once: far less
+        than a vector for every pair."""
+        parts, models, rank = self.parts, self.models, self.rank
+        types = [{"int": np.int32, "bigint": np.int64, "float": np.float32, "double": np.float64}[t] for _, t in pairs.dtypes]
+        dealt, (users, movies) = _deal(pairs, parts), self.vectors
+
+        def ask(index, records):
+            wanted = [np.unique(np.frombuffer(r[1], types[1])) for _, r in records]
+            if wanted:
+                wanted = np.unique(np.concatenate(wanted))
+                for m in range(parts):
+                    yield m, (index, wanted[wanted % parts == m])
+
+        def give(records):
+            records = list(records)
+            held = [r for r in records if isinstance(r[0], bytes)]
+            ids, vectors = _joined(held, models * rank)
+            for _, (_, (p, wanted)) in records[len(held):]:
+                found, theirs = _find(ids, vectors, wanted)
+                yield p, (wanted[found].astype(np.int32).tobytes(), theirs[found].tobytes())
+
+        def score(records):
+            held, sent, known = [], [], None
+            for turn, record in records:
+                if isinstance(turn, bytes):
+                    held.append((turn, record))
+                elif turn == 0:
+                    sent.append(record[1])
+                else:
+                    known = known or (_joined(held, models * rank), _joined(sent, models * rank))
+                    columns = [np.frombuffer(c, t) for c, t in zip(record[1], types)]
+                    step = max(1, SCORED_AT_ONCE // models)
+                    for at in range(0, len(columns[0]), step):
+                        here = [c[at:at + step] for c in columns]
+                        (one, u), (other, m) = (_find(*side, ids) for side, ids in zip(known, here))
+                        values = (u.astype(np.float64) * m).reshape(len(u), models, rank).sum(axis=2)
+                        yield *(c.tobytes() for c in here), (one & other).tobytes(), values.tobytes()
+
+        def rows(batches):
+            for batch in batches:
+                for *columns, both, values in zip(*(c.to_pylist() for c in batch.columns)):
+                    both, values = np.frombuffer(both, bool), np.frombuffer(values, np.float64)
+                    ends = np.arange(0, len(values) + 1, models, dtype=np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(pa.array(np.frombuffer(c, t)) for c, t in zip(columns, types)),
+                         pa.ListArray.from_arrays(ends, pa.array(values, mask=np.repeat(~both, models)))], names)
+
+        names = [*pairs.columns, "prediction"]
+        asked = dealt.mapPartitionsWithIndex(ask).partitionBy(parts, _own)
+        given = self._beside(movies, [asked]).mapPartitions(give).partitionBy(parts, _own)
+        scored = self._beside(users, [given, dealt]).mapPartitions(score).map(lambda r: tuple(map(bytearray, r)))
+        packed = pairs.sparkSession.createDataFrame(scored, ", ".join(f"c{i} binary" for i in range(len(names) + 1)))
+        return packed.mapInArrow(rows, ", ".join(f"{c} {t}" for c, t in pairs.dtypes) + ", prediction array<double>")

@@ -204,3 +204,21 @@ def test_saved_pipeline_predicts_like_the_fit(spark, scratch_root):
     alone = als.fit_als(train, 11, 1.0)
     for r in als.predict(alone.factors(), train.select("user_id", "movie_id")).collect():
         assert loaded[r.user_id, r.movie_id] == pytest.approx(r.prediction, rel=1e-4)
+
+
+@pytest.mark.parametrize("shift", [0, 2**40])
+def test_grid_scores_pairs_beside_their_users(spark, monkeypatch, shift):
+    monkeypatch.setattr("reelrank.operators.factors.MAX_BROADCAST_MOVIES", 0)
+    # Made-up ratings; users 9 and 2**45 and movie 99 are in no training row.
+    rows = [(u + shift, m + shift, float((u * m) % 5 + 1)) for u in range(8) for m in range(12) if (u + m) % 3]
+    schema = "user_id bigint, movie_id bigint, rating double"
+    fitted = als.fit_grid(spark.createDataFrame(rows, schema), [0.1, 0.5], [1, 2], 2)
+    pairs = spark.createDataFrame([*rows, rows[0], (9 + shift, 1 + shift, 2.0), (2**45, 1 + shift, 2.0), (1 + shift, 99 + shift, 2.0)], schema)
+    found = fitted.predict(pairs)
+    if not shift:  # a shuffle here would move every pair with the vectors of all models
+        assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    joined = als.predict(fitted.joint.factors(), pairs, 2, 4).select(*pairs.columns, F.posexplode("prediction").alias("trial", "prediction"))
+    got, want = (sorted(((*r[:4], r[4] is None), r[4]) for r in t.collect()) for t in (found.where("prediction is not null"), joined.where("prediction is not null")))
+    assert [k for k, _ in got] == [k for k, _ in want] and [v for _, v in got] == pytest.approx([v for _, v in want])
+    assert found.where("prediction is null").count() == joined.where("prediction is null").count() == 12
+    fitted.release()
