resume_request_stream: keep the serving inputs over restarts

Symptom: every restart of the request stream read the ratings nine more times before it answered anything.
Evidence: with four starts over 4.3 million ratings, 90.6 of 105.5 million rows read were ratings, for the same split point, training users and popular list each time; user and movie vectors were also loaded again.
Fix: start_request_serving takes the inputs of the last start, and resume_request_stream passes them on. Every batch still reads the registry, and a newly published version loads the inputs again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1563 -> 1266 s, shuffle 2.41 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 10.62 -> 5.04 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 92 -> 101 MB; at 6 GB of input CPU 6353 -> 5065 s, shuffle 14.42 -> 7.97 GB, spill 0.00 -> 0.00 GB, read 63.58 -> 30.05 GB, longest task 114 -> 143 s, peak JVM execution memory of a task 336 -> 436 MB; with hot keys, at 1 GB of input CPU 1688 -> 1070 s, shuffle 2.39 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 5.18 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 92 -> 101 MB.

@@ -135,12 +135,16 @@ def start_request_serving(spark: SparkSession, base: str, log: str | DataFrame,
                           k: int = 5, trigger: str | None = "5 seconds",
                           model_only: bool = False,
                           max_files_per_trigger: int | None = None,
-                          on_batch=None, **options) -> tuple[StreamingQuery, serve.ServingInputs]:
+                          on_batch=None, inputs: serve.ServingInputs | None = None,
+                          **options) -> tuple[StreamingQuery, serve.ServingInputs]:
     """Start answering requests from the log under ``log`` every ``trigger``;
     ``on_batch`` feeds each batch's written answers to another sink, and ``options`` are those
-    of ``serve.ServingInputs``, such as a ``store`` of its own or ``by_version``."""
+    of ``serve.ServingInputs``, such as a ``store`` of its own or ``by_version``.
+
+    A stream that is restarted in the same session can go on with the ``inputs`` of its last start,
+    which then replace ``k`` and ``options``. Every batch still checks them for newly published versions."""
     rows, rejected, checkpoint = _paths(out_dir)
-    inputs = serve.serving_inputs(spark, base, k, **options)
+    inputs = inputs or serve.serving_inputs(spark, base, k, **options)
     stream = _records(spark, log, ALL_TOPICS, max_files_per_trigger)
     query = serve.start_serving(stream, inputs, rows, checkpoint, rejected, trigger, model_only,
                                 on_batch)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from reelrank.plans import ingest_jobs, model_jobs, publish_jobs, ratings_jobs, stream_jobs
 from reelrank.plans.slices import time_split
 from reelrank.sources import message_log, tables
-from reelrank.streaming import monitoring
+from reelrank.streaming import monitoring, serve
 
-from .conftest import dataset
+from .conftest import dataset, rows_of_spark
 
 DERBY_DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -167,6 +167,33 @@ def test_stream_restart_adds_no_rows_and_picks_up_a_new_version(spark, scratch_r
     assert os.path.isdir(f"{out}/_checkpoint")
 
 
+def test_a_restarted_stream_loads_its_inputs_again_only_for_a_new_version(spark, scratch_root, monkeypatch):
+    base, log, loads = dataset("sf0.001"), f"{scratch_root}/restart-log", []
+    monkeypatch.setattr(serve, "time_split", lambda *args: loads.append(args) or time_split(*args))
+    store, records = _store_from(spark, base, f"{scratch_root}/restart-store"), _log_rows(spark, base)
+    registry = tables.model_versions(spark, base)
+    newest = registry.agg(F.max("published_at")).first()[0]
+    registry.where(F.col("published_at") < newest).write.mode("overwrite").parquet(f"{store}/model_versions")
+    early, inputs, loaded = newest - dt.timedelta(days=7), None, []
+    try:
+        for part in (F.col("logged_at") < early, (F.col("logged_at") >= early) & (F.col("logged_at") < newest), F.col("logged_at") >= newest):
+            if len(loaded) == 2:
+                registry.where(F.col("published_at") == newest).write.mode("append").parquet(f"{store}/model_versions")
+            message_log.write_log(records.where(part), log)
+            query, inputs = stream_jobs.start_request_serving(spark, base, log, f"{scratch_root}/restart-out", trigger=None,
+                                                              inputs=inputs, store=store)
+            query.awaitTermination()
+            loaded.append(len(loads))
+    finally:
+        if inputs:
+            inputs.release()
+    assert loaded == [1, 1, 2]
+    answers = spark.read.parquet(f"{scratch_root}/restart-out/rows").drop("batch_id")
+    whole = stream_jobs.serve_request_stream(spark, base, log, f"{scratch_root}/restart-whole")
+    assert answers.select("model_version").distinct().count() > 2
+    assert rows_of_spark(answers) == rows_of_spark(whole)
+
+
 def test_quarantine_holds_each_malformed_record_once(spark, scratch_root):
     base = dataset("odd")
     log = f"{scratch_root}/q-log"
