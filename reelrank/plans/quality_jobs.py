serve_replayed_holdout: find the time split once

Symptom: replaying the test slice searched the ratings for the split between training and test three times, for the same result.
Evidence: with 4.3 million ratings, 59.4 of 70.4 million rows read were ratings, 42 million of them in the three searches for the popular list, the replayed messages and the serving stream.
Fix: the job finds the split once and hands it to all three. replay_holdout_messages takes a split and the serving inputs take a training slice; without them they find their own as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1266 -> 921 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 6.18 -> 4.14 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5974 -> 3413 s, shuffle 7.09 -> 7.08 GB, spill 0.85 -> 0.70 GB, read 38.02 -> 25.50 GB, longest task 76 -> 43 s, peak JVM execution memory of a task 675 -> 675 MB; with hot keys, at 1 GB of input CPU 1304 -> 800 s, shuffle 1.16 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 4.25 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import usable_rating
 from ..functions.messages import encode_value, parse_value
 from ..operators import approx, indexing, quality
-from ..operators.split import ORDER
+from ..operators.split import ORDER, Split
 from ..sources import tables
 from .slices import time_split
 
@@ -80,13 +80,15 @@ def encode_rating_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replay_holdout_messages(spark: SparkSession, base: str, out_path: str | None = None,
-                            topic: str = "test", kafka_servers: str | None = None) -> DataFrame:
+                            topic: str = "test", kafka_servers: str | None = None,
+                            split: Split | None = None) -> DataFrame:
     """The test slice as messages in time order: (position, msg_key, msg_value).
 
     The messages are written in position order to ``out_path`` (a fresh folder by default)
     as records of one shard of the request log, which ``message_log.read_log_folder``
-    streams; with ``kafka_servers`` they are also published to ``topic``."""
-    test = time_split(spark, base).test
+    streams; with ``kafka_servers`` they are also published to ``topic``. ``split``, if given,
+    is used as it is."""
+    test = (split or time_split(spark, base)).test
     msgs = test.select(
         *ORDER,
         F.col("user_id").cast("string").alias("msg_key"),

@@ -228,12 +228,13 @@ def serve_replayed_holdout(spark: SparkSession, base: str, out_dir: str | None =
     clock says. The popular list is published to ``out_dir/popular`` and served from there.
     Messages that are no valid request go to ``out_dir/rejected``."""
     out_dir = (out_dir or tables.fresh_path(spark, "replayed")).rstrip("/")
-    publish_popular_titles(spark, base, k, out_path=f"{out_dir}/popular")
-    replay_holdout_messages(spark, base, f"{out_dir}/replay", topic="replay")
+    split = time_split(spark, base)
+    publish_popular_titles(spark, base, k, out_path=f"{out_dir}/popular", split=split)
+    replay_holdout_messages(spark, base, f"{out_dir}/replay", topic="replay", split=split)
     newest = tables.model_versions(spark, base).agg(F.max(F.unix_micros("published_at"))).first()[0]
     log = (message_log.read_log_folder(spark, f"{out_dir}/replay", "replay")
            .withColumn("logged_at", F.timestamp_micros(F.lit(newest).cast("long"))))
-    return serve_request_stream(spark, base, log, out_dir, k, popular_path=f"{out_dir}/popular").select(
+    return serve_request_stream(spark, base, log, out_dir, k, popular_path=f"{out_dir}/popular", train=split.train).select(
         F.col("seq").alias("position"), "user_id", "model_version", "rank", "movie_id", "score", "source")
 
 

@@ -47,10 +47,11 @@ class ServingInputs:
     """Side inputs of the serving stream: published versions, known users, popular lists and vectors.
 
     ``store`` has the vectors and the registry. Known users and the popular list come from the
-    training slice of ``base`` and are loaded again whenever a version is published; with
-    ``popular_path`` the list is read from that table. With ``by_version`` both are those
-    published with each version (see ``publish_jobs.publish_version``), so a record that is read
-    late is still answered as its version would have."""
+    training slice of ``base``, or from ``train`` if the caller has that slice already, and are
+    loaded again whenever a version is published; with ``popular_path`` the list is read from that
+    table. With ``by_version`` both are those published with each version (see
+    ``publish_jobs.publish_version``), so a record that is read late is still answered as its
+    version would have."""
 
     spark: SparkSession
     base: str
@@ -58,6 +59,7 @@ class ServingInputs:
     store: str | None = None
     by_version: bool = False
     popular_path: str | None = None
+    train: DataFrame | None = None
     users: DataFrame | None = None
     popular: list[Row] = field(default_factory=list)
     versions: list[Row] | None = None
@@ -75,7 +77,7 @@ class ServingInputs:
         if self.by_version or (published == before and not first):
             return
         self.release()
-        train = time_split(self.spark, self.base).train
+        train = self.train if self.train is not None else time_split(self.spark, self.base).train
         self.users = rq.training_users(train).repartition(
             self.spark.sparkContext.defaultParallelism, "user_id").persist(StorageLevel.MEMORY_AND_DISK)
         popular = (self.spark.read.parquet(self.popular_path) if self.popular_path else

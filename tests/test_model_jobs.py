@@ -9,7 +9,7 @@ from reelrank.operators import factors
 from reelrank.operators.factors import _top_k_block
 from reelrank.plans import model_jobs as jobs
 from reelrank.plans import model_sql as sql
-from reelrank.plans import stream_jobs
+from reelrank.plans import slices, stream_jobs
 from reelrank.sources import tables
 
 from .conftest import assert_same_rows, dataset, duck_for
@@ -37,6 +37,13 @@ def test_job_matches_sql(spark, data, job, statement):
     assert_same_rows(job(spark, base), duck_for(base), statement)
 
 
+def test_replayed_holdout_finds_the_time_split_once(spark, monkeypatch):
+    found, find = [], slices.find_split_point
+    monkeypatch.setattr(slices, "find_split_point", lambda *args: found.append(args) or find(*args))
+    assert stream_jobs.serve_replayed_holdout(spark, dataset("sf0.001")).count() > 0
+    assert len(found) == 1
+
+
 def test_top_k_block_breaks_ties_by_movie_id():
     ids = np.array([3, 5, 8, 11, 20], dtype=np.int64)
     movies = np.array([[1.0], [2.0], [2.0], [0.0], [2.0]])
