@@ -15,8 +15,17 @@ REQUEST_COLUMNS = ["topic", "shard", "seq", "user_id", "movie_id", "rating"]
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Every record with ``_req``: the decoded (user_id, movie_id, rating), NULL if malformed."""
-    return records.withColumn("_req", parse_value(F.col("msg_value")))
+    """Every record with ``_req``: the decoded (user_id, movie_id, rating), NULL if malformed.
+
+    Records that are decoded already stay as they are."""
+    return records if "_req" in records.columns else records.withColumn("_req", parse_value(F.col("msg_value")))
+
+
+def decode_to_keep(records: DataFrame) -> DataFrame:
+    """What ``valid_requests`` and ``malformed_records`` need of ``records``, decoded, to be persisted
+    for both: only malformed records keep their raw key and value."""
+    raw = [F.when(F.col("_req").isNull(), F.col(c)).alias(c) for c in ("msg_key", "msg_value")]
+    return decode(records).select("topic", "shard", "seq", *raw, "logged_at", "_req")
 
 
 def valid_requests(records: DataFrame) -> DataFrame:

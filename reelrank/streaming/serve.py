@@ -3,7 +3,7 @@
 Each micro-batch is answered with ordinary DataFrame operations inside
 ``foreachBatch``:
 
-1. decode the records; malformed ones go to the quarantine;
+1. decode the records, once; malformed ones go to the quarantine;
 2. read the registry once, so that a batch sees one state of it, and attach the model
    version in force at each record's ``logged_at`` (a newly published version is used
    without a restart);
@@ -193,7 +193,7 @@ def answer(records: DataFrame, inputs: ServingInputs, held: list | None = None)
 def _batch_writer(inputs: ServingInputs, out_path: str, quarantine_path: str | None,
                   model_only: bool, on_batch=None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        batch = rq.decode_to_keep(batch).persist(StorageLevel.MEMORY_AND_DISK)
         held = [batch]
         try:
             result = answer(batch, inputs, held)

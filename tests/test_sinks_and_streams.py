@@ -13,6 +13,7 @@ from reelrank.plans import ingest_jobs, model_jobs, publish_jobs, ratings_jobs,
 from reelrank.plans.slices import time_split
 from reelrank.sources import message_log, tables
 from reelrank.streaming import monitoring, serve
+from reelrank.streaming import requests as rq
 
 from .conftest import dataset, rows_of_spark
 
@@ -207,6 +208,21 @@ def test_quarantine_holds_each_malformed_record_once(spark, scratch_root):
     assert rejected.groupBy("topic", "shard", "seq").count().where("count > 1").count() == 0
 
 
+def test_serving_decodes_each_record_once_and_keeps_malformed_ones_raw(spark, scratch_root, monkeypatch):
+    # Made-up records, some malformed on purpose.
+    day, parsed, parse = dt.datetime(2026, 12, 25, tzinfo=dt.timezone.utc), [], rq.parse_value
+    sent = [("7", "7|1|4.0"), (None, "7|1|4.0"), ("7", None), (None, None), ("7", ""), ("8", "8|1"), ("9", "9|1|NaN")]
+    rows = [("rating-requests", 0, seq, key, value, None, day) for seq, (key, value) in enumerate(sent)]
+    log, out = f"{scratch_root}/raw-log", f"{scratch_root}/raw-out"
+    message_log.write_log(spark.createDataFrame(rows, message_log.LOG_SCHEMA).coalesce(1), log)
+    monkeypatch.setattr(rq, "parse_value", lambda value: parsed.append(value) or parse(value))
+    answers = stream_jobs.serve_request_stream(spark, dataset("sf0.001"), log, out)
+    assert {r["seq"] for r in answers.collect()} == {0, 1}
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert {(r["seq"], r["msg_key"], r["msg_value"]) for r in rejected.collect()} == {(i, *sent[i]) for i in range(2, 7)}
+    assert len(parsed) == 1
+
+
 def test_serving_feeds_a_jdbc_sink_per_batch(spark, scratch_root):
     base = dataset("sf0.001")
     log = f"{scratch_root}/jdbc-log"
